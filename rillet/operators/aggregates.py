@@ -71,16 +71,20 @@ def _combine(kind: str, before: Column, inside: Column) -> Column:
 def prefix_scan(
     df: DataFrame,
     keys: Sequence[str],
-    seq: str,
+    seq: str | Sequence[str],
     specs: Sequence[Running],
     chunk: int = DEFAULT_CHUNK,
 ) -> DataFrame:
     """Add one column per spec: the running aggregate of the key's rows up to this one.
 
-    ``seq`` orders rows within a key and must be unique within it.
+    ``seq`` (a column or a list, compared in order) orders rows within a key and
+    must be unique within it; chunks are cut on its first, numeric column.
+    With no ``keys`` the whole input is one sequence.
     """
     keys = list(keys)
-    chunk_col = F.floor(F.col(seq) / F.lit(chunk)).cast("bigint")
+    order = [seq] if isinstance(seq, str) else list(seq)
+    seq_key = F.struct(*[F.col(c) for c in order]) if len(order) > 1 else F.col(order[0])
+    chunk_col = F.floor(F.col(order[0]) / F.lit(chunk)).cast("bigint")
     tmp = [f"__v{i}" for i in range(len(specs))]
     rows = df.withColumn("__chunk", chunk_col).withColumns({t: s.value for t, s in zip(tmp, specs)})
 
@@ -93,12 +97,12 @@ def prefix_scan(
         elif s.kind == "min":
             summary_aggs.append(F.min(t).alias(t))
         elif s.kind == "first":
-            summary_aggs.append(F.min_by(t, F.col(seq)).alias(t))
+            summary_aggs.append(F.min_by(t, seq_key).alias(t))
         else:
             raise ValueError(f"unknown running aggregate {s.kind!r}")
     summaries = rows.groupBy(*keys, "__chunk").agg(*summary_aggs)
 
-    by_chunk = Window.partitionBy(*keys).orderBy("__chunk")
+    by_chunk = Window.partitionBy(*keys).orderBy("__chunk") if keys else Window.orderBy("__chunk")
     earlier = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
     whole = by_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     prefix_cols = []
@@ -116,7 +120,7 @@ def prefix_scan(
         *[F.col(k).alias(a) for k, a in zip(keys, key_alias)], F.col("__chunk").alias("__c"), *prefix_cols
     )
 
-    inside = Window.partitionBy(*keys, "__chunk").orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy(*keys, "__chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     # Null-safe equality, so rows with a null key keep their own group.
     cond = rows["__chunk"].eqNullSafe(prefixes["__c"])
     for k, a in zip(keys, key_alias):

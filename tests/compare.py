@@ -16,6 +16,20 @@ def duck_views(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _canon(v) -> str:
+    if v is None or v is pd.NaT or v is pd.NA:
+        return "<null>"
+    if isinstance(v, float):
+        if v != v:
+            return "<null>"
+        if v.is_integer() and abs(v) < 2**53:
+            return str(int(v))
+        return repr(round(v, 6))
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        return _canon(v.item())
+    return str(v)
+
+
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
@@ -23,11 +37,9 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
         if pd.api.types.is_datetime64_any_dtype(s):
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
-            out[c] = s.astype("datetime64[us]").astype(str)
-        elif pd.api.types.is_float_dtype(s):
-            out[c] = s.round(6).astype(str)
+            out[c] = s.astype("datetime64[us]").astype(str).replace("NaT", "<null>")
         else:
-            out[c] = s.map(lambda v: "<null>" if v is None or (isinstance(v, float) and v != v) else str(v))
+            out[c] = s.astype(object).map(_canon)
     return out.sort_values(list(out.columns)).reset_index(drop=True)
 
 
