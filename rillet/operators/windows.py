@@ -84,21 +84,24 @@ def tumbling_all(df: DataFrame, time_col: str, size: str, value: str, order: Seq
     return g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "last_value", "n")
 
 
-def sliding_count(df: DataFrame, key: str, epoch_seconds: str, size: str = "60 minutes", slide: str = "5 minutes", out: str = "views") -> DataFrame:
+def sliding_count(df: DataFrame, key: str, epoch_seconds: str, size: str = "60 minutes", slide: str = "5 minutes", out: str = "views",
+                  event_time_col: str | None = None) -> DataFrame:
     """Rows per key in sliding windows, as ``(key, window_end, count)``.
 
     Batch input is first counted per key and slide-sized pane, then each pane
     count is added to the ``size / slide`` windows that contain it.  That
     pre-aggregation collapses a hot key to one row per pane before any window
     expansion, and the expansion then runs on counts instead of raw rows.
-    Streams use Spark's sliding window aggregate, keyed by the window struct so
-    the watermark can close it.
+    Streams use Spark's sliding window aggregate on ``event_time_col`` (the
+    watermarked timestamp, see :func:`event_time`), so the watermark closes
+    each window and its count is emitted once.
     """
     size_s, slide_s = _seconds(size), _seconds(slide)
     if size_s % slide_s:
         raise ValueError("size must be a multiple of slide")
     if df.isStreaming:
-        g = df.groupBy(key, F.window(F.timestamp_seconds(F.col(epoch_seconds)), size, slide).alias("window")).count()
+        t = F.col(event_time_col) if event_time_col else F.timestamp_seconds(F.col(epoch_seconds))
+        g = df.groupBy(key, F.window(t, size, slide).alias("window")).count()
         return g.select(F.col(key), F.col("window.end").alias("window_end"), F.col("count").alias(out))
     panes = df.groupBy(key, F.floor(F.col(epoch_seconds) / F.lit(slide_s)).cast("bigint").alias("__pane")).count()
     spread = panes.withColumn("__k", F.explode(F.sequence(F.lit(1), F.lit(size_s // slide_s))))

@@ -10,12 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rillet.functions.parsing import parse_game_log as parse_line
 from rillet.operators.aggregates import group_sum
 from rillet.operators.windows import top_n_per_window
 from rillet.sinks.text import write_tuples
-from rillet.sources.tables import read_table
+from rillet.session import run_dir
+from rillet.sources.tables import read_table, stream_table
+from rillet.streaming.runner import read_latest, run_available, start_changelog
 
 # Largest epoch milliseconds that still fit a microsecond timestamp.
 _MAX_MS = 9_223_372_036_854_775
@@ -51,6 +54,23 @@ def run_score_totals(spark: SparkSession, lines_path: str, out_path: str, key: s
     write_tuples(totals(parse_lines(spark.read.text(lines_path)), key), out_path, overwrite=overwrite)
 
 
+USER_TOTALS_SCHEMA = T.StructType([T.StructField("user", T.StringType()), T.StructField("total", T.LongType())])
+
+
+def user_score_stream(spark: SparkSession, data_dir: str, work: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per-user totals kept current while game log lines arrive; returns the current state.
+
+    Totals are kept in the state store (one partial sum per user) and every
+    change is written once per micro-batch, so a restart from ``work`` neither
+    loses nor double-counts lines.
+    """
+    base = work or run_dir(spark, "user-score-stream")
+    parsed = parse_lines(stream_table(spark, data_dir, "score_lines", max_files_per_trigger))
+    run_available(start_changelog(totals(parsed, "user"), base + "/out", base + "/checkpoint"))
+    return read_latest(spark, base + "/out", USER_TOTALS_SCHEMA, ["user"])
+
+
 def bad_record_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """``("bad", n)``: the number of malformed lines; no row when there are none."""
     bad = parse_game_log(spark, data_dir).where(F.col("is_bad"))

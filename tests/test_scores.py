@@ -75,3 +75,7 @@ def test_totals_written_as_tuples(spark, scratch_dir):
     out = os.path.join(scratch_dir, "totals")
     scores.run_score_totals(spark, src, out, key="user")
     assert sorted(r.value for r in spark.read.text(out).collect()) == ["(bad,9)", "(u1,15)", "(u2,-3)", "(u6,2)"]
+
+
+def test_user_score_stream_matches_sql(spark, sf_dir, duck):
+    assert_same(scores.user_score_stream(spark, sf_dir), duck, scores.USER_SCORE_SQL)
