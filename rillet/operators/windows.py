@@ -131,6 +131,8 @@ def count_window(
     slide: int = 2,
     chunk: int = 1 << 20,
     out: str = "total",
+    offset: int = 0,
+    emit: str | None = None,
 ) -> DataFrame:
     """Count windows over the whole input in ``seq`` order.
 
@@ -143,11 +145,16 @@ def count_window(
     chunk.  Each emitting row then needs the ``size - 1`` rows before it, which
     may lie in the previous chunk, so the last ``size - 1`` rows of every chunk
     are copied into the next one.
+
+    ``offset`` shifts the row numbers (rows already counted before this input)
+    and ``emit``, a boolean column, limits which rows may emit; a stream uses
+    both to continue from the rows carried over from earlier micro-batches.
     """
     if chunk < size:
         raise ValueError("chunk must hold at least one window")
     c0 = F.floor(F.col(seq) / F.lit(chunk)).cast("bigint")
-    rows = df.select(F.col(seq), F.col(value).cast("bigint").alias("__v"), c0.alias("__c0"))
+    may_emit = F.col(emit) if emit else F.lit(True)
+    rows = df.select(F.col(seq), F.col(value).cast("bigint").alias("__v"), c0.alias("__c0"), may_emit.alias("__emit"))
     counts = rows.groupBy("__c0").count()
     offsets = counts.select(
         "__c0", F.coalesce(F.sum("count").over(Window.orderBy("__c0").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__off")
@@ -156,11 +163,12 @@ def count_window(
         "__k", F.col("__off") + F.row_number().over(Window.partitionBy("__c0").orderBy(seq))
     )
     c1 = F.floor((F.col("__k") - 1) / F.lit(chunk)).cast("bigint")
-    base = numbered.select(seq, "__v", "__k", c1.alias("__c"), F.lit(True).alias("__own"))
+    base = numbered.select(seq, "__v", "__k", "__emit", c1.alias("__c"), F.lit(True).alias("__own"))
     halo = base.where(F.pmod(F.col("__k") - 1, F.lit(chunk)) >= chunk - (size - 1)).withColumns(
         {"__c": F.col("__c") + 1, "__own": F.lit(False)}
     )
     both = base.unionByName(halo)
     w = Window.partitionBy("__c").orderBy("__k").rowsBetween(-(size - 1), 0)
     summed = both.withColumn(out, F.sum("__v").over(w))
-    return summed.where(F.col("__own") & (F.col("__k") % slide == 0)).select(seq, out)
+    due = (F.col("__k") + F.lit(offset)) % slide == 0
+    return summed.where(F.col("__own") & F.col("__emit") & due).select(seq, out)

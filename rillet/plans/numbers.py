@@ -14,7 +14,10 @@ from rillet.functions.parsing import parse_integer
 from rillet.operators.transforms import connect_map as merge_mapped
 from rillet.operators.transforms import select_routes, tag_routes
 from rillet.operators.windows import count_window
-from rillet.sources.tables import read_table
+from rillet.session import run_dir
+from rillet.sources.tables import read_table, stream_table
+from rillet.streaming.count_window import start_count_window
+from rillet.streaming.runner import run_available
 
 
 def typed_numbers(lines: DataFrame) -> DataFrame:
@@ -55,6 +58,15 @@ def count_window_sum(spark: SparkSession, data_dir: str, size: int = 4, slide: i
     return count_window(parse_integers(spark, data_dir), "seq", "value", size=size, slide=slide)
 
 
+def count_window_sum_stream(spark: SparkSession, data_dir: str, size: int = 4, slide: int = 2, work: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Count-window sums over ``number_lines`` read as a stream, resumable from ``work``."""
+    base = work or run_dir(spark, "count-window")
+    nums = typed_numbers(stream_table(spark, data_dir, "number_lines", max_files_per_trigger))
+    run_available(start_count_window(nums, "seq", "value", base, size, slide))
+    return spark.read.schema("seq long, total long").option("basePath", base + "/out").parquet(base + "/out").select("seq", "total")
+
+
 def decrement_summary(numbers: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Outcome of the decrement loop for each number, computed in closed form.
 

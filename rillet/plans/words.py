@@ -77,7 +77,7 @@ def top_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return ranked.select("rank", "word", "n")
 
 
-def distinct_words_approx(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
+def distinct_words_approx(spark: SparkSession, data_dir: str, rsd: float = 0.007) -> DataFrame:
     """Estimated number of distinct normalised words (HyperLogLog++, relative error ``rsd``)."""
     lines = read_table(spark, data_dir, "word_lines")
     w = lines.select(F.explode(normalized_words(F.col("value"))).alias("word"))

@@ -29,13 +29,29 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
-def end_marker_stream(spark: SparkSession, folder: str, schema: T.StructType, row: dict) -> DataFrame:
-    """Stream of a single marker row with ``schema``, landed once in ``folder``."""
-    values = tuple(row.get(f.name) for f in schema.fields)
-    spark.createDataFrame([values], schema).coalesce(1).write.mode("errorifexists").parquet(folder)
+def end_marker_source(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """A watched folder for the end-of-input marker, as a stream with ``schema``.
+
+    Keep it among a query's inputs on every run, so restarts see the same
+    sources; it stays empty until :func:`land_end_marker` is called.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
     return spark.readStream.schema(schema).parquet(folder)
 
 
+def land_end_marker(spark: SparkSession, folder: str, schema: T.StructType, row: dict) -> None:
+    """Land the single marker row in ``folder`` unless it is already there."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path) and any(st.getPath().getName().endswith(".parquet") for st in fs.listStatus(path)):
+        return
+    values = tuple(row.get(f.name) for f in schema.fields)
+    spark.createDataFrame([values], schema).coalesce(1).write.mode("append").parquet(folder)
+
+
 def run_available(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` query to finish, raising its error if it failed."""
     query.awaitTermination()
