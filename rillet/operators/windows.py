@@ -72,6 +72,18 @@ def tumbling_agg(df: DataFrame, keys: Sequence[str], time_col: str, size: str, *
                           *[c for c in grouped.columns if c not in ("w", *keys)])
 
 
+def tumbling_apply(df: DataFrame, keys: Sequence[str], time_col: str, size: str, fn, schema: str) -> DataFrame:
+    """Call ``fn`` on all records of each key and tumbling window (batch input).
+
+    ``fn(pdf)`` gets the group's rows as a pandas frame, with ``window_start``
+    and ``window_end`` added, and returns rows of ``schema``.  Prefer a built-in
+    aggregate when one fits: this path moves every record of a group to one
+    Python worker.
+    """
+    with_window = tumbling(df, time_col, size)
+    return with_window.groupBy(*keys, "window_start", "window_end").applyInPandas(fn, schema)
+
+
 def tumbling_all(df: DataFrame, time_col: str, size: str, value: str, order: Sequence[str], count_col: str | None = None) -> DataFrame:
     """Unkeyed tumbling window: the value of the last row (largest ``order``) and the row count.
 

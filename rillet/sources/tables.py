@@ -134,3 +134,16 @@ def stream_table(
     if _is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
+
+
+def stream_landed(spark: SparkSession, path: str, schema_name: str, fmt: str = "json",
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of records landing as files in ``path`` (JSON lines by default), read with a declared schema.
+
+    For example, edit events delivered by a feed client as JSON files:
+    ``stream_landed(spark, "/landing/edits", "edit_events")``.
+    """
+    reader = spark.readStream.schema(SCHEMAS[schema_name]).format(fmt)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(path)

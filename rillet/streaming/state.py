@@ -10,11 +10,12 @@ task, so the trigger size (``maxFilesPerTrigger``) bounds that work.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
@@ -46,3 +47,48 @@ def running_totals_by_key(
     return df.groupBy(key).applyInPandasWithState(
         step, output_schema, f"{out} long", "append", GroupStateTimeout.NoTimeout
     )
+
+
+def buffer_until(
+    df: DataFrame,
+    key: str,
+    fire_at: str,
+    fire: Callable[[tuple, pd.DataFrame], pd.DataFrame],
+    output_schema: str,
+    buffer_schema: str,
+) -> DataFrame:
+    """Buffer each key's rows until event time passes ``fire_at``, then hand them to ``fire``.
+
+    ``df`` must be a stream with a watermark.  Rows of a key are appended to its
+    state, and a timer is set one millisecond after the key's ``fire_at`` (a
+    timestamp column, the same for all rows of a key, such as a window end).
+    When the watermark passes the timer, ``fire(key, rows)`` receives the
+    buffered rows (the ``buffer_schema`` columns) as a pandas frame and returns
+    the output frame; the buffer is then cleared.  One key's buffer lives in one
+    state row, so this suits keys with few rows, such as a top-N candidate list
+    per window.
+    """
+    fields = [x.strip().split(None, 1) for x in buffer_schema.split(",")]
+    cols = [name for name, _ in fields]
+    state_schema = ", ".join(f"{name} array<{typ}>" for name, typ in fields) + ", fire_ms long"
+    timed = df.withColumn("__fire_ms", F.unix_millis(F.col(fire_at)))
+
+    def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            saved = state.get
+            rows = pd.DataFrame({c: list(saved[i]) for i, c in enumerate(cols)})
+            state.remove()
+            yield fire(k, rows)
+        else:
+            new = pd.concat(list(batches), ignore_index=True)
+            fire_ms = int(new["__fire_ms"].iloc[0])
+            new = new[cols]
+            if state.exists:
+                saved = state.get
+                old = pd.DataFrame({c: list(saved[i]) for i, c in enumerate(cols)})
+                new = pd.concat([old, new], ignore_index=True)
+            state.update(tuple(new[c].tolist() for c in cols) + (fire_ms,))
+            state.setTimeoutTimestamp(fire_ms + 1)
+
+    return timed.groupBy(key).applyInPandasWithState(step, output_schema, state_schema, "append",
+                                                     GroupStateTimeout.EventTimeTimeout)
