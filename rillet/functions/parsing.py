@@ -64,9 +64,14 @@ def parse_game_log(line: str | Column) -> Column:
     trimmed).  A valid line gives its trimmed user and team; any other line
     becomes the sentinel ``("bad", "bad", 1, 0)`` with ``is_bad`` true.
     Returns ``struct(user, team, score, ts, is_bad)``.
+
+    The line is cut into at most five pieces (four fields and the ignored
+    rest).  A valid line's fourth field is a non-empty integer, so dropping
+    trailing empty fields never changes whether a line is valid and needs no
+    separate pass.
     """
     value = _col(line)
-    parts = F.split(F.regexp_replace(value, ",+$", ""), ",", -1)
+    parts = F.split(value, ",", 5)
     score_text = java_trim(F.get(parts, 2))
     ts_text = java_trim(F.get(parts, 3))
     valid = (

@@ -94,10 +94,12 @@ def valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_score_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score per team and tumbling hour of game time, valid lines only."""
-    valid = valid_records(spark, data_dir).where(F.abs(F.col("ts")) < F.lit(_MAX_MS))
+    valid = valid_records(spark, data_dir)
     hour_ms = F.col("ts") - F.pmod(F.col("ts"), F.lit(3_600_000))
     g = valid.groupBy(hour_ms.alias("__h"), "team").agg(F.sum(F.col("score").cast("bigint")).alias("total"))
-    return g.select(F.timestamp_millis(F.col("__h")).alias("window_start"), "team", "total")
+    # An hour beyond the timestamp range (a valid but absurd ts) has no representable start.
+    start = F.when(F.abs(F.col("__h")) < F.lit(_MAX_MS), F.timestamp_millis(F.col("__h")))
+    return g.select(start.alias("window_start"), "team", "total")
 
 
 def score_leaderboard(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
