@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rillet.functions.parsing import parse_integer
 from rillet.operators.transforms import connect_map as merge_mapped
@@ -17,7 +18,7 @@ from rillet.operators.windows import count_window
 from rillet.session import run_dir
 from rillet.sources.tables import read_table, stream_table
 from rillet.streaming.count_window import start_count_window
-from rillet.streaming.runner import run_available
+from rillet.streaming.runner import read_batches, run_available
 
 
 def typed_numbers(lines: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def count_window_sum_stream(spark: SparkSession, data_dir: str, size: int = 4, s
     base = work or run_dir(spark, "count-window")
     nums = typed_numbers(stream_table(spark, data_dir, "number_lines", max_files_per_trigger))
     run_available(start_count_window(nums, "seq", "value", base, size, slide))
-    return spark.read.schema("seq long, total long").option("basePath", base + "/out").parquet(base + "/out").select("seq", "total")
+    return read_batches(spark, base + "/out", T.StructType([T.StructField("seq", T.LongType()), T.StructField("total", T.LongType())])).select("seq", "total")
 
 
 def decrement_summary(numbers: DataFrame, max_rounds: int = 1000) -> DataFrame:

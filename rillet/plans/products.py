@@ -16,6 +16,7 @@ from rillet.operators.joins import equi_join, lookup_join
 from rillet.session import run_dir
 from rillet.sinks.text import write_tuples
 from rillet.sources.tables import read_table, stream_table
+from rillet.streaming.folders import committed_attempt, new_attempt
 
 
 def parse_id_numbers(lines: DataFrame, number_name: str) -> DataFrame:
@@ -56,10 +57,11 @@ def run_product_join_export(spark: SparkSession, data_dir: str, out_path: str, o
 def product_export_reload(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Save the joined product file, then read it back as typed rows.
 
-    Without ``out_path`` the file goes to a fresh folder below the work folder.
+    Without ``out_path`` the file goes to a fresh folder below the work folder;
+    an existing ``out_path`` is never replaced.
     """
     path = out_path or run_dir(spark, "product-export") + "/joined"
-    run_product_join_export(spark, data_dir, path, overwrite=out_path is not None)
+    run_product_join_export(spark, data_dir, path)
     return read_joined(spark, path)
 
 
@@ -85,14 +87,15 @@ def product_lookup(spark: SparkSession, data_dir: str, work: str | None = None)
 
     Runs the stream until every landed request is answered and returns the
     answers.  Progress is kept in ``work`` (a fresh folder below the work
-    folder by default); running again with the same ``work`` folder resumes
-    without repeating answers.
+    folder by default); running again with the same ``work`` folder reuses the
+    saved table and resumes without repeating answers.
     """
     base = work or run_dir(spark, "product-lookup")
-    table_path = base + "/joined"
-    if work is None or not _exists(spark, table_path + "/_SUCCESS"):
-        write_joined(product_join_export(spark, data_dir), table_path, overwrite=True)
-    joined = read_joined(spark, table_path)
+    table = committed_attempt(spark, base + "/joined")
+    if table is None:
+        table = new_attempt(base + "/joined")
+        write_joined(product_join_export(spark, data_dir), table)
+    joined = read_joined(spark, table)
     answers = answer_requests(stream_table(spark, data_dir, "lookup_ids"), joined)
     q = (answers.writeStream.format("parquet").option("path", base + "/answers")
          .option("checkpointLocation", base + "/checkpoint").outputMode("append")
@@ -101,12 +104,6 @@ def product_lookup(spark: SparkSession, data_dir: str, work: str | None = None)
     return spark.read.schema(answers.schema).parquet(base + "/answers")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 # DuckDB statements that state the same results, used by the tests.
 _PAIRS = """
 prices AS (SELECT string_split(value, ' ')[1] AS id, CAST(string_split(value, ' ')[2] AS INTEGER) AS price FROM price_lines),

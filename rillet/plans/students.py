@@ -15,6 +15,7 @@ from rillet.operators.aggregates import running_fold as fold
 from rillet.operators.aggregates import running_max as run_max
 from rillet.operators.aggregates import running_max_by as run_max_by
 from rillet.sources.tables import read_table
+from rillet.streaming.folders import is_committed, subfolders
 
 COLUMNS = ["id", "seq", "name", "age", "grade", "major", "school"]
 COMPUTER_SCIENCE = "计算机科学"  # the default major of the filtered sum
@@ -39,33 +40,22 @@ def merge_latest(spark: SparkSession, updates: DataFrame, target: str) -> DataFr
     """Upsert ``updates`` into the table at ``target``, keyed by id, latest record winning.
 
     The table is a sequence of snapshots ``target/version=N``; each merge reads
-    the newest one, combines it with the updates and writes the next.  Merging
-    the same input again writes an identical snapshot, so reruns leave the
+    the newest committed one, combines it with the updates and writes the next
+    (numbered past any unfinished attempt, which is left alone).  Merging the
+    same input again gives a snapshot with the same rows, so reruns leave the
     content unchanged.  Returns the new snapshot.
     """
-    current = _latest_version(spark, target)
+    versions = [int(n.split("=", 1)[1]) for n in subfolders(spark, target) if n.startswith("version=")]
+    committed = [v for v in versions if is_committed(spark, f"{target}/version={v}")]
     merged_input = updates.select(*COLUMNS)
-    if current is not None:
-        merged_input = spark.read.parquet(f"{target}/version={current}").select(*COLUMNS).unionByName(merged_input)
-    nxt = 0 if current is None else current + 1
+    if committed:
+        current = spark.read.parquet(f"{target}/version={max(committed)}").select(*COLUMNS)
+        merged_input = current.unionByName(merged_input)
+    nxt = max(versions) + 1 if versions else 0
     latest_per_id(merged_input).write.mode("errorifexists").parquet(f"{target}/version={nxt}")
     return spark.read.parquet(f"{target}/version={nxt}")
 
 
-def _latest_version(spark: SparkSession, target: str) -> int | None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    versions = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            versions.append(int(name.split("=", 1)[1]))
-    return max(versions) if versions else None
-
-
 def running_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """``start-g1-g2...``: each student's grades folded in arrival order, at every record."""
     s = read_table(spark, data_dir, "students")

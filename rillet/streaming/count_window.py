@@ -3,9 +3,10 @@
 Each micro-batch is numbered and summed with the batch form
 (:func:`rillet.operators.windows.count_window`), continued from a small carry:
 the number of records seen so far and the last ``size - 1`` values.  The carry
-and the output of micro-batch N are both written under ``batch_id=N`` and
-derived only from the carry of the batch before, so a replayed batch rewrites
-the same files and a restart neither loses nor repeats windows.  Records must
+and the output of micro-batch N are both written under ``batch_id=N`` (as a
+new attempt, see :mod:`rillet.streaming.folders`) and derived only from the
+carry of the batch before, so a replayed batch writes the same rows again and
+a restart neither loses nor repeats windows.  Records must
 arrive in ``seq`` order across micro-batches.
 """
 
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet.operators.windows import count_window
+from rillet.streaming.folders import committed_slots, new_attempt
 
 CARRY_SCHEMA = T.StructType([
     T.StructField("seen", T.LongType()),
@@ -25,21 +27,10 @@ CARRY_SCHEMA = T.StructType([
 
 
 def _latest_carry(spark: SparkSession, carry_path: str, before: int) -> tuple[int, list]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(carry_path)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
+    slots = {n: a for n, a in committed_slots(spark, carry_path, "batch_id").items() if n < before}
+    if not slots:
         return 0, []
-    done = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            n = int(name.split("=", 1)[1])
-            if n < before:
-                done.append(n)
-    if not done:
-        return 0, []
-    row = spark.read.schema(CARRY_SCHEMA).parquet(f"{carry_path}/batch_id={max(done)}").first()
+    row = spark.read.schema(CARRY_SCHEMA).parquet(slots[max(slots)]).first()
     return int(row.seen), [(int(t.seq), int(t.value)) for t in row.tail]
 
 
@@ -57,12 +48,12 @@ def start_count_window(stream: DataFrame, seq: str, value: str, base: str, size:
             rows = carried.unionByName(rows)
         rows = rows.persist()
         sums = count_window(rows, "seq", "value", size, slide, offset=seen - len(tail), emit="new")
-        sums.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+        sums.write.mode("errorifexists").parquet(new_attempt(f"{out_path}/batch_id={batch_id}"))
         n_new = rows.where("new").count()
         last = rows.orderBy(F.desc("seq")).limit(size - 1).collect() if size > 1 else []
         new_tail = sorted((int(r.seq), int(r.value)) for r in last)
-        spark.createDataFrame([(seen + n_new, new_tail)], CARRY_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-            f"{carry_path}/batch_id={batch_id}")
+        spark.createDataFrame([(seen + n_new, new_tail)], CARRY_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
+            new_attempt(f"{carry_path}/batch_id={batch_id}"))
         rows.unpersist()
 
     w = stream.writeStream.foreachBatch(process).option("checkpointLocation", base + "/checkpoint")

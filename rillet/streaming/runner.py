@@ -6,12 +6,14 @@ Three sink shapes cover the jobs:
   found); the Parquet file sink with a checkpoint writes every micro-batch
   exactly once.
 * **changelog** – update-mode aggregates emit a key again whenever its value
-  changes.  Each micro-batch is written to its own ``batch_id=N`` folder,
-  overwriting that folder if the batch is replayed after a failure, so a
-  restart never duplicates rows; the current state is the newest row per key.
+  changes.  Each micro-batch is written to its own ``batch_id=N`` slot; a
+  batch replayed after a failure writes a new attempt in the same slot and
+  readers take one committed attempt per slot (see
+  :mod:`rillet.streaming.folders`), so a restart never duplicates rows.  The
+  current state is the newest row per key.
 * **batch function** – a micro-batch is handed to a batch function (for
   operators streams don't support, such as ranking) and written the same
-  idempotent way.
+  write-once way.
 
 A finite replay of landed data can also append an end-of-input marker: one row
 far in the future on every input, which moves the watermark past every real
@@ -28,6 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from rillet.streaming.folders import committed_slots, make_dirs, new_attempt
+
 
 def end_marker_source(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """A watched folder for the end-of-input marker, as a stream with ``schema``.
@@ -35,9 +39,7 @@ def end_marker_source(spark: SparkSession, folder: str, schema: T.StructType) ->
     Keep it among a query's inputs on every run, so restarts see the same
     sources; it stays empty until :func:`land_end_marker` is called.
     """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+    make_dirs(spark, folder)
     return spark.readStream.schema(schema).parquet(folder)
 
 
@@ -70,7 +72,7 @@ def start_append(df: DataFrame, path: str, checkpoint: str, available_now: bool
 def _batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None):
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform is not None else batch
-        out.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        out.write.mode("errorifexists").parquet(new_attempt(f"{path}/batch_id={batch_id}"))
 
     return write
 
@@ -93,9 +95,12 @@ def start_batch_function(df: DataFrame, fn: Callable[[DataFrame], DataFrame], pa
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Every row written by :func:`start_batch_function`, with its ``batch_id``."""
-    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(full).option("basePath", path).parquet(path)
+    """Every row written by the batch writers, one committed attempt per batch, with its ``batch_id``."""
+    slots = committed_slots(spark, path, "batch_id")
+    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
+    if not slots:
+        return spark.createDataFrame([], full).drop("attempt")
+    return spark.read.schema(full).option("basePath", path).parquet(*slots.values()).drop("attempt")
 
 
 def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
