@@ -84,9 +84,13 @@ def prefix_scan(
     keys = list(keys)
     order = [seq] if isinstance(seq, str) else list(seq)
     seq_key = F.struct(*[F.col(c) for c in order]) if len(order) > 1 else F.col(order[0])
-    chunk_col = F.floor(F.col(order[0]) / F.lit(chunk)).cast("bigint")
+    # One never-null grouping value per key: null keys form their own group, as
+    # in groupBy, and a plain equality join keeps the (group, chunk) partitioning
+    # that the per-chunk window reuses, so rows are shuffled only once.
+    group = F.struct(*[F.struct(F.col(k).isNull(), F.coalesce(F.col(k).cast("string"), F.lit(""))) for k in keys]) if keys else F.lit(0)
+    chunk_col = F.coalesce(F.floor(F.col(order[0]) / F.lit(chunk)).cast("bigint"), F.lit(-1).cast("bigint"))
     tmp = [f"__v{i}" for i in range(len(specs))]
-    rows = df.withColumn("__chunk", chunk_col).withColumns({t: s.value for t, s in zip(tmp, specs)})
+    rows = df.withColumns({"__g": group, "__chunk": chunk_col}).withColumns({t: s.value for t, s in zip(tmp, specs)})
 
     summary_aggs = []
     for t, s in zip(tmp, specs):
@@ -100,9 +104,9 @@ def prefix_scan(
             summary_aggs.append(F.min_by(t, seq_key).alias(t))
         else:
             raise ValueError(f"unknown running aggregate {s.kind!r}")
-    summaries = rows.groupBy(*keys, "__chunk").agg(*summary_aggs)
+    summaries = rows.groupBy("__g", "__chunk").agg(*summary_aggs)
 
-    by_chunk = Window.partitionBy(*keys).orderBy("__chunk") if keys else Window.orderBy("__chunk")
+    by_chunk = Window.partitionBy("__g").orderBy("__chunk")
     earlier = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
     whole = by_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     prefix_cols = []
@@ -115,17 +119,10 @@ def prefix_scan(
             prefix_cols.append(F.min(t).over(earlier).alias(t + "_p"))
         else:
             prefix_cols.append(F.first(t).over(whole).alias(t + "_p"))
-    key_alias = [f"__k{i}" for i in range(len(keys))]
-    prefixes = summaries.select(
-        *[F.col(k).alias(a) for k, a in zip(keys, key_alias)], F.col("__chunk").alias("__c"), *prefix_cols
-    )
+    prefixes = summaries.select("__g", "__chunk", *prefix_cols)
 
-    inside = Window.partitionBy(*keys, "__chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    # Null-safe equality, so rows with a null key keep their own group.
-    cond = rows["__chunk"].eqNullSafe(prefixes["__c"])
-    for k, a in zip(keys, key_alias):
-        cond = cond & rows[k].eqNullSafe(prefixes[a])
-    joined = rows.join(prefixes, on=cond, how="inner").drop("__c", *key_alias)
+    inside = Window.partitionBy("__g", "__chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    joined = rows.join(prefixes, on=["__g", "__chunk"], how="inner")
     outputs = {}
     for t, s in zip(tmp, specs):
         if s.kind == "first":
@@ -133,7 +130,7 @@ def prefix_scan(
         else:
             agg = {"sum": F.sum, "max": F.max, "min": F.min}[s.kind]
             outputs[s.name] = _combine(s.kind, F.col(t + "_p"), agg(t).over(inside))
-    return joined.withColumns(outputs).drop("__chunk", *tmp, *[t + "_p" for t in tmp])
+    return joined.withColumns(outputs).drop("__g", "__chunk", *tmp, *[t + "_p" for t in tmp])
 
 
 def running_sum(df: DataFrame, keys: str | Sequence[str], seq: str, value: str, out: str = "total", chunk: int = DEFAULT_CHUNK) -> DataFrame:

@@ -20,11 +20,19 @@ from rillet.streaming.runner import read_latest, run_available, start_append, st
 from rillet.streaming.state import running_totals_by_key
 
 
+EDIT_COLUMNS = ["edit_id", "ts", "user_name", "byte_diff"]
+
+
 def distinct_edits(edits: DataFrame, lateness: str = "1 minute") -> DataFrame:
-    """Each edit once.  On a stream, copies arriving within ``lateness`` of each other are dropped."""
+    """Each edit once, with the columns the jobs use.
+
+    Copies of an edit are identical rows, so a batch drops them with a plain
+    distinct, which combines partially in each task before the shuffle.  On a
+    stream, copies arriving within ``lateness`` of each other are dropped.
+    """
     if edits.isStreaming:
-        return edits.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["edit_id"])
-    return edits.dropDuplicates(["edit_id"])
+        return edits.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["edit_id"]).select(*EDIT_COLUMNS)
+    return edits.select(*EDIT_COLUMNS).distinct()
 
 
 def bytes_per_window(edits: DataFrame, size: str = "5 seconds") -> DataFrame:
