@@ -55,4 +55,5 @@ def test_supply_chain_prunes_columns(spark, sf_dir, capsys):
 
 def test_running_max_splits_a_key_over_chunks(spark, sf_dir, capsys):
     plan = _plan(students.running_max(spark, sf_dir), capsys)
-    assert "hashpartitioning(school" in plan and "__chunk" in plan
+    assert "hashpartitioning(__g, __chunk" in plan
+    assert "partitionBy(school)" not in plan and "windowspecdefinition(school," not in plan
