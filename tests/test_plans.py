@@ -1,6 +1,8 @@
 """Shape of the physical plans: built-in jobs stay in the JVM, never pair all rows,
 and read only what they need."""
 
+import re
+
 import pytest
 
 from rillet.plans import edits, exports, feeds, numbers, products, scores, students, supply, trending, words
@@ -55,5 +57,5 @@ def test_supply_chain_prunes_columns(spark, sf_dir, capsys):
 
 def test_running_max_splits_a_key_over_chunks(spark, sf_dir, capsys):
     plan = _plan(students.running_max(spark, sf_dir), capsys)
-    assert "hashpartitioning(__g, __chunk" in plan
-    assert "partitionBy(school)" not in plan and "windowspecdefinition(school," not in plan
+    assert re.search(r"hashpartitioning\(__g#\d+, __chunk#\d+L?, ", plan)
+    assert not re.search(r"windowspecdefinition\(school#\d+,", plan)
