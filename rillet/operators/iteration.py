@@ -13,6 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillet.session import work_dir
+
 
 def iterate(
     df: DataFrame,
@@ -27,6 +29,7 @@ def iterate(
     that was fed back, each with a ``round`` column (1 for the first step).
     Reaching ``max_rounds`` with rows still looping fails the run.
     """
+    work_dir(df.sparkSession)  # checkpoints need the shared folder
     exits: DataFrame | None = None
     feedback: DataFrame | None = None
     current = df

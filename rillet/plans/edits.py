@@ -79,6 +79,18 @@ def running_edit_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     return running_sum(edits, "user_name", "edit_id", "byte_diff", out="total").select("edit_id", "user_name", "total")
 
 
+def bot_edit_share_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour: distinct edits, edits by bots, and the bots' share of edits.
+
+    Reads ``is_bot`` besides the edit columns; copies of an edit count once.
+    """
+    edits = read_table(spark, data_dir, "edit_events").select(*EDIT_COLUMNS, "is_bot").distinct()
+    g = edits.groupBy(F.window("ts", "1 hour").alias("w")).agg(
+        F.count(F.lit(1)).alias("edits"), F.count(F.when(F.col("is_bot"), F.lit(1))).alias("bot_edits"))
+    return g.select(F.col("w.start").alias("window_start"), "edits", "bot_edits",
+                    (F.col("bot_edits") / F.col("edits")).alias("bot_share"))
+
+
 RUNNING_SCHEMA = "edit_id long, user_name string, total long"
 
 
@@ -118,3 +130,11 @@ SELECT edit_id, user_name,
        CAST(sum(byte_diff) OVER (PARTITION BY user_name ORDER BY edit_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS total
 FROM d
 """
+
+BOT_EDIT_SHARE_HOURLY_SQL = """
+WITH d AS (SELECT DISTINCT edit_id, ts, user_name, byte_diff, is_bot FROM edit_events)
+SELECT time_bucket(INTERVAL 1 HOUR, ts::TIMESTAMP) AS window_start, count(*) AS edits,
+       count(*) FILTER (WHERE is_bot) AS bot_edits,
+       CAST(count(*) FILTER (WHERE is_bot) AS DOUBLE) / count(*) AS bot_share
+FROM d GROUP BY 1
+"""

@@ -81,3 +81,8 @@ def test_running_edit_law(spark, sf_dir):
     last = r.groupBy("user_name").agg(F.max_by("total", "edit_id").alias("last"))
     whole = spark.read.parquet(f"{sf_dir}/edit_events.parquet").dropDuplicates(["edit_id"]).groupBy("user_name").agg(F.sum("byte_diff").alias("s"))
     assert last.join(whole, "user_name").where("last != s").count() == 0
+
+
+def test_bot_edit_share_matches_sql(spark, sf_dir, duck, odd_dir, duck_odd):
+    assert_same(edits.bot_edit_share_hourly(spark, sf_dir), duck, edits.BOT_EDIT_SHARE_HOURLY_SQL)
+    assert_same(edits.bot_edit_share_hourly(spark, odd_dir), duck_odd, edits.BOT_EDIT_SHARE_HOURLY_SQL)
