@@ -112,3 +112,51 @@ SELECT seq, school, best.seq AS max_seq, best.id AS max_id, best.age AS max_age
 """
 
 GLOBAL_REDUCE_SQL = "SELECT CAST(coalesce(sum(age), 0) AS BIGINT) AS total FROM students WHERE major = '计算机科学'"
+
+
+def _stream_students(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None):
+    from rillet.sources.tables import stream_table
+    return stream_table(spark, data_dir, "students", max_files_per_trigger)
+
+
+def running_fold_stream(spark: SparkSession, data_dir: str, work: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """``running_fold`` over the records read as a stream; each id's text survives restarts."""
+    from rillet.session import run_dir
+    from rillet.streaming.runner import run_available, start_append
+    from rillet.streaming.state import running_fold_by_key
+    base = work or run_dir(spark, "running-fold")
+    rows = running_fold_by_key(_stream_students(spark, data_dir, max_files_per_trigger).select("seq", "id", "grade"),
+                               "id", ["seq"], "grade", "folded", "seq long, id long, folded string")
+    run_available(start_append(rows, base + "/out", base + "/checkpoint"))
+    return spark.read.schema("seq long, id long, folded string").parquet(base + "/out")
+
+
+def running_max_stream(spark: SparkSession, data_dir: str, work: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """``running_max`` over the records read as a stream."""
+    from rillet.session import run_dir
+    from rillet.streaming.runner import run_available, start_append
+    from rillet.streaming.state import running_max_by_key
+    base = work or run_dir(spark, "running-max")
+    src = _stream_students(spark, data_dir, max_files_per_trigger).select("seq", "school", "age", "id", "name")
+    rows = running_max_by_key(src, "school", ["seq"], "age", "max_age", ["id", "name"],
+                              "seq long, school string, max_age int, first_id string, first_name string")
+    run_available(start_append(rows, base + "/out", base + "/checkpoint"))
+    out = spark.read.schema("seq long, school string, max_age int, first_id string, first_name string").parquet(base + "/out")
+    return out.select("seq", "school", "max_age", F.col("first_id").cast("bigint").alias("id"), F.col("first_name").alias("name"))
+
+
+def running_max_by_stream(spark: SparkSession, data_dir: str, work: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """``running_max_by`` over the records read as a stream."""
+    from rillet.session import run_dir
+    from rillet.streaming.runner import run_available, start_append
+    from rillet.streaming.state import running_best_record
+    base = work or run_dir(spark, "running-max-by")
+    src = _stream_students(spark, data_dir, max_files_per_trigger).select("seq", "school", "age", "id")
+    schema = "seq long, school string, max_seq long, max_id string, max_age int"
+    rows = running_best_record(src, "school", "seq", "age", ["id"], schema)
+    run_available(start_append(rows, base + "/out", base + "/checkpoint"))
+    out = spark.read.schema(schema).parquet(base + "/out")
+    return out.select("seq", "school", "max_seq", F.col("max_id").cast("bigint").alias("max_id"), "max_age")

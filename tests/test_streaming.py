@@ -87,3 +87,37 @@ def test_edit_streams_resume(spark, landing, scratch_dir, duck):
     d = landing("edit_events", 3, 3)
     assert_same(edits.edit_volume(spark, d, work=w1), duck, edits.EDIT_VOLUME_SQL)
     assert_same(edits.running_edit_bytes_stream(spark, d, work=w2, max_files_per_trigger=1), duck, edits.RUNNING_EDIT_BYTES_SQL)
+
+
+def test_student_running_streams_resume(spark, landing, scratch_dir, duck):
+    from rillet.plans import students
+    works = [os.path.join(scratch_dir, n) for n in ("fold", "max", "maxby")]
+    d = landing("students", 3, 1)
+    for fn, w in zip((students.running_fold_stream, students.running_max_stream, students.running_max_by_stream), works):
+        fn(spark, d, work=w, max_files_per_trigger=1)
+    d = landing("students", 3, 3)
+    assert_same(students.running_fold_stream(spark, d, work=works[0], max_files_per_trigger=1), duck, students.RUNNING_FOLD_SQL)
+    assert_same(students.running_max_stream(spark, d, work=works[1], max_files_per_trigger=1), duck, students.RUNNING_MAX_SQL)
+    assert_same(students.running_max_by_stream(spark, d, work=works[2], max_files_per_trigger=1), duck, students.RUNNING_MAX_BY_SQL)
+
+
+def test_iterate_on_a_stream(spark, scratch_dir):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from rillet.streaming.iteration import start_iterate
+    from rillet.streaming.runner import read_batches, run_available
+
+    src = os.path.join(scratch_dir, "numbers")
+    # Made-up inputs: 0 to 5, then six 3s, landed as two files.
+    spark.createDataFrame([(i, v) for i, v in enumerate(range(6))], "seq long, value int").coalesce(1).write.parquet(src + "/a")
+    spark.createDataFrame([(10 + i, 3) for i in range(6)], "seq long, value int").coalesce(1).write.parquet(src + "/b")
+    stream = spark.readStream.schema("seq long, value int").option("recursiveFileLookup", True).option("maxFilesPerTrigger", 1).parquet(src)
+    base = os.path.join(scratch_dir, "loop")
+    run_available(start_iterate(stream, lambda d: d.withColumn("value", F.col("value") - 1), lambda d: F.col("value") > 0, base))
+    schema = T.StructType([T.StructField("seq", T.LongType()), T.StructField("value", T.IntegerType()), T.StructField("round", T.IntegerType())])
+    exits = read_batches(spark, base + "/exits", schema).toPandas()
+    feedback = read_batches(spark, base + "/feedback", schema).toPandas()
+    assert sorted(exits.value) == [-1] + [0] * 11
+    assert len(feedback[feedback.seq < 10]) == 10
+    assert sorted(feedback[feedback.seq >= 10].value) == [1] * 6 + [2] * 6
