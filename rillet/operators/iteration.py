@@ -27,13 +27,14 @@ def iterate(
 
     Returns ``(exits, feedback)``: every row that left the loop and every row
     that was fed back, each with a ``round`` column (1 for the first step).
-    Reaching ``max_rounds`` with rows still looping fails the run.
+    Reaching round ``max_rounds`` fails the run, so a loop may finish within
+    ``max_rounds - 1`` rounds.
     """
     work_dir(df.sparkSession)  # checkpoints need the shared folder
     exits: DataFrame | None = None
     feedback: DataFrame | None = None
     current = df
-    for rnd in range(1, max_rounds + 1):
+    for rnd in range(1, max_rounds):
         stepped = step(current).withColumn("round", F.lit(rnd))
         if rnd % checkpoint_every == 0:
             stepped = stepped.checkpoint(eager=True)
@@ -45,4 +46,4 @@ def iterate(
         if back.isEmpty():
             return exits, feedback
         current = back.drop("round")
-    raise RuntimeError(f"iteration did not finish within {max_rounds} rounds")
+    raise RuntimeError(f"iteration did not finish before reaching {max_rounds} rounds")

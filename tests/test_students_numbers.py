@@ -105,6 +105,14 @@ def test_decrement_max_rounds_fails(spark):
         numbers.decrement_summary(nums).collect()
     with pytest.raises(RuntimeError, match="did not finish"):
         iterate(nums, lambda d: d.withColumn("value", F.col("value") - 1), lambda d: F.col("value") > 0, max_rounds=3)
+    # A value needing exactly max_rounds rounds fails in both forms; one round fewer passes.
+    three = numbers.typed_numbers(_numbers(spark, [3]))
+    with pytest.raises(RuntimeError, match="did not finish"):
+        iterate(three, lambda d: d.withColumn("value", F.col("value") - 1), lambda d: F.col("value") > 0, max_rounds=3)
+    with pytest.raises(Exception, match="max_rounds"):
+        numbers.decrement_summary(three, max_rounds=3).collect()
+    exits, _ = iterate(three, lambda d: d.withColumn("value", F.col("value") - 1), lambda d: F.col("value") > 0, max_rounds=4)
+    assert exits.first().value == 0 and numbers.decrement_summary(three, max_rounds=4).first().rounds == 3
 
 
 def test_parity_routes_written_separately(spark, sf_dir, scratch_dir):
