@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # Characters that Java's String.trim removes: every code point up to U+0020.
 CONTROL_AND_SPACE = "".join(chr(i) for i in range(0x21))
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"  # \z: the very end; $ would also match before a final newline
 
 
 def _col(c: str | Column) -> Column:
@@ -107,7 +107,7 @@ def parse_tuple_text(line: str | Column) -> Column:
     32-bit integers.  A line of another shape fails the run.
     """
     value = _col(line)
-    m = r"^\(([^,]*),([+-]?[0-9]+),([+-]?[0-9]+)\)$"
+    m = r"^\(([^,]*),([+-]?[0-9]+),([+-]?[0-9]+)\)\z"
     ok = F.coalesce(value.rlike(m), F.lit(False))
     checked = F.when(ok, F.lit(True)).otherwise(
         F.raise_error(F.concat(F.lit("malformed tuple line: "), F.coalesce(value, F.lit("null"))))

@@ -45,7 +45,7 @@ def raw_tokens(line: str | Column, separator_class: str = "[^A-Za-z0-9_]", runs:
     """
     value = _col(line)
     cut = separator_class + "+" if runs else separator_class
-    stripped = F.regexp_replace(value, separator_class + "+$", "")
+    stripped = F.regexp_replace(value, separator_class + "+\\z", "")
     return (
         F.when(value.isNull(), F.lit(None))
         .when((value != F.lit("")) & (stripped == F.lit("")), F.array().cast("array<string>"))
