@@ -28,7 +28,7 @@ JOBS = {
         scores.parse_game_log, scores.user_score, scores.team_score, scores.bad_record_count,
         scores.bad_record_quarantine, scores.user_score_stream, scores.team_score_hourly, scores.score_leaderboard,
         products.product_join_export, products.product_export_reload, products.product_lookup, products.stock_totals,
-        supply.supply_chain, supply.supply_chain_nation_pairs, supply.partsupp_parse, supply.partsupp_range_export,
+        supply.supply_chain, supply.supply_chain_nation_pairs, supply.partsupp_parse, supply.partsupp_range_export, supply.shipping_volume,
         edits.edit_volume, edits.edit_volume_top_users, edits.running_edit_bytes, edits.bot_edit_share_hourly,
         numbers.count_window_sum, numbers.iterate_decrement, numbers.split_select_parity, numbers.parse_integers,
         numbers.connect_map,

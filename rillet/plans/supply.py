@@ -77,6 +77,33 @@ def supply_chain_nation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return shipments(spark, data_dir).groupBy("supp_nation", "cust_nation").agg(F.count(F.lit(1)).alias("shipments"))
 
 
+def shipping_volume(spark: SparkSession, data_dir: str, lo: str = "1995-01-01", hi: str = "1996-12-31") -> DataFrame:
+    """Revenue shipped between each supplier nation and customer nation per ship year.
+
+    Revenue is ``extendedprice * (1 - discount)`` summed in exact decimals, over
+    the shipments of the strict ship-date range.
+    """
+    lo_d, hi_d = dt.date.fromisoformat(lo), dt.date.fromisoformat(hi)
+    first_kept = dt.datetime.combine(lo_d + dt.timedelta(days=1), dt.time())
+    first_dropped = dt.datetime.combine(hi_d, dt.time())
+    nation = read_table(spark, data_dir, "nation")
+    supp = nation.select(F.col("n_nationkey").alias("sk"), F.col("n_name").alias("supp_nation")).join(
+        read_table(spark, data_dir, "supplier").select("s_suppkey", "s_nationkey"), F.col("sk") == F.col("s_nationkey"))
+    cust = nation.select(F.col("n_nationkey").alias("ck"), F.col("n_name").alias("cust_nation")).join(
+        read_table(spark, data_dir, "customer").select("c_custkey", "c_nationkey"), F.col("ck") == F.col("c_nationkey"))
+    lineitem = (
+        read_table(spark, data_dir, "lineitem")
+        .where((F.col("l_shipdate") >= F.lit(first_kept)) & (F.col("l_shipdate") < F.lit(first_dropped)))
+        .select("l_orderkey", "l_suppkey", F.year("l_shipdate").alias("l_year"),
+                (F.col("l_extendedprice").cast("decimal(15,2)") * (F.lit(1) - F.col("l_discount").cast("decimal(15,2)"))).alias("volume"))
+    )
+    orders = read_table(spark, data_dir, "orders").select("o_orderkey", "o_custkey")
+    rows = (lineitem.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
+            .join(supp, F.col("l_suppkey") == F.col("s_suppkey"))
+            .join(cust, F.col("o_custkey") == F.col("c_custkey")))
+    return rows.groupBy("supp_nation", "cust_nation", "l_year").agg(F.sum("volume").alias("revenue"))
+
+
 def partsupp_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed part-supplier rows; a line of the wrong shape or a non-integer key fails the run."""
     return parse_delimited_lines(read_table(spark, data_dir, "partsupp_lines"), PARTSUPP_SCHEMA, sep="|", trailing_sep=True)
@@ -117,6 +144,19 @@ SUPPLY_CHAIN_NATION_PAIRS_SQL = f"""
 SELECT supp_nation, cust_nation, count(*) AS shipments FROM ({SUPPLY_CHAIN_SQL}) GROUP BY 1, 2
 """
 
+SHIPPING_VOLUME_SQL = """
+SELECT sn.n_name AS supp_nation, cn.n_name AS cust_nation, CAST(year(l.l_shipdate) AS INTEGER) AS l_year,
+       sum(CAST(l.l_extendedprice AS DECIMAL(15,2)) * (1 - CAST(l.l_discount AS DECIMAL(15,2)))) AS revenue
+FROM nation sn
+JOIN supplier s ON sn.n_nationkey = s.s_nationkey
+JOIN lineitem l ON s.s_suppkey = l.l_suppkey
+JOIN orders o ON l.l_orderkey = o.o_orderkey
+JOIN customer c ON o.o_custkey = c.c_custkey
+JOIN nation cn ON c.c_nationkey = cn.n_nationkey
+WHERE CAST(l.l_shipdate AS DATE) > DATE '1995-01-01' AND CAST(l.l_shipdate AS DATE) < DATE '1996-12-31'
+GROUP BY 1, 2, 3
+"""
+
 PARTSUPP_PARSE_SQL = """
 SELECT CAST(string_split(value, '|')[1] AS BIGINT) AS partkey, CAST(string_split(value, '|')[2] AS BIGINT) AS suppkey,
        string_split(value, '|')[3] AS availqty, string_split(value, '|')[4] AS supplycost,

@@ -1,5 +1,6 @@
 """Comparing a Spark result with a DuckDB statement over the same tables."""
 
+import decimal
 import glob
 import os
 
@@ -19,6 +20,8 @@ def duck_views(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _canon(v) -> str:
     if v is None or v is pd.NaT or v is pd.NA:
         return "<null>"
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         if v != v:
             return "<null>"

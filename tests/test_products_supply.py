@@ -95,3 +95,7 @@ def test_cost_text_order(spark, scratch_dir):
     _lines(spark, scratch_dir, "partsupp_lines", ["1|1|5|20.00|x|", "2|1|5|100.00|y|"])
     got = supply.partsupp_range_export(spark, scratch_dir, n=2).orderBy("file_no").collect()
     assert [r.supplycost for r in got] == ["100.00", "20.00"]
+
+
+def test_shipping_volume_matches_sql(spark, sf_dir, duck):
+    assert_same(supply.shipping_volume(spark, sf_dir), duck, supply.SHIPPING_VOLUME_SQL)
