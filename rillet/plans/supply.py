@@ -80,8 +80,9 @@ def supply_chain_nation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def shipping_volume(spark: SparkSession, data_dir: str, lo: str = "1995-01-01", hi: str = "1996-12-31") -> DataFrame:
     """Revenue shipped between each supplier nation and customer nation per ship year.
 
-    Revenue is ``extendedprice * (1 - discount)`` summed in exact decimals, over
-    the shipments of the strict ship-date range.
+    Revenue is ``extendedprice * (1 - discount)`` summed in exact decimals over
+    the shipments of the strict ship-date range, then given as a double (the
+    exact sum rounded once, so it doesn't depend on summation order).
     """
     lo_d, hi_d = dt.date.fromisoformat(lo), dt.date.fromisoformat(hi)
     first_kept = dt.datetime.combine(lo_d + dt.timedelta(days=1), dt.time())
@@ -101,7 +102,7 @@ def shipping_volume(spark: SparkSession, data_dir: str, lo: str = "1995-01-01",
     rows = (lineitem.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
             .join(supp, F.col("l_suppkey") == F.col("s_suppkey"))
             .join(cust, F.col("o_custkey") == F.col("c_custkey")))
-    return rows.groupBy("supp_nation", "cust_nation", "l_year").agg(F.sum("volume").alias("revenue"))
+    return rows.groupBy("supp_nation", "cust_nation", "l_year").agg(F.sum("volume").cast("double").alias("revenue"))
 
 
 def partsupp_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +147,7 @@ SELECT supp_nation, cust_nation, count(*) AS shipments FROM ({SUPPLY_CHAIN_SQL})
 
 SHIPPING_VOLUME_SQL = """
 SELECT sn.n_name AS supp_nation, cn.n_name AS cust_nation, CAST(year(l.l_shipdate) AS INTEGER) AS l_year,
-       sum(CAST(l.l_extendedprice AS DECIMAL(15,2)) * (1 - CAST(l.l_discount AS DECIMAL(15,2)))) AS revenue
+       CAST(sum(CAST(l.l_extendedprice AS DECIMAL(15,2)) * (1 - CAST(l.l_discount AS DECIMAL(15,2)))) AS DOUBLE) AS revenue
 FROM nation sn
 JOIN supplier s ON sn.n_nationkey = s.s_nationkey
 JOIN lineitem l ON s.s_suppkey = l.l_suppkey
