@@ -32,6 +32,30 @@ def build_session(master: str | None = None, app_name: str = "rillet", **conf: s
     return builder.getOrCreate()
 
 
+def scale_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings that size partitions for a given input and cluster.
+
+    Scans are split into ``target_partition_bytes`` pieces.  Shuffles start with
+    enough partitions that each holds about one scan split's worth even if a
+    stage shuffles all its input (at least two per core, at most 200,000),
+    and adaptive execution then merges small partitions up to the same size and
+    splits skewed ones, so a hot key's partition doesn't stall a join.
+    """
+    by_size = -(-input_bytes // target_partition_bytes)
+    initial = int(min(max(by_size, 2 * total_cores), 200_000))
+    size = str(target_partition_bytes)
+    return {
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(initial),
+        "spark.sql.shuffle.partitions": str(initial),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

@@ -181,3 +181,12 @@ def test_buffer_until_fires_after_window_end(spark, scratch_dir):
     run_available(fired.writeStream.format("parquet").option("path", out).option("checkpointLocation", ck).trigger(availableNow=True).start())
     got = sorted((int(r.window_end.replace(tzinfo=dt.timezone.utc).timestamp()), r.item_id, r.views) for r in spark.read.parquet(out).collect())
     assert got == [(300, 10, 2), (300, 30, 3), (600, 40, 1)]
+
+
+def test_scale_conf_sizes_partitions():
+    from rillet.session import scale_conf
+    big = scale_conf(100 << 40, 8000)
+    assert big["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == str(200_000)
+    small = scale_conf(10 << 20, 8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(scale_conf(1 << 40, 1000)["spark.sql.shuffle.partitions"]) == 4096
