@@ -190,3 +190,16 @@ def test_scale_conf_sizes_partitions():
     small = scale_conf(10 << 20, 8)
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert int(scale_conf(1 << 40, 1000)["spark.sql.shuffle.partitions"]) == 4096
+
+
+def test_processing_time_windows_on_a_stream(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "lines")
+    spark.createDataFrame([("a",), ("b",), ("a",)], "word string").coalesce(1).write.parquet(src)
+    stream = windows.processing_time(spark.readStream.schema("word string").parquet(src))
+    counts = windows.tumbling_agg(stream, ["word"], "event_time", "5 seconds", F.count(F.lit(1)).alias("n"))
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    q = counts.writeStream.outputMode("update").format("memory").queryName("processing_time_counts") \
+        .option("checkpointLocation", ck).trigger(availableNow=True).start()
+    run_available(q)
+    got = spark.sql("SELECT word, sum(n) AS n FROM processing_time_counts GROUP BY word").collect()
+    assert sorted((r.word, r.n) for r in got) == [("a", 2), ("b", 1)]
