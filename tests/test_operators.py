@@ -197,7 +197,7 @@ def test_processing_time_windows_on_a_stream(spark, scratch_dir):
     spark.createDataFrame([("a",), ("b",), ("a",)], "word string").coalesce(1).write.parquet(src)
     stream = windows.processing_time(spark.readStream.schema("word string").parquet(src))
     counts = windows.tumbling_agg(stream, ["word"], "event_time", "5 seconds", F.count(F.lit(1)).alias("n"))
-    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    ck = os.path.join(scratch_dir, "ck")
     q = counts.writeStream.outputMode("update").format("memory").queryName("processing_time_counts") \
         .option("checkpointLocation", ck).trigger(availableNow=True).start()
     run_available(q)

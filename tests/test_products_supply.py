@@ -2,7 +2,6 @@ import glob
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from rillet.plans import products, supply
 from tests.compare import assert_same
