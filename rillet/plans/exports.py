@@ -33,9 +33,13 @@ def tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_range_export(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
-    """Tokens spread evenly, then placed in ``n`` disjoint, ordered word ranges."""
-    spread = rebalance(tokens(spark, data_dir), n)
-    return partition_by_range(spread, n, "word", file_no="file_no").select("file_no", "word")
+    """Tokens placed in ``n`` disjoint, ordered word ranges.
+
+    The range exchange reads tokens from every tokenizing task, so tokenizing
+    is already spread over the cluster and no separate round-robin pass is
+    needed (Spark would drop one placed right before it).
+    """
+    return partition_by_range(tokens(spark, data_dir), n, "word", file_no="file_no").select("file_no", "word")
 
 
 def rule_partition_export(spark: SparkSession, data_dir: str, rule: str = "j") -> DataFrame:
