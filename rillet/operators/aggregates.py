@@ -68,26 +68,42 @@ def _combine(kind: str, before: Column, inside: Column) -> Column:
     raise ValueError(kind)
 
 
+def _key_group(keys: Sequence[str]) -> Column:
+    """One never-null grouping value per key; null keys form their own group, as in groupBy."""
+    if not keys:
+        return F.lit(0)
+    return F.struct(*[F.struct(F.col(k).isNull(), F.coalesce(F.col(k).cast("string"), F.lit(""))) for k in keys])
+
+
+# Chunk number given to carried-in totals: before every real chunk.
+_BEFORE_ALL = -(1 << 62)
+
+
 def prefix_scan(
     df: DataFrame,
     keys: Sequence[str],
     seq: str | Sequence[str],
     specs: Sequence[Running],
     chunk: int = DEFAULT_CHUNK,
+    initial: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per spec: the running aggregate of the key's rows up to this one.
 
     ``seq`` (a column or a list, compared in order) orders rows within a key and
     must be unique within it; chunks are cut on its first, numeric column.
     With no ``keys`` the whole input is one sequence.
+
+    ``initial`` continues earlier input: it holds the key columns and, for each
+    ``sum`` spec, a column of that spec's name with the key's total so far.  It
+    enters as one more summary row per key, ahead of every chunk, so it is added
+    without a per-key join of the rows.
     """
     keys = list(keys)
     order = [seq] if isinstance(seq, str) else list(seq)
     seq_key = F.struct(*[F.col(c) for c in order]) if len(order) > 1 else F.col(order[0])
-    # One never-null grouping value per key: null keys form their own group, as
-    # in groupBy, and a plain equality join keeps the (group, chunk) partitioning
-    # that the per-chunk window reuses, so rows are shuffled only once.
-    group = F.struct(*[F.struct(F.col(k).isNull(), F.coalesce(F.col(k).cast("string"), F.lit(""))) for k in keys]) if keys else F.lit(0)
+    # The (group, chunk) pair is joined by plain equality, which keeps the
+    # partitioning that the per-chunk window reuses, so rows are shuffled once.
+    group = _key_group(keys)
     chunk_col = F.coalesce(F.floor(F.col(order[0]) / F.lit(chunk)).cast("bigint"), F.lit(-1).cast("bigint"))
     tmp = [f"__v{i}" for i in range(len(specs))]
     rows = df.withColumns({"__g": group, "__chunk": chunk_col}).withColumns({t: s.value for t, s in zip(tmp, specs)})
@@ -105,6 +121,12 @@ def prefix_scan(
         else:
             raise ValueError(f"unknown running aggregate {s.kind!r}")
     summaries = rows.groupBy("__g", "__chunk").agg(*summary_aggs)
+    if initial is not None:
+        if any(sp.kind != "sum" for sp in specs):
+            raise ValueError("initial totals continue sum aggregates only")
+        carried = initial.select(group.alias("__g"), F.lit(_BEFORE_ALL).cast("bigint").alias("__chunk"),
+                                 *[F.col(sp.name).cast(summaries.schema[t].dataType).alias(t) for t, sp in zip(tmp, specs)])
+        summaries = summaries.unionByName(carried)
 
     by_chunk = Window.partitionBy("__g").orderBy("__chunk")
     earlier = by_chunk.rowsBetween(Window.unboundedPreceding, -1)

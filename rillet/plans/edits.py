@@ -16,8 +16,8 @@ from rillet.operators.aggregates import running_sum
 from rillet.operators.windows import top_n_per_window
 from rillet.session import run_dir
 from rillet.sources.tables import read_table, stream_table
-from rillet.streaming.runner import read_latest, run_available, start_append, start_changelog
-from rillet.streaming.state import running_totals_by_key
+from rillet.streaming.runner import read_batches, read_latest, run_available, start_changelog
+from rillet.streaming.running import start_running_totals
 
 
 EDIT_COLUMNS = ["edit_id", "ts", "user_name", "byte_diff"]
@@ -91,18 +91,23 @@ def bot_edit_share_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("bot_edits") / F.col("edits")).alias("bot_share"))
 
 
-RUNNING_SCHEMA = "edit_id long, user_name string, total long"
 
 
 def running_edit_bytes_stream(spark: SparkSession, data_dir: str, lateness: str = "1 minute", work: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """The running totals over the edits read as a stream; per-user totals survive restarts."""
+    """The running totals over the edits read as a stream; per-user totals survive restarts.
+
+    Each micro-batch runs the chunked prefix scan seeded with the users' totals
+    so far, so a bot with most of the edits is still spread over many tasks.
+    """
     base = work or run_dir(spark, "running-edit-bytes")
     edits = distinct_edits(stream_table(spark, data_dir, "edit_events", max_files_per_trigger), lateness)
-    rows = running_totals_by_key(edits.select("edit_id", "user_name", "byte_diff"), "user_name", ["edit_id"],
-                                 "byte_diff", "total", RUNNING_SCHEMA)
-    run_available(start_append(rows, base + "/out", base + "/checkpoint"))
-    return spark.read.schema(RUNNING_SCHEMA).parquet(base + "/out")
+    q = start_running_totals(edits.select("edit_id", "user_name", "byte_diff"), ["user_name"], ["edit_id"],
+                             "byte_diff", "total", ["edit_id", "user_name"], base)
+    run_available(q)
+    schema = T.StructType([T.StructField("edit_id", T.LongType()), T.StructField("user_name", T.StringType()),
+                           T.StructField("total", T.LongType())])
+    return read_batches(spark, base + "/out", schema).select("edit_id", "user_name", "total")
 
 
 # DuckDB statements that state the same results, used by the tests.

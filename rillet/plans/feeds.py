@@ -26,7 +26,8 @@ from rillet.operators.windows import tumbling_all as last_and_count
 from rillet.session import run_dir
 from rillet.sinks.text import render_tuple
 from rillet.sources.tables import read_table, stream_table
-from rillet.streaming.runner import read_latest, run_available, start_append, start_changelog
+from rillet.streaming.runner import read_batches, read_latest, run_available, start_append, start_changelog
+from rillet.streaming.running import start_running_totals
 from rillet.streaming.state import running_totals_by_key
 
 STARS = "*" * 14  # the divider between the two sides in a co-group report
@@ -174,13 +175,17 @@ def interval_join_batch(spark: SparkSession, data_dir: str, bound: str = "3 seco
 # --- per-occurrence running counts -------------------------------------------------------
 
 OCCURRENCE_SCHEMA = "seq long, pos int, word string, n long"
+OCCURRENCE_STRUCT = T.StructType([T.StructField("seq", T.LongType()), T.StructField("pos", T.IntegerType()),
+                                  T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
 
 
 def occurrence_counts(feed: DataFrame, keyword: str | None = None) -> DataFrame:
     """``seq, pos, word, n``: at each occurrence of a normalised word, its count so far.
 
-    Batch input uses the chunked prefix scan; a stream keeps one counter per
-    word in the state store.
+    Batch input uses the chunked prefix scan.  A stream keeps one counter per
+    word in the state store; the stream jobs below use
+    :func:`rillet.streaming.running.start_running_totals` instead, which splits
+    a frequent word of a large micro-batch over many tasks.
     """
     w = feed_words(feed, lower=True).select("seq", "pos", "word")
     if keyword is not None:
@@ -192,9 +197,11 @@ def occurrence_counts(feed: DataFrame, keyword: str | None = None) -> DataFrame:
 
 def _run_occurrences(spark: SparkSession, data_dir: str, keyword: str | None, label: str, work: str | None) -> DataFrame:
     base = work or run_dir(spark, label)
-    counts = occurrence_counts(stream_table(spark, data_dir, "feed_lines"), keyword)
-    run_available(start_append(counts, base + "/out", base + "/checkpoint"))
-    return spark.read.schema(OCCURRENCE_SCHEMA).parquet(base + "/out")
+    w = feed_words(stream_table(spark, data_dir, "feed_lines"), lower=True).select("seq", "pos", "word")
+    if keyword is not None:
+        w = w.where(F.col("word") == F.lit(keyword.lower()))
+    run_available(start_running_totals(w, ["word"], ["seq", "pos"], None, "n", ["seq", "pos", "word"], base))
+    return read_batches(spark, base + "/out", OCCURRENCE_STRUCT).select("seq", "pos", "word", "n")
 
 
 def word_count_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:

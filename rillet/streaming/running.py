@@ -1,0 +1,59 @@
+"""Per-record running totals on a stream, computed per micro-batch at scale.
+
+Each micro-batch goes through the chunked prefix scan of
+:func:`rillet.operators.aggregates.prefix_scan`, seeded with every key's total
+from the batches before, so a key holding most of a micro-batch is still spread
+over many tasks.  The totals are carried as a small table (one row per key)
+written next to the output under the batch id, as write-once attempts; a
+replayed batch reads the same earlier totals and writes the same rows again.
+Records must arrive in order across micro-batches (later batches hold later
+``order`` values for each key).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from rillet.operators.aggregates import DEFAULT_CHUNK, Running, prefix_scan
+from rillet.streaming.folders import committed_slots, new_attempt
+
+
+def start_running_totals(
+    stream: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str | None,
+    out: str,
+    columns: Sequence[str],
+    base: str,
+    chunk: int = DEFAULT_CHUNK,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Write ``columns`` plus ``out`` (the key's running total of ``value``, or count) for every record.
+
+    Rows go to ``base/out``, carried totals to ``base/totals``.
+    """
+    keys, order = list(keys), list(order)
+    out_path, totals_path = base + "/out", base + "/totals"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        earlier = {n: a for n, a in committed_slots(spark, totals_path, "batch_id").items() if n < batch_id}
+        prev = spark.read.parquet(earlier[max(earlier)]) if earlier else None
+        amount = F.lit(1).cast("bigint") if value is None else F.col(value).cast("bigint")
+        rows = batch.persist()
+        scanned = prefix_scan(rows, keys, order, [Running(out, "sum", amount)], chunk, initial=prev)
+        scanned.select(*columns, out).write.mode("errorifexists").parquet(new_attempt(f"{out_path}/batch_id={batch_id}"))
+        totals = rows.groupBy(*keys).agg(F.sum(amount).alias(out))
+        if prev is not None:
+            totals = prev.unionByName(totals).groupBy(*keys).agg(F.sum(out).alias(out))
+        totals.write.mode("errorifexists").parquet(new_attempt(f"{totals_path}/batch_id={batch_id}"))
+        rows.unpersist()
+
+    w = stream.writeStream.foreachBatch(process).option("checkpointLocation", base + "/checkpoint")
+    w = w.trigger(availableNow=True) if available_now else w
+    return w.start()

@@ -5,7 +5,9 @@ emit one row per *record*, as a running aggregate must.  Each group's rows of a
 micro-batch are sorted by the order columns and continued from the key's saved
 total.  State is one number per key, kept in the state store and restored from
 the checkpoint on restart.  A micro-batch's rows of one key are handled in one
-task, so the trigger size (``maxFilesPerTrigger``) bounds that work.
+task, so the trigger size (``maxFilesPerTrigger``) bounds that work; for large
+micro-batches with hot keys, :mod:`rillet.streaming.running` splits each key's
+rows over many tasks instead.
 """
 
 from __future__ import annotations

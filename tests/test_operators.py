@@ -203,3 +203,17 @@ def test_processing_time_windows_on_a_stream(spark, scratch_dir):
     run_available(q)
     got = spark.sql("SELECT word, sum(n) AS n FROM processing_time_counts GROUP BY word").collect()
     assert sorted((r.word, r.n) for r in got) == [("a", 2), ("b", 1)]
+
+
+def test_prefix_scan_continues_from_initial_totals(spark):
+    from rillet.operators.aggregates import Running, prefix_scan
+    # Made-up rows: key "hot" holds most rows; chunks of 2 split it many ways.
+    rows = [("hot", i, 1) for i in range(1, 12)] + [("cold", 5, 10), (None, 3, 7), (None, 4, 1)]
+    df = spark.createDataFrame(rows, "k string, s long, v long")
+    initial = spark.createDataFrame([("hot", 100), ("cold", 1), ("gone", 5), (None, 2)], "k string, total long")
+    got = prefix_scan(df, ["k"], "s", [Running("total", "sum", F.col("v"))], chunk=2, initial=initial).toPandas()
+    hot = got[got.k == "hot"].sort_values("s")
+    assert list(hot.total) == list(range(101, 112))
+    assert list(got[got.k == "cold"].total) == [11]
+    assert sorted(got[got.k.isna()].total) == [9, 10]
+    assert "gone" not in set(got.k.dropna())
