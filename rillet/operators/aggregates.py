@@ -94,9 +94,10 @@ def prefix_scan(
     With no ``keys`` the whole input is one sequence.
 
     ``initial`` continues earlier input: it holds the key columns and, for each
-    ``sum`` spec, a column of that spec's name with the key's total so far.  It
-    enters as one more summary row per key, ahead of every chunk, so it is added
-    without a per-key join of the rows.
+    spec, a column of the spec's name with the key's aggregate so far (the
+    total, maximum, minimum, or first value).  It enters as one more summary row
+    per key, ahead of every chunk, so it is added without a per-key join of the
+    rows.
     """
     keys = list(keys)
     order = [seq] if isinstance(seq, str) else list(seq)
@@ -122,8 +123,6 @@ def prefix_scan(
             raise ValueError(f"unknown running aggregate {s.kind!r}")
     summaries = rows.groupBy("__g", "__chunk").agg(*summary_aggs)
     if initial is not None:
-        if any(sp.kind != "sum" for sp in specs):
-            raise ValueError("initial totals continue sum aggregates only")
         carried = initial.select(group.alias("__g"), F.lit(_BEFORE_ALL).cast("bigint").alias("__chunk"),
                                  *[F.col(sp.name).cast(summaries.schema[t].dataType).alias(t) for t, sp in zip(tmp, specs)])
         summaries = summaries.unionByName(carried)

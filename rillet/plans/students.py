@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rillet.operators.aggregates import global_reduce as sum_all
 from rillet.operators.aggregates import running_fold as fold
@@ -134,29 +135,33 @@ def running_fold_stream(spark: SparkSession, data_dir: str, work: str | None = N
 
 def running_max_stream(spark: SparkSession, data_dir: str, work: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """``running_max`` over the records read as a stream."""
+    """``running_max`` over the records read as a stream, each school spread over many tasks."""
+    from rillet.operators.aggregates import Running
     from rillet.session import run_dir
-    from rillet.streaming.runner import run_available, start_append
-    from rillet.streaming.state import running_max_by_key
+    from rillet.streaming.runner import read_batches, run_available
+    from rillet.streaming.running import start_running
     base = work or run_dir(spark, "running-max")
-    src = _stream_students(spark, data_dir, max_files_per_trigger).select("seq", "school", "age", "id", "name")
-    rows = running_max_by_key(src, "school", ["seq"], "age", "max_age", ["id", "name"],
-                              "seq long, school string, max_age int, first_id string, first_name string")
-    run_available(start_append(rows, base + "/out", base + "/checkpoint"))
-    out = spark.read.schema("seq long, school string, max_age int, first_id string, first_name string").parquet(base + "/out")
-    return out.select("seq", "school", "max_age", F.col("first_id").cast("bigint").alias("id"), F.col("first_name").alias("name"))
+    src = _stream_students(spark, data_dir, max_files_per_trigger)
+    specs = [Running("max_age", "max", F.col("age")), Running("first", "first", F.struct("id", "name"))]
+    run_available(start_running(src, ["school"], ["seq"], specs, ["seq", "school"], base))
+    schema = T.StructType.fromDDL("seq long, school string, max_age int, first struct<id:bigint,name:string>")
+    out = read_batches(spark, base + "/out", schema)
+    return out.select("seq", "school", "max_age", F.col("first.id").alias("id"), F.col("first.name").alias("name"))
 
 
 def running_max_by_stream(spark: SparkSession, data_dir: str, work: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """``running_max_by`` over the records read as a stream."""
+    """``running_max_by`` over the records read as a stream, each school spread over many tasks."""
+    from rillet.operators.aggregates import Running
     from rillet.session import run_dir
-    from rillet.streaming.runner import run_available, start_append
-    from rillet.streaming.state import running_best_record
+    from rillet.streaming.runner import read_batches, run_available
+    from rillet.streaming.running import start_running
     base = work or run_dir(spark, "running-max-by")
-    src = _stream_students(spark, data_dir, max_files_per_trigger).select("seq", "school", "age", "id")
-    schema = "seq long, school string, max_seq long, max_id string, max_age int"
-    rows = running_best_record(src, "school", "seq", "age", ["id"], schema)
-    run_available(start_append(rows, base + "/out", base + "/checkpoint"))
-    out = spark.read.schema(schema).parquet(base + "/out")
-    return out.select("seq", "school", "max_seq", F.col("max_id").cast("bigint").alias("max_id"), "max_age")
+    src = _stream_students(spark, data_dir, max_files_per_trigger)
+    best = F.when(F.col("age").isNotNull(),
+                  F.struct(F.col("age").alias("v"), (-F.col("seq")).alias("neg_seq"), F.col("seq").alias("s"), F.col("id").alias("id")))
+    run_available(start_running(src, ["school"], ["seq"], [Running("best", "max", best)], ["seq", "school"], base))
+    schema = T.StructType.fromDDL("seq long, school string, best struct<v:int,neg_seq:bigint,s:bigint,id:bigint>")
+    out = read_batches(spark, base + "/out", schema)
+    return out.select("seq", "school", F.col("best.s").alias("max_seq"), F.col("best.id").alias("max_id"),
+                      F.col("best.v").alias("max_age"))

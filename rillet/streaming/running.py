@@ -1,13 +1,13 @@
-"""Per-record running totals on a stream, computed per micro-batch at scale.
+"""Per-record running aggregates on a stream, computed per micro-batch at scale.
 
 Each micro-batch goes through the chunked prefix scan of
-:func:`rillet.operators.aggregates.prefix_scan`, seeded with every key's total
-from the batches before, so a key holding most of a micro-batch is still spread
-over many tasks.  The totals are carried as a small table (one row per key)
-written next to the output under the batch id, as write-once attempts; a
-replayed batch reads the same earlier totals and writes the same rows again.
-Records must arrive in order across micro-batches (later batches hold later
-``order`` values for each key).
+:func:`rillet.operators.aggregates.prefix_scan`, seeded with every key's
+aggregate from the batches before, so a key holding most of a micro-batch is
+still spread over many tasks.  The carried aggregates form a small table (one
+row per key) written next to the output under the batch id, as write-once
+attempts; a replayed batch reads the same earlier carry and writes the same
+rows again.  Records must arrive in order across micro-batches (later batches
+hold later ``order`` values for each key).
 """
 
 from __future__ import annotations
@@ -22,38 +22,85 @@ from rillet.operators.aggregates import DEFAULT_CHUNK, Running, prefix_scan
 from rillet.streaming.folders import committed_slots, new_attempt
 
 
-def start_running_totals(
+def _carry(rows: DataFrame, keys: list[str], order: list[str], specs: Sequence[Running]) -> DataFrame:
+    """Each key's aggregate over ``rows``, one column per spec."""
+    seq_key = F.struct(*[F.col(c) for c in order])
+    aggs = []
+    for sp in specs:
+        if sp.kind == "sum":
+            aggs.append(F.sum(sp.value).alias(sp.name))
+        elif sp.kind == "max":
+            aggs.append(F.max(sp.value).alias(sp.name))
+        elif sp.kind == "min":
+            aggs.append(F.min(sp.value).alias(sp.name))
+        else:
+            aggs.append(F.min_by(sp.value, seq_key).alias(sp.name))
+    return rows.groupBy(*keys).agg(*aggs)
+
+
+def _merge_carry(prev: DataFrame, new: DataFrame, keys: list[str], specs: Sequence[Running]) -> DataFrame:
+    both = prev.withColumn("__age", F.lit(0)).unionByName(new.withColumn("__age", F.lit(1)))
+    aggs = []
+    for sp in specs:
+        c = F.col(sp.name)
+        if sp.kind == "sum":
+            aggs.append(F.sum(c).alias(sp.name))
+        elif sp.kind == "max":
+            aggs.append(F.max(c).alias(sp.name))
+        elif sp.kind == "min":
+            aggs.append(F.min(c).alias(sp.name))
+        else:
+            aggs.append(F.min_by(c, F.col("__age")).alias(sp.name))
+    return both.groupBy(*keys).agg(*aggs)
+
+
+def start_running(
     stream: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    value: str | None,
-    out: str,
+    specs: Sequence[Running],
     columns: Sequence[str],
     base: str,
     chunk: int = DEFAULT_CHUNK,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Write ``columns`` plus ``out`` (the key's running total of ``value``, or count) for every record.
+    """Write ``columns`` plus one column per spec for every record, to ``base/out``.
 
-    Rows go to ``base/out``, carried totals to ``base/totals``.
+    The carried aggregates go to ``base/carry``.
     """
     keys, order = list(keys), list(order)
-    out_path, totals_path = base + "/out", base + "/totals"
+    out_path, carry_path = base + "/out", base + "/carry"
+    names = [sp.name for sp in specs]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = {n: a for n, a in committed_slots(spark, totals_path, "batch_id").items() if n < batch_id}
+        earlier = {n: a for n, a in committed_slots(spark, carry_path, "batch_id").items() if n < batch_id}
         prev = spark.read.parquet(earlier[max(earlier)]) if earlier else None
-        amount = F.lit(1).cast("bigint") if value is None else F.col(value).cast("bigint")
         rows = batch.persist()
-        scanned = prefix_scan(rows, keys, order, [Running(out, "sum", amount)], chunk, initial=prev)
-        scanned.select(*columns, out).write.mode("errorifexists").parquet(new_attempt(f"{out_path}/batch_id={batch_id}"))
-        totals = rows.groupBy(*keys).agg(F.sum(amount).alias(out))
+        scanned = prefix_scan(rows, keys, order, specs, chunk, initial=prev)
+        scanned.select(*columns, *names).write.mode("errorifexists").parquet(new_attempt(f"{out_path}/batch_id={batch_id}"))
+        carry = _carry(rows, keys, order, specs)
         if prev is not None:
-            totals = prev.unionByName(totals).groupBy(*keys).agg(F.sum(out).alias(out))
-        totals.write.mode("errorifexists").parquet(new_attempt(f"{totals_path}/batch_id={batch_id}"))
+            carry = _merge_carry(prev, carry, keys, specs)
+        carry.write.mode("errorifexists").parquet(new_attempt(f"{carry_path}/batch_id={batch_id}"))
         rows.unpersist()
 
     w = stream.writeStream.foreachBatch(process).option("checkpointLocation", base + "/checkpoint")
     w = w.trigger(availableNow=True) if available_now else w
     return w.start()
+
+
+def start_running_totals(
+    stream: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str | None,
+    out: str,
+    columns: Sequence[str],
+    base: str,
+    chunk: int = DEFAULT_CHUNK,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """``columns`` plus ``out``, the key's running total of ``value`` (a count when None)."""
+    amount = F.lit(1).cast("bigint") if value is None else F.col(value).cast("bigint")
+    return start_running(stream, keys, order, [Running(out, "sum", amount)], columns, base, chunk, available_now)
