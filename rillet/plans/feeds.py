@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rillet.functions.text import normalized_words, words
+from rillet.functions.text import normalized_words, raw_tokens, words
 from rillet.operators.aggregates import running_count
 from rillet.operators.joins import interval_join as pair_within
 from rillet.operators.joins import window_cogroup as cogroup_counts
@@ -33,9 +33,16 @@ from rillet.streaming.state import running_totals_by_key
 STARS = "*" * 14  # the divider between the two sides in a co-group report
 
 
-def feed_words(feed: DataFrame, lower: bool = False) -> DataFrame:
-    """One row per word occurrence: ``seq, stream, ts, pos, word`` (``pos`` from 0 within the line)."""
-    arr = normalized_words(F.col("value")) if lower else words(F.col("value"))
+def feed_words(feed: DataFrame, lower: bool = False, raw: bool = False) -> DataFrame:
+    """One row per word occurrence: ``seq, stream, ts, pos, word`` (``pos`` from 0 within the line).
+
+    ``raw`` cuts with the plain split instead (case kept, a leading empty token
+    for a line that starts with a separator).
+    """
+    if raw:
+        arr = raw_tokens(F.col("value"))
+    else:
+        arr = normalized_words(F.col("value")) if lower else words(F.col("value"))
     return feed.select("seq", "stream", "ts", F.posexplode(arr).alias("pos", "word"))
 
 
@@ -195,18 +202,22 @@ def occurrence_counts(feed: DataFrame, keyword: str | None = None) -> DataFrame:
     return running_count(w, "word", ["seq", "pos"], out="n").select("seq", "pos", "word", "n")
 
 
-def _run_occurrences(spark: SparkSession, data_dir: str, keyword: str | None, label: str, work: str | None) -> DataFrame:
+def _run_occurrences(spark: SparkSession, data_dir: str, keyword: str | None, label: str, work: str | None,
+                     raw: bool = False) -> DataFrame:
     base = work or run_dir(spark, label)
-    w = feed_words(stream_table(spark, data_dir, "feed_lines"), lower=True).select("seq", "pos", "word")
+    w = feed_words(stream_table(spark, data_dir, "feed_lines"), lower=True, raw=raw).select("seq", "pos", "word")
     if keyword is not None:
         w = w.where(F.col("word") == F.lit(keyword.lower()))
     run_available(start_running_totals(w, ["word"], ["seq", "pos"], None, "n", ["seq", "pos", "word"], base))
     return read_batches(spark, base + "/out", OCCURRENCE_STRUCT).select("seq", "pos", "word", "n")
 
 
-def word_count_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Running count at every word occurrence of the live feeds."""
-    return _run_occurrences(spark, data_dir, None, "word-count-stream", work)
+def word_count_stream(spark: SparkSession, data_dir: str, work: str | None = None, raw: bool = False) -> DataFrame:
+    """Running count at every word occurrence of the live feeds.
+
+    With ``raw`` the tokens of the plain split are counted, case kept.
+    """
+    return _run_occurrences(spark, data_dir, None, "word-count-stream", work, raw)
 
 
 def keyword_count_stream(spark: SparkSession, data_dir: str, keyword: str = "ma", work: str | None = None) -> DataFrame:

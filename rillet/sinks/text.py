@@ -73,6 +73,23 @@ def write_text_stream(df: DataFrame, path: str, checkpoint: str, render: bool =
     return out.writeStream.format("text").outputMode("append").option("path", path).option("checkpointLocation", checkpoint)
 
 
+def write_text_changelog(df: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
+    """Write an update-mode stream's changes as ``(a,b,c)`` text lines, one folder per micro-batch.
+
+    Each micro-batch lands in ``path/batch_id=N`` as a new write-once attempt
+    (see :mod:`rillet.streaming.folders`), so a replayed batch never mixes with
+    or removes an earlier write.  Returns the configured writer; call
+    ``.trigger(...).start()``.
+    """
+    from rillet.streaming.folders import new_attempt
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.select(render_tuple(*batch.columns).alias("value"))
+        lines.write.mode("errorifexists").text(new_attempt(f"{path}/batch_id={batch_id}"))
+
+    return df.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+
+
 def preview(df: DataFrame, n: int = 20, name: str | None = None):
     """Print records in readable form: ``show`` for a table, the console sink for a stream."""
     out = df.select(render_record(df, name).alias("record"))

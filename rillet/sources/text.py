@@ -70,6 +70,14 @@ def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructTyp
     return spark.createDataFrame([(i + 1, *row) for i, row in enumerate(rows)], with_order)
 
 
+def from_rows_stream(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType | str, folder: str) -> DataFrame:
+    """Literal rows as a finite stream: landed once as a file in ``folder`` (which must
+    not exist yet), then read as a stream with their ``seq``."""
+    staged = from_rows(spark, rows, schema)
+    staged.coalesce(1).write.mode("errorifexists").parquet(folder)
+    return spark.readStream.schema(staged.schema).parquet(folder)
+
+
 def sequence(spark: SparkSession, start: int, end: int) -> DataFrame:
     """Integers from ``start`` to ``end``, both included, as column ``value``."""
     return spark.range(start, end + 1).select(F.col("id").alias("value"))

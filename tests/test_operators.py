@@ -217,3 +217,24 @@ def test_prefix_scan_continues_from_initial_totals(spark):
     assert list(got[got.k == "cold"].total) == [11]
     assert sorted(got[got.k.isna()].total) == [9, 10]
     assert "gone" not in set(got.k.dropna())
+
+
+def test_rows_as_a_finite_stream_and_text_changelog(spark, scratch_dir):
+    from rillet.sinks.text import write_text_changelog
+    from rillet.sources import from_rows_stream
+    stream = from_rows_stream(spark, ["a", "b", "a"], "word string", os.path.join(scratch_dir, "rows"))
+    counts = stream.groupBy("word").count()
+    out = os.path.join(scratch_dir, "changes")
+    run_available(write_text_changelog(counts, out, os.path.join(scratch_dir, "ck")).trigger(availableNow=True).start())
+    lines = sorted(r.value for r in spark.read.option("recursiveFileLookup", True).text(out).collect())
+    assert lines == ["(a,2)", "(b,1)"]
+
+
+def test_raw_token_stream_counts(spark, scratch_dir):
+    from rillet.plans import feeds
+    t0 = dt.datetime(2026, 3, 5, 9, tzinfo=dt.timezone.utc)
+    rows = [(1, "left", t0, ",Apple apple"), (2, "right", t0, "Apple")]
+    d = os.path.join(scratch_dir, "landed")
+    spark.createDataFrame(rows, SCHEMAS["feed_lines"]).coalesce(1).write.parquet(os.path.join(d, "feed_lines.parquet"))
+    got = sorted(tuple(r) for r in feeds.word_count_stream(spark, d, raw=True).collect())
+    assert got == [(1, 0, "", 1), (1, 1, "Apple", 1), (1, 2, "apple", 1), (2, 0, "Apple", 2)]
