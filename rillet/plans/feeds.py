@@ -101,19 +101,38 @@ def window_pairs(left: DataFrame, right: DataFrame, size: str = "5 seconds") ->
                     (F.col("left_value") + F.col("right_value")).alias("total"))
 
 
+def expand_pairs(counts: DataFrame) -> DataFrame:
+    """Rows of the window join from per-(window, word) counts: ``left_n * right_n`` copies of
+    ``(window_start, word, 1, 1, 2)``.
+
+    Every pair of a group is the same row, so the pairs follow from the two
+    counts.  Two nested explodes generate them as a stream of rows, holding
+    arrays of ``left_n`` and ``right_n`` elements rather than all pairs.
+    """
+    both = counts.where((F.col("left_n") > 0) & (F.col("right_n") > 0))
+    one = F.lit(1).cast("bigint")
+    lefts = both.select("window_start", "word", "right_n", F.explode(F.sequence(one, F.col("left_n"))).alias("__l"))
+    pairs = lefts.select("window_start", "word", F.explode(F.sequence(one, F.col("right_n"))).alias("__r"))
+    return pairs.select("window_start", "word", F.lit(1).alias("left_n"), F.lit(1).alias("right_n"), F.lit(2).alias("total"))
+
+
 def window_join(spark: SparkSession, data_dir: str, lateness: str = "10 seconds", size: str = "5 seconds",
                 work: str | None = None) -> DataFrame:
-    """Left and right feed words paired per word and five-second window, read as streams."""
+    """Left and right feed words paired per word and five-second window, read as streams.
+
+    The stream keeps two counters per word and window (update mode) instead of
+    every occurrence of both sides; the pairs are generated from the final counts.
+    """
     base = work or run_dir(spark, "window-join")
-    feed = stream_table(spark, data_dir, "feed_lines")
-    pairs = window_pairs(_watermarked(_side(feed, "left"), lateness), _watermarked(_side(feed, "right"), lateness), size)
-    run_available(start_append(pairs, base + "/out", base + "/checkpoint"))
-    return spark.read.schema(pairs.schema).parquet(base + "/out")
+    feed = _watermarked(stream_table(spark, data_dir, "feed_lines"), lateness)
+    counts = window_counts_both(_side(feed, "left"), _side(feed, "right"), size)
+    run_available(start_changelog(counts, base + "/out", base + "/checkpoint"))
+    return expand_pairs(read_latest(spark, base + "/out", COGROUP_SCHEMA, ["window_start", "word"]))
 
 
 def window_join_batch(spark: SparkSession, data_dir: str, size: str = "5 seconds") -> DataFrame:
     feed = read_table(spark, data_dir, "feed_lines")
-    return window_pairs(_side(feed, "left"), _side(feed, "right"), size)
+    return expand_pairs(window_counts_both(_side(feed, "left"), _side(feed, "right"), size))
 
 
 # --- window co-group ----------------------------------------------------------------------

@@ -86,3 +86,11 @@ def test_running_edit_law(spark, sf_dir):
 def test_bot_edit_share_matches_sql(spark, sf_dir, duck, odd_dir, duck_odd):
     assert_same(edits.bot_edit_share_hourly(spark, sf_dir), duck, edits.BOT_EDIT_SHARE_HOURLY_SQL)
     assert_same(edits.bot_edit_share_hourly(spark, odd_dir), duck_odd, edits.BOT_EDIT_SHARE_HOURLY_SQL)
+
+
+def test_pairs_from_counts_equal_the_join(spark, sf_dir):
+    feed = spark.read.parquet(f"{sf_dir}/feed_lines.parquet")
+    left, right = feed.where("stream = 'left'"), feed.where("stream = 'right'")
+    joined = feeds.window_pairs(left, right).groupBy("window_start", "word").count()
+    counted = feeds.expand_pairs(feeds.window_counts_both(left, right, "5 seconds")).groupBy("window_start", "word").count()
+    assert joined.exceptAll(counted).count() == 0 and counted.exceptAll(joined).count() == 0
