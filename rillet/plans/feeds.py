@@ -189,7 +189,7 @@ def interval_join(spark: SparkSession, data_dir: str, bound: str = "3 seconds",
     base = work or run_dir(spark, "interval-join")
     feed = stream_table(spark, data_dir, "feed_lines")
     pairs = interval_pairs(_watermarked(_side(feed, "left"), lateness), _watermarked(_side(feed, "right"), lateness), bound)
-    run_available(start_append(pairs, base + "/out", base + "/checkpoint"))
+    run_available(start_append(pairs, base + "/out", base + "/checkpoint", closes_windows=False))
     return spark.read.schema(pairs.schema).parquet(base + "/out")
 
 

@@ -24,6 +24,7 @@ reaches the output.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,11 +63,42 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def start_append(df: DataFrame, path: str, checkpoint: str, available_now: bool = True, fmt: str = "parquet") -> StreamingQuery:
-    """Append every emitted row to files under ``path``."""
+@contextmanager
+def _without_trailing_eviction(spark: SparkSession, skip: bool):
+    """Skip the state-eviction batch that follows the data of a finite replay.
+
+    A stream copies its session settings when it starts, so the setting is set
+    only around ``start()`` and restored right after.  Eviction still happens
+    at the next run's first batch; it never changes update-mode results or
+    inner-join matches, only how long their state is kept.
+    """
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    if not skip:
+        yield
+        return
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def start_append(df: DataFrame, path: str, checkpoint: str, available_now: bool = True, fmt: str = "parquet",
+                 closes_windows: bool = True) -> StreamingQuery:
+    """Append every emitted row to files under ``path``.
+
+    Pass ``closes_windows=False`` when rows don't wait for the watermark (an
+    inner stream-stream join emits a pair when it is found), so a finite replay
+    needn't run the final eviction batch.
+    """
     w = df.writeStream.format(fmt).outputMode("append").option("path", path).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w
-    return w.start()
+    with _without_trailing_eviction(df.sparkSession, available_now and not closes_windows):
+        return w.start()
 
 
 def _batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None):
@@ -82,7 +114,8 @@ def start_changelog(df: DataFrame, path: str, checkpoint: str, available_now: bo
     w = (df.writeStream.outputMode("update").foreachBatch(_batch_writer(path, None))
          .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w
-    return w.start()
+    with _without_trailing_eviction(df.sparkSession, available_now):
+        return w.start()
 
 
 def start_batch_function(df: DataFrame, fn: Callable[[DataFrame], DataFrame], path: str, checkpoint: str,

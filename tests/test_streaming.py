@@ -121,3 +121,10 @@ def test_iterate_on_a_stream(spark, scratch_dir):
     assert sorted(exits.value) == [-1] + [0] * 11
     assert len(feedback[feedback.seq < 10]) == 10
     assert sorted(feedback[feedback.seq >= 10].value) == [1] * 6 + [2] * 6
+
+
+def test_finite_replay_leaves_session_settings_alone(spark, sf_dir, scratch_dir):
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(key, None)
+    feeds.window_cogroup(spark, sf_dir, work=os.path.join(scratch_dir, "cg")).count()
+    assert spark.conf.get(key, None) == before
