@@ -8,6 +8,7 @@ serves a stream of requested ids.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,12 +96,21 @@ def product_lookup(spark: SparkSession, data_dir: str, work: str | None = None)
     if table is None:
         table = new_attempt(base + "/joined")
         write_joined(product_join_export(spark, data_dir), table)
-    joined = read_joined(spark, table)
-    answers = answer_requests(stream_table(spark, data_dir, "lookup_ids"), joined)
-    q = (answers.writeStream.format("parquet").option("path", base + "/answers")
-         .option("checkpointLocation", base + "/checkpoint").outputMode("append")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    # Partition the table by id once and keep it (memory, then disk): each
+    # micro-batch then shuffles only its requests to meet it, or Spark
+    # broadcasts the table when its measured size is small.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    joined = read_joined(spark, table).repartition(partitions, "id").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        answers = answer_requests(stream_table(spark, data_dir, "lookup_ids"), joined)
+        q = (answers.writeStream.format("parquet").option("path", base + "/answers")
+             .option("checkpointLocation", base + "/checkpoint").outputMode("append")
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise q.exception()
+    finally:
+        joined.unpersist()
     return spark.read.schema(answers.schema).parquet(base + "/answers")
 
 
