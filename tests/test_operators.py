@@ -238,3 +238,26 @@ def test_raw_token_stream_counts(spark, scratch_dir):
     spark.createDataFrame(rows, SCHEMAS["feed_lines"]).coalesce(1).write.parquet(os.path.join(d, "feed_lines.parquet"))
     got = sorted(tuple(r) for r in feeds.word_count_stream(spark, d, raw=True).collect())
     assert got == [(1, 0, "", 1), (1, 1, "Apple", 1), (1, 2, "apple", 1), (2, 0, "Apple", 2)]
+
+
+def test_edit_events_landed_as_json(spark, scratch_dir):
+    import json
+
+    from rillet.plans.edits import bytes_per_window, distinct_edits
+    from rillet.sources.tables import stream_landed
+    src = os.path.join(scratch_dir, "edits")
+    os.makedirs(src)
+    # Made-up edit events, one delivered twice.
+    events = [(1, 1, "u", 10), (2, 2, "u", -4), (3, 3, "v", 7), (4, 5, "u", 1), (4, 5, "u", 1)]
+    with open(os.path.join(src, "part-0.json"), "w") as f:
+        for eid, sec, user, diff in events:
+            f.write(json.dumps({"edit_id": eid, "ts": f"1970-01-01T00:00:0{sec}Z", "user_name": user, "title": "t",
+                                "byte_diff": diff, "is_bot": False, "summary": None}) + "\n")
+    counts = bytes_per_window(distinct_edits(stream_landed(spark, src, "edit_events")), "5 seconds")
+    ck = os.path.join(scratch_dir, "ck")
+    q = counts.writeStream.outputMode("update").format("memory").queryName("landed_edit_volume") \
+        .option("checkpointLocation", ck).trigger(availableNow=True).start()
+    run_available(q)
+    got = spark.sql("SELECT window_start, user_name, max(bytes) AS bytes FROM landed_edit_volume GROUP BY 1, 2").collect()
+    assert sorted((int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp()), r.user_name, r.bytes) for r in got) == \
+        [(0, "u", 6), (0, "v", 7), (5, "u", 1)]
