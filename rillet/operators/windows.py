@@ -103,7 +103,8 @@ def sliding_count(df: DataFrame, key: str, epoch_seconds: str, size: str = "60 m
     Batch input is first counted per key and slide-sized pane, then each pane
     count is added to the ``size / slide`` windows that contain it.  That
     pre-aggregation collapses a hot key to one row per pane before any window
-    expansion, and the expansion then runs on counts instead of raw rows.
+    expansion, and the expansion then runs on counts instead of raw rows,
+    inside the task that holds the key's panes.
     Streams use Spark's sliding window aggregate on ``event_time_col`` (the
     watermarked timestamp, see :func:`event_time`), so the watermark closes
     each window and its count is emitted once.
@@ -116,13 +117,57 @@ def sliding_count(df: DataFrame, key: str, epoch_seconds: str, size: str = "60 m
         g = df.groupBy(key, F.window(t, size, slide).alias("window")).count()
         return g.select(F.col(key), F.col("window.end").alias("window_end"), F.col("count").alias(out))
     panes = df.groupBy(key, F.floor(F.col(epoch_seconds) / F.lit(slide_s)).cast("bigint").alias("__pane")).count()
-    spread = panes.withColumn("__k", F.explode(F.sequence(F.lit(1), F.lit(size_s // slide_s))))
+    # Place each key's pane counts together (a key has at most one per pane, so
+    # even a hot key is small here); the expanded rows then aggregate where they
+    # are, instead of shuffling size / slide times as many rows.
+    spread = panes.repartition(key).withColumn("__k", F.explode(F.sequence(F.lit(1), F.lit(size_s // slide_s))))
     ends = spread.groupBy(key, ((F.col("__pane") + F.col("__k")) * F.lit(slide_s)).alias("__end")).agg(
         F.sum("count").alias(out)
     )
     return ends.select(F.col(key), F.timestamp_seconds(F.col("__end")).alias("window_end"), F.col(out))
 
 
+def top_n_sliding_count(df: DataFrame, key: str, epoch_seconds: str, n: int, size: str = "60 minutes",
+                        slide: str = "5 minutes", out: str = "views") -> DataFrame:
+    """The ``n`` keys with most rows in every sliding window (ties by smaller key), without
+    expanding every key into every window.
+
+    Returns ``window_end, rank, key, out``.  Rows are counted per key and
+    slide-sized pane.  A pane holding a single row of its key, with no other
+    pane of that key close enough to share a window, adds exactly 1 to each of
+    its windows and shares none of them with the key's other rows.  Among such
+    isolated singles only the ``n`` smallest keys of a window can rank (they tie
+    at 1 and smaller keys win), and those are among the ``n`` smallest keys of
+    each pane, which a per-pane group limit finds before any shuffle.  So only
+    those candidates and the remaining panes are expanded into their windows.
+    In a long-tailed log most panes are isolated singles.
+    """
+    size_s, slide_s = _seconds(size), _seconds(slide)
+    if size_s % slide_s:
+        raise ValueError("size must be a multiple of slide")
+    k = size_s // slide_s
+    panes = df.groupBy(key, F.floor(F.col(epoch_seconds) / F.lit(slide_s)).cast("bigint").alias("__pane")).agg(
+        F.count(F.lit(1)).alias("__c"))
+    by_key = Window.partitionBy(key).orderBy("__pane")
+    far = F.lit(k)
+    isolated = (
+        (F.col("__c") == 1)
+        & (F.coalesce(F.col("__pane") - F.lag("__pane").over(by_key), far) >= k)
+        & (F.coalesce(F.lead("__pane").over(by_key) - F.col("__pane"), far) >= k)
+    )
+    flagged = panes.withColumn("__iso", isolated)
+    spread = F.explode(F.sequence(F.lit(1), F.lit(k)))
+    crowded = flagged.where(~F.col("__iso")).select(key, "__c", spread.alias("__k"), "__pane")
+    counted = crowded.groupBy(key, ((F.col("__pane") + F.col("__k")) * F.lit(slide_s)).alias("__end")).agg(
+        F.sum("__c").alias(out))
+    singles = top_n_per_window(flagged.where(F.col("__iso")), "__pane", [F.asc(key)], n, rank_col="__r")
+    candidates = singles.select(key, "__pane", spread.alias("__k")).select(
+        key, ((F.col("__pane") + F.col("__k")) * F.lit(slide_s)).alias("__end"), F.lit(1).cast("bigint").alias(out))
+    ranked = top_n_per_window(counted.unionByName(candidates), "__end", [F.desc(out), F.asc(key)], n)
+    return ranked.select(F.timestamp_seconds(F.col("__end")).alias("window_end"), F.col("rank").cast("int").alias("rank"),
+                         key, out)
+
+
 def top_n_per_window(df: DataFrame, window_col: str | Sequence[str], order: Sequence[Column], n: int, rank_col: str = "rank") -> DataFrame:
     """Keep the first ``n`` rows of each window by ``order``, numbered from 1.
 

@@ -80,3 +80,19 @@ def test_integer_text_rejects_trailing_newline(spark):
     from rillet.functions.parsing import is_integer_text
     df = spark.createDataFrame([("5",), ("5\n",), ("+5",), (" 5",), ("5 ",)], "t string")
     assert [r.ok for r in df.select(is_integer_text(F.col("t")).alias("ok")).collect()] == [True, False, True, False, False]
+
+
+def test_pruned_top_n_equals_full_ranking(spark):
+    from rillet.operators.windows import sliding_count, top_n_per_window, top_n_sliding_count
+    rng = random.Random(5)
+    rows = []
+    for _ in range(4000):
+        item = rng.choice([rng.randint(1, 8), rng.randint(1, 400)])  # a few frequent items and a long tail
+        rows.append((item, rng.randint(0, 6 * 3600)))
+    df = spark.createDataFrame(rows, "item_id long, ts long")
+    full = sliding_count(df, "item_id", "ts", out="views")
+    for n in (1, 3, 5):
+        want = top_n_per_window(full, "window_end", [F.desc("views"), F.asc("item_id")], n)
+        want = want.select("window_end", F.col("rank").cast("int").alias("rank"), "item_id", "views")
+        got = top_n_sliding_count(df, "item_id", "ts", n)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
