@@ -29,7 +29,7 @@ JOBS = {
         scores.bad_record_quarantine, scores.user_score_stream, scores.team_score_hourly, scores.score_leaderboard,
         products.product_join_export, products.product_export_reload, products.product_lookup, products.stock_totals,
         supply.supply_chain, supply.supply_chain_nation_pairs, supply.partsupp_parse, supply.partsupp_range_export, supply.shipping_volume,
-        edits.edit_volume, edits.edit_volume_top_users, edits.running_edit_bytes, edits.bot_edit_share_hourly,
+        edits.edit_volume, edits.edit_volume_top_users, edits.running_edit_bytes, edits.bot_edit_share_hourly, edits.edit_volume_by_title,
         numbers.count_window_sum, numbers.iterate_decrement, numbers.split_select_parity, numbers.parse_integers,
         numbers.connect_map,
         students.student_latest, students.running_fold, students.running_max, students.running_max_by,

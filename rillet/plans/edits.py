@@ -79,6 +79,14 @@ def running_edit_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     return running_sum(edits, "user_name", "edit_id", "byte_diff", out="total").select("edit_id", "user_name", "total")
 
 
+def edit_volume_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per article title and hour: distinct edits and their 64-bit net byte change."""
+    edits = read_table(spark, data_dir, "edit_events").select(*EDIT_COLUMNS, "title").distinct()
+    g = edits.groupBy(F.window("ts", "1 hour").alias("w"), "title").agg(
+        F.count(F.lit(1)).alias("edits"), F.sum(F.col("byte_diff").cast("bigint")).alias("bytes"))
+    return g.select(F.col("w.start").alias("window_start"), "title", "edits", "bytes")
+
+
 def bot_edit_share_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour: distinct edits, edits by bots, and the bots' share of edits.
 
@@ -143,3 +151,10 @@ SELECT time_bucket(INTERVAL 1 HOUR, ts::TIMESTAMP) AS window_start, count(*) AS
        CAST(count(*) FILTER (WHERE is_bot) AS DOUBLE) / count(*) AS bot_share
 FROM d GROUP BY 1
 """
+
+EDIT_VOLUME_BY_TITLE_SQL = """
+WITH d AS (SELECT DISTINCT edit_id, ts, user_name, byte_diff, title FROM edit_events)
+SELECT time_bucket(INTERVAL 1 HOUR, ts::TIMESTAMP) AS window_start, title, count(*) AS edits,
+       CAST(sum(byte_diff) AS BIGINT) AS bytes
+FROM d GROUP BY 1, 2
+"""

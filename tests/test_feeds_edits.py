@@ -94,3 +94,8 @@ def test_pairs_from_counts_equal_the_join(spark, sf_dir):
     joined = feeds.window_pairs(left, right).groupBy("window_start", "word").count()
     counted = feeds.expand_pairs(feeds.window_counts_both(left, right, "5 seconds")).groupBy("window_start", "word").count()
     assert joined.exceptAll(counted).count() == 0 and counted.exceptAll(joined).count() == 0
+
+
+def test_edit_volume_by_title_matches_sql(spark, sf_dir, duck, odd_dir, duck_odd):
+    assert_same(edits.edit_volume_by_title(spark, sf_dir), duck, edits.EDIT_VOLUME_BY_TITLE_SQL)
+    assert_same(edits.edit_volume_by_title(spark, odd_dir), duck_odd, edits.EDIT_VOLUME_BY_TITLE_SQL)
