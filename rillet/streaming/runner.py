@@ -44,15 +44,15 @@ def end_marker_source(spark: SparkSession, folder: str, schema: T.StructType) ->
     return spark.readStream.schema(schema).parquet(folder)
 
 
-def land_end_marker(spark: SparkSession, folder: str, schema: T.StructType, row: dict) -> None:
-    """Land the single marker row in ``folder`` unless it is already there."""
+def land_end_marker(spark: SparkSession, folder: str, schema: T.StructType, *rows: dict) -> None:
+    """Land the marker rows in ``folder`` unless they are already there."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(path) and any(st.getPath().getName().endswith(".parquet") for st in fs.listStatus(path)):
         return
-    values = tuple(row.get(f.name) for f in schema.fields)
-    spark.createDataFrame([values], schema).coalesce(1).write.mode("append").parquet(folder)
+    values = [tuple(row.get(f.name) for f in schema.fields) for row in rows]
+    spark.createDataFrame(values, schema).coalesce(1).write.mode("append").parquet(folder)
 
 
 def run_available(query: StreamingQuery) -> StreamingQuery:

@@ -128,3 +128,13 @@ def test_finite_replay_leaves_session_settings_alone(spark, sf_dir, scratch_dir)
     before = spark.conf.get(key, None)
     feeds.window_cogroup(spark, sf_dir, work=os.path.join(scratch_dir, "cg")).count()
     assert spark.conf.get(key, None) == before
+
+
+def test_hot_items_stream_without_lateness_writes_each_window_once(spark, landing, scratch_dir, duck):
+    d = landing("behavior_log", 3, 3)
+    got = trending.hot_items_stream(spark, d, lateness="0 seconds", work=os.path.join(scratch_dir, "strict"),
+                                    max_files_per_trigger=1).toPandas()
+    assert not got.duplicated(["window_end", "rank"]).any()
+    full = duck.execute(trending.HOT_ITEMS_SQL).df()
+    # Late rows may be missing, never extra: a window's views never exceed the full count.
+    assert len(got) > 0 and got.views.sum() <= full.views.sum()
