@@ -31,6 +31,8 @@ from rillet.streaming.running import start_running_totals
 from rillet.streaming.state import running_totals_by_key
 
 STARS = "*" * 14  # the divider between the two sides in a co-group report
+HOT_PAIRS = 1 << 20  # pairs of one window and word above which the join output is spread over tasks
+HOT_PARTS = 256  # at most this many parts for one such group
 
 
 def feed_words(feed: DataFrame, lower: bool = False, raw: bool = False) -> DataFrame:
@@ -106,12 +108,23 @@ def expand_pairs(counts: DataFrame) -> DataFrame:
     ``(window_start, word, 1, 1, 2)``.
 
     Every pair of a group is the same row, so the pairs follow from the two
-    counts.  Two nested explodes generate them as a stream of rows, holding
-    arrays of ``left_n`` and ``right_n`` elements rather than all pairs.
+    counts, and nested explodes generate them as a stream of rows.  A group
+    with more than ``HOT_PAIRS`` pairs is first cut into up to ``HOT_PARTS``
+    parts, each taking a share of the left occurrences, and only these count
+    rows are shuffled to spread the parts over tasks; so a word frequent on
+    both sides of one window doesn't produce all its pairs in a single task.
     """
     both = counts.where((F.col("left_n") > 0) & (F.col("right_n") > 0))
+    hot = F.col("left_n") * F.col("right_n") > F.lit(HOT_PAIRS)
+    parts = F.when(hot, F.least(F.col("left_n"), F.lit(HOT_PARTS))).otherwise(F.lit(1)).cast("bigint")
+    cut = both.withColumn("__parts", parts).select(
+        "window_start", "word", "left_n", "right_n", "__parts",
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("__parts") - 1)).alias("__part"))
+    # Part p takes the left occurrences i (from 0) with i % parts == p.
+    share = ((F.col("left_n") - F.col("__part") + F.col("__parts") - 1) / F.col("__parts")).cast("bigint")
+    spread = cut.repartition("window_start", "word", "__part").withColumn("__share", share)
     one = F.lit(1).cast("bigint")
-    lefts = both.select("window_start", "word", "right_n", F.explode(F.sequence(one, F.col("left_n"))).alias("__l"))
+    lefts = spread.select("window_start", "word", "right_n", F.explode(F.sequence(one, F.col("__share"))).alias("__l"))
     pairs = lefts.select("window_start", "word", F.explode(F.sequence(one, F.col("right_n"))).alias("__r"))
     return pairs.select("window_start", "word", F.lit(1).alias("left_n"), F.lit(1).alias("right_n"), F.lit(2).alias("total"))
 
