@@ -41,6 +41,7 @@ JOBS = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and write or show its result."""
     parser = argparse.ArgumentParser(prog="python -m rillet", description="Run one rillet job over landed tables.")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("--data", required=True, help="folder holding the landed <table>.parquet tables")

@@ -59,6 +59,7 @@ def edit_volume(spark: SparkSession, data_dir: str, size: str = "5 seconds", lat
 
 
 def edit_volume_batch(spark: SparkSession, data_dir: str, size: str = "5 seconds") -> DataFrame:
+    """``edit_volume`` over the whole table as a batch (the stream's final state)."""
     return bytes_per_window(distinct_edits(read_table(spark, data_dir, "edit_events")), size)
 
 

@@ -80,6 +80,7 @@ def windowed_word_count(spark: SparkSession, data_dir: str, lateness: str = "10
 
 
 def windowed_word_count_batch(spark: SparkSession, data_dir: str, size: str = "5 seconds") -> DataFrame:
+    """``windowed_word_count`` over the whole table as a batch."""
     return doubled_window_counts(_side(read_table(spark, data_dir, "feed_lines"), "left"), size)
 
 
@@ -144,6 +145,7 @@ def window_join(spark: SparkSession, data_dir: str, lateness: str = "10 seconds"
 
 
 def window_join_batch(spark: SparkSession, data_dir: str, size: str = "5 seconds") -> DataFrame:
+    """``window_join`` over the whole table as a batch."""
     feed = read_table(spark, data_dir, "feed_lines")
     return expand_pairs(window_counts_both(_side(feed, "left"), _side(feed, "right"), size))
 
@@ -158,6 +160,7 @@ def cogroup_report(counts: DataFrame) -> DataFrame:
 
 
 def window_counts_both(left: DataFrame, right: DataFrame, size: str = "10 seconds") -> DataFrame:
+    """Occurrences of each word per tumbling window on each side, 0 where a side has none."""
     g = cogroup_counts(feed_words(left), feed_words(right), "word", "ts", size)
     return g.select("window_start", "word", "left_n", "right_n", "score")
 
@@ -182,6 +185,7 @@ def window_cogroup(spark: SparkSession, data_dir: str, lateness: str = "10 secon
 
 
 def window_cogroup_batch(spark: SparkSession, data_dir: str, size: str = "10 seconds") -> DataFrame:
+    """``window_cogroup`` over the whole table as a batch."""
     feed = read_table(spark, data_dir, "feed_lines")
     return cogroup_report(window_counts_both(_side(feed, "left"), _side(feed, "right"), size))
 
@@ -207,6 +211,7 @@ def interval_join(spark: SparkSession, data_dir: str, bound: str = "3 seconds",
 
 
 def interval_join_batch(spark: SparkSession, data_dir: str, bound: str = "3 seconds") -> DataFrame:
+    """``interval_join`` over the whole table as a batch."""
     feed = read_table(spark, data_dir, "feed_lines")
     return interval_pairs(_side(feed, "left"), _side(feed, "right"), bound)
 
@@ -265,6 +270,7 @@ def word_count_stream_text(spark: SparkSession, data_dir: str, out_path: str, ch
 
 
 def word_count_batch(spark: SparkSession, data_dir: str, keyword: str | None = None) -> DataFrame:
+    """Per-occurrence running word counts over the whole table as a batch (one keyword if given)."""
     return occurrence_counts(read_table(spark, data_dir, "feed_lines"), keyword)
 
 

@@ -52,6 +52,7 @@ def read_joined(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_product_join_export(spark: SparkSession, data_dir: str, out_path: str, overwrite: bool = False) -> None:
+    """Join prices with stock and save ``(id,price,number)`` lines in one file."""
     write_joined(product_join_export(spark, data_dir), out_path, overwrite)
 
 

@@ -89,6 +89,7 @@ def run_bad_record_quarantine(spark: SparkSession, data_dir: str, out_path: str,
 
 
 def valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed game-log records without the malformed lines."""
     return parse_game_log(spark, data_dir).where(~F.col("is_bad"))
 
 

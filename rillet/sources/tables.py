@@ -98,6 +98,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where table ``name`` lands below ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -21,11 +21,13 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     fs, p, _ = _fs(spark, path)
     return fs.exists(p)
 
 
 def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create folder ``path`` and its parents if missing."""
     fs, p, _ = _fs(spark, path)
     fs.mkdirs(p)
 
@@ -39,6 +41,7 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether the write into ``path`` finished (its ``_SUCCESS`` marker exists)."""
     fs, p, jvm = _fs(spark, path)
     return fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
 
