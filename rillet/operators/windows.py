@@ -133,39 +133,60 @@ def top_n_sliding_count(df: DataFrame, key: str, epoch_seconds: str, n: int, siz
     expanding every key into every window.
 
     Returns ``window_end, rank, key, out``.  Rows are counted per key and
-    slide-sized pane.  A pane holding a single row of its key, with no other
-    pane of that key close enough to share a window, adds exactly 1 to each of
-    its windows and shares none of them with the key's other rows.  Among such
-    isolated singles only the ``n`` smallest keys of a window can rank (they tie
-    at 1 and smaller keys win), and those are among the ``n`` smallest keys of
-    each pane, which a per-pane group limit finds before any shuffle.  So only
-    those candidates and the remaining panes are expanded into their windows.
-    In a long-tailed log most panes are isolated singles.
+    slide-sized pane, then ranked by :func:`top_n_from_panes`.
     """
     size_s, slide_s = _seconds(size), _seconds(slide)
     if size_s % slide_s:
         raise ValueError("size must be a multiple of slide")
-    k = size_s // slide_s
-    panes = df.groupBy(key, F.floor(F.col(epoch_seconds) / F.lit(slide_s)).cast("bigint").alias("__pane")).agg(
-        F.count(F.lit(1)).alias("__c"))
-    by_key = Window.partitionBy(key).orderBy("__pane")
-    far = F.lit(k)
+    panes = df.groupBy(key, ((F.floor(F.col(epoch_seconds) / F.lit(slide_s)).cast("bigint") + 1) * F.lit(slide_s)).alias("pane_end")).agg(
+        F.count(F.lit(1)).alias(out))
+    ranked = top_n_from_panes(panes, key, n, size_s // slide_s, slide_s, out=out)
+    return ranked.select(F.timestamp_seconds(F.col("window_end")).alias("window_end"), "rank", key, out)
+
+
+def top_n_from_panes(panes: DataFrame, key: str, n: int, k: int, slide_s: int, out: str = "views",
+                     after: int | None = None, upto: int | None = None) -> DataFrame:
+    """Top ``n`` keys per sliding window from per-pane counts ``(key, pane_end, out)``.
+
+    Windows are ``k`` panes long and slide by one pane (``slide_s`` seconds);
+    ``pane_end`` and the returned ``window_end`` are epoch seconds.  Only
+    windows ending in ``(after, upto]`` are ranked when those are given, and
+    every pane of those windows must be among ``panes``.
+
+    A pane holding a single row of its key, with no other pane of that key
+    close enough to share a window, adds exactly 1 to each of its windows and
+    shares none of them with the key's other rows.  Among such isolated singles
+    only the ``n`` smallest keys of a window can rank (they tie at 1 and
+    smaller keys win), and those are among the ``n`` smallest keys of each pane,
+    which a per-pane group limit finds before any shuffle.  So only those
+    candidates and the remaining panes are expanded into their windows.  In a
+    long-tailed log most panes are isolated singles.
+    """
+    span = (k - 1) * slide_s
+    by_key = Window.partitionBy(key).orderBy("pane_end")
+    far = F.lit(k * slide_s)
     isolated = (
-        (F.col("__c") == 1)
-        & (F.coalesce(F.col("__pane") - F.lag("__pane").over(by_key), far) >= k)
-        & (F.coalesce(F.lead("__pane").over(by_key) - F.col("__pane"), far) >= k)
+        (F.col(out) == 1)
+        & (F.coalesce(F.col("pane_end") - F.lag("pane_end").over(by_key), far) >= k * slide_s)
+        & (F.coalesce(F.lead("pane_end").over(by_key) - F.col("pane_end"), far) >= k * slide_s)
     )
     flagged = panes.withColumn("__iso", isolated)
-    spread = F.explode(F.sequence(F.lit(1), F.lit(k)))
-    crowded = flagged.where(~F.col("__iso")).select(key, "__c", spread.alias("__k"), "__pane")
-    counted = crowded.groupBy(key, ((F.col("__pane") + F.col("__k")) * F.lit(slide_s)).alias("__end")).agg(
-        F.sum("__c").alias(out))
-    singles = top_n_per_window(flagged.where(F.col("__iso")), "__pane", [F.asc(key)], n, rank_col="__r")
-    candidates = singles.select(key, "__pane", spread.alias("__k")).select(
-        key, ((F.col("__pane") + F.col("__k")) * F.lit(slide_s)).alias("__end"), F.lit(1).cast("bigint").alias(out))
-    ranked = top_n_per_window(counted.unionByName(candidates), "__end", [F.desc(out), F.asc(key)], n)
-    return ranked.select(F.timestamp_seconds(F.col("__end")).alias("window_end"), F.col("rank").cast("int").alias("rank"),
-                         key, out)
+    offsets = F.explode(F.sequence(F.lit(0), F.lit(span), F.lit(slide_s))).alias("__off")
+
+    def due(frame: DataFrame) -> DataFrame:
+        frame = frame.withColumn("window_end", F.col("pane_end") + F.col("__off"))
+        if upto is not None:
+            frame = frame.where(F.col("window_end") <= F.lit(upto))
+        if after is not None:
+            frame = frame.where(F.col("window_end") > F.lit(after))
+        return frame
+
+    crowded = due(flagged.where(~F.col("__iso")).select(key, "pane_end", out, offsets))
+    counted = crowded.groupBy(key, "window_end").agg(F.sum(out).alias(out))
+    singles = top_n_per_window(flagged.where(F.col("__iso")), "pane_end", [F.asc(key)], n, rank_col="__r")
+    candidates = due(singles.select(key, "pane_end", offsets)).select(key, "window_end", F.lit(1).cast("bigint").alias(out))
+    ranked = top_n_per_window(counted.unionByName(candidates), "window_end", [F.desc(out), F.asc(key)], n)
+    return ranked.select("window_end", F.col("rank").cast("int").alias("rank"), key, out)
 
 
 def top_n_per_window(df: DataFrame, window_col: str | Sequence[str], order: Sequence[Column], n: int, rank_col: str = "rank") -> DataFrame:
