@@ -8,7 +8,6 @@ read what another one wrote.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -60,24 +59,13 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir``; a directory set on the context with
-    ``setCheckpointDir`` is accepted too.  There is deliberately no fallback to
-    a machine-local temporary folder.
+    ``setCheckpointDir`` is accepted too.  Without either it is a folder in the
+    warehouse, which all executors share as well.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    context_dir = spark.sparkContext.getCheckpointDir()
-    if context_dir:
-        return context_dir.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        # A single-machine session: every task runs in this process, so a local
-        # folder is shared by construction.  Clusters must configure the setting.
-        local = tempfile.mkdtemp(prefix="rillet-work-")
-        spark.sparkContext.setCheckpointDir(local)
-        return spark.sparkContext.getCheckpointDir().rstrip("/")
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a shared folder that all executors can reach"
-    )
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work"
 
 
 def run_dir(spark: SparkSession, label: str) -> str:
