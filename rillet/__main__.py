@@ -20,7 +20,7 @@ JOBS = {
     for fn in (
         trending.hot_items, trending.hot_items_stream, trending.hot_items_report, trending.item_window_views,
         trending.hot_categories, trending.behavior_counts_hourly, trending.distinct_viewers_hourly_approx,
-        trending.item_conversion,
+        trending.item_conversion, trending.session_activity,
         words.word_count, words.word_count_raw, words.keyword_count, words.top_words, words.distinct_words_approx,
         words.tokenize_space,
         feeds.word_count_stream, feeds.word_count_stream_totals, feeds.keyword_count_stream, feeds.feed_archive,

@@ -80,7 +80,7 @@ def window_cogroup(left: DataFrame, right: DataFrame, key: str, time_col: str, s
 
 
 def interval_join(left: DataFrame, right: DataFrame, key: str, time_col: str, lower: str, upper: str,
-                  left_cols: Sequence[str] = (), right_cols: Sequence[str] = ()) -> DataFrame:
+                  left_cols: Sequence[str] = (), right_cols: Sequence[str] = (), parts: int = 4) -> DataFrame:
     """Pair left and right rows of equal key with ``right.t`` in ``[left.t + lower, left.t + upper]``.
 
     Bounds are signed durations such as ``"-3 seconds"`` and ``"3 seconds"``;
@@ -89,18 +89,23 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, time_col: str, lo
     copied to the (at most two) buckets its range reaches, so a frequent key is
     only compared with rows near it in time, never with all of its rows.  The
     range condition on the time columns also lets a stream drop old state.
+
+    The left rows of every key and bucket are dealt to ``parts`` parts and the right
+    ones are copied to each, so the pairs of a very frequent key are made by several tasks.
     """
     lo_s, hi_s = _signed_seconds(lower), _signed_seconds(upper)
     width = max(hi_s - lo_s, 1)
     lt, rt = F.col("__lt"), F.col("__rt")
     l = left.select(F.col(key).alias("__lk"), F.col(time_col).alias("__lt"), *[F.col(c).alias("l_" + c) for c in left_cols])
     l = l.withColumn("__b", F.floor(F.unix_micros(lt) / F.lit(width * 1_000_000)).cast("bigint"))
+    l = l.withColumn("__p", F.pmod(F.xxhash64(*l.columns), F.lit(parts)))
     r = right.select(F.col(key).alias("__rk"), F.col(time_col).alias("__rt"), *[F.col(c).alias("r_" + c) for c in right_cols])
     first = F.floor((F.unix_micros(rt) - F.lit(hi_s * 1_000_000)) / F.lit(width * 1_000_000)).cast("bigint")
     last = F.floor((F.unix_micros(rt) - F.lit(lo_s * 1_000_000)) / F.lit(width * 1_000_000)).cast("bigint")
     r = r.withColumn("__rb", F.explode(F.sequence(first, last)))
+    r = r.withColumn("__rp", F.explode(F.array(*[F.lit(p).cast("bigint") for p in range(parts)])))
     cond = (
-        (F.col("__lk") == F.col("__rk")) & (F.col("__b") == F.col("__rb"))
+        (F.col("__lk") == F.col("__rk")) & (F.col("__b") == F.col("__rb")) & (F.col("__p") == F.col("__rp"))
         & (rt >= lt + F.expr(f"INTERVAL {lo_s} SECONDS")) & (rt <= lt + F.expr(f"INTERVAL {hi_s} SECONDS"))
     )
     j = l.join(r, cond, "inner")

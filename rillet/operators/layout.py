@@ -7,7 +7,7 @@ Each function returns the frame with its rows placed and, when asked, a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -16,8 +16,19 @@ def _with_file_no(df: DataFrame, label: str | None) -> DataFrame:
 
 
 def rebalance(df: DataFrame, n: int, file_no: str | None = None) -> DataFrame:
-    """Spread rows evenly over ``n`` partitions, round robin, whatever their content."""
-    return _with_file_no(df.repartition(n), file_no)
+    """Spread rows evenly over ``n`` partitions, whatever their content.
+
+    Rows are numbered across their partitions and dealt out in turn, so partition sizes
+    differ by one at most.  ``df`` is read twice and must give the same rows both times.
+    """
+    within = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    rows = df.withColumn("__part", F.spark_partition_id()).withColumn("__row", within)
+    sizes = df.groupBy(F.spark_partition_id().alias("__part")).agg(F.count("*").alias("__size"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("__part", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__start"))
+    turn = F.pmod(F.col("__start") + F.col("__row"), F.lit(n)).cast("int")
+    placed = rows.join(starts, "__part").repartitionById(n, turn)
+    return _with_file_no(placed.drop("__part", "__row", "__start"), file_no)
 
 
 def partition_by_range(df: DataFrame, n: int, *keys: str | Column, file_no: str | None = None) -> DataFrame:
@@ -42,9 +53,4 @@ def partition_by_rule(df: DataFrame, n: int, rule: Column, file_no: str | None =
 
 def output_files(df: DataFrame, n: int) -> DataFrame:
     """Fix the number of output parts just before a write (1 gives a single file)."""
-    return df.coalesce(1) if n == 1 else df.repartition(n)
-
-
-def write_partitions(df: DataFrame, path: str, overwrite: bool = False) -> None:
-    """Write a single ``value`` column, one text file per non-empty partition."""
-    df.write.mode("overwrite" if overwrite else "errorifexists").text(path)
+    return df.repartition(n)

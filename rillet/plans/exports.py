@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.text import raw_tokens
 from rillet.operators.layout import partition_by_hash, partition_by_range, partition_by_rule, rebalance
-from rillet.sinks.text import render_tuple
+from rillet.sinks.text import add_missing_parts, render_tuple
 from rillet.sources.tables import read_table
 
 # Placement rules by name: the file number for a token.
@@ -59,19 +59,20 @@ def rebalance_export(spark: SparkSession, data_dir: str, n: int = 4) -> DataFram
     return rebalance(lines, n, file_no="file_no").select("file_no", "line")
 
 
-def write_placed(placed: DataFrame, out_path: str, value: Column, overwrite: bool = False) -> None:
+def write_placed(placed: DataFrame, out_path: str, value: Column, n: int, overwrite: bool = False) -> None:
     """Write each partition of a placed frame as its own text file.
 
     Rows keep the placement computed upstream (no further shuffle), so part
-    file k holds exactly the rows with ``file_no`` k.
+    file k holds exactly the rows with ``file_no`` k; a part without rows is an empty file.
     """
     mode = "overwrite" if overwrite else "errorifexists"
     placed.select(value.alias("value")).write.mode(mode).text(out_path)
+    add_missing_parts(placed.sparkSession, out_path, n)
 
 
 def run_token_range_export(spark: SparkSession, data_dir: str, out_path: str, n: int = 2, overwrite: bool = False) -> None:
     """Write ``(word,1)`` lines into ``n`` range files."""
-    write_placed(token_range_export(spark, data_dir, n), out_path, render_tuple("word", F.lit(1)), overwrite)
+    write_placed(token_range_export(spark, data_dir, n), out_path, render_tuple("word", F.lit(1)), n, overwrite)
 
 
 def run_rule_partition_export(spark: SparkSession, data_dir: str, out_path: str, rule: str = "j", overwrite: bool = False) -> None:
@@ -79,13 +80,14 @@ def run_rule_partition_export(spark: SparkSession, data_dir: str, out_path: str,
     placed = rule_partition_export(spark, data_dir, rule)
     mode = "overwrite" if overwrite else "errorifexists"
     placed.write.mode(mode).partitionBy("file_no").text(out_path)
+    add_missing_parts(spark, out_path, 2, folder="file_no")
 
 
 def run_hash_partition_export(spark: SparkSession, data_dir: str, out_path: str, n: int = 4, overwrite: bool = False) -> None:
     """Write ``(word,1)`` lines into ``n`` hash-placed files."""
-    write_placed(hash_partition_export(spark, data_dir, n), out_path, render_tuple("word", F.lit(1)), overwrite)
+    write_placed(hash_partition_export(spark, data_dir, n), out_path, render_tuple("word", F.lit(1)), n, overwrite)
 
 
 def run_rebalance_export(spark: SparkSession, data_dir: str, out_path: str, n: int = 4, overwrite: bool = False) -> None:
     """Write the lines into ``n`` evenly sized files."""
-    write_placed(rebalance_export(spark, data_dir, n), out_path, F.col("line"), overwrite)
+    write_placed(rebalance_export(spark, data_dir, n), out_path, F.col("line"), n, overwrite)

@@ -21,7 +21,6 @@ from rillet.operators.aggregates import running_count
 from rillet.operators.joins import interval_join as pair_within
 from rillet.operators.joins import window_cogroup as cogroup_counts
 from rillet.operators.joins import window_join as pair_in_window
-from rillet.operators.transforms import union_all
 from rillet.operators.windows import tumbling_all as last_and_count
 from rillet.session import run_dir
 from rillet.sinks.text import render_tuple
@@ -31,8 +30,7 @@ from rillet.streaming.running import start_running_totals
 from rillet.streaming.state import running_totals_by_key
 
 STARS = "*" * 14  # the divider between the two sides in a co-group report
-HOT_PAIRS = 1 << 20  # pairs of one window and word above which the join output is spread over tasks
-HOT_PARTS = 256  # at most this many parts for one such group
+BLOCK = 1 << 16  # rows that one counted block of pairs stands for
 
 
 def feed_words(feed: DataFrame, lower: bool = False, raw: bool = False) -> DataFrame:
@@ -60,9 +58,7 @@ def _watermarked(df: DataFrame, lateness: str) -> DataFrame:
 
 def doubled_window_counts(left: DataFrame, size: str = "5 seconds") -> DataFrame:
     """Case-kept word counts per tumbling window of the left feed merged with itself."""
-    w = feed_words(left)
-    merged = union_all(w, w)
-    g = merged.groupBy(F.window("ts", size).alias("w"), "word").agg(F.count(F.lit(1)).alias("n"))
+    g = feed_words(left).groupBy(F.window("ts", size).alias("w"), "word").agg((2 * F.count(F.lit(1))).alias("n"))
     return g.select(F.col("w.start").alias("window_start"), "word", "n")
 
 
@@ -108,25 +104,22 @@ def expand_pairs(counts: DataFrame) -> DataFrame:
     """Rows of the window join from per-(window, word) counts: ``left_n * right_n`` copies of
     ``(window_start, word, 1, 1, 2)``.
 
-    Every pair of a group is the same row, so the pairs follow from the two
-    counts, and nested explodes generate them as a stream of rows.  A group
-    with more than ``HOT_PAIRS`` pairs is first cut into up to ``HOT_PARTS``
-    parts, each taking a share of the left occurrences, and only these count
-    rows are shuffled to spread the parts over tasks; so a word frequent on
-    both sides of one window doesn't produce all its pairs in a single task.
+    Every pair of a group is the same row, so the pairs follow from the two counts.
+    A group's pairs are counted off in blocks of ``BLOCK`` rows, and these in sets of
+    ``BLOCK`` blocks, so no array is longer than that however frequent a word is.  Only
+    the blocks are shuffled; the tasks that get them make the rows.
     """
+    def cut(df: DataFrame, size: int, name: str) -> DataFrame:
+        """One row per piece of at most ``size`` pairs, with what it holds in ``left_over``."""
+        pieces = F.sequence(F.lit(0).cast("bigint"), F.expr(f"(left_over - 1) div {size}"))
+        df = df.withColumn(name, F.explode(pieces))
+        return df.withColumn("left_over", F.least(F.col("left_over") - F.col(name) * size, F.lit(size)))
+
     both = counts.where((F.col("left_n") > 0) & (F.col("right_n") > 0))
-    hot = F.col("left_n") * F.col("right_n") > F.lit(HOT_PAIRS)
-    parts = F.when(hot, F.least(F.col("left_n"), F.lit(HOT_PARTS))).otherwise(F.lit(1)).cast("bigint")
-    cut = both.withColumn("__parts", parts).select(
-        "window_start", "word", "left_n", "right_n", "__parts",
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("__parts") - 1)).alias("__part"))
-    # Part p takes the left occurrences i (from 0) with i % parts == p.
-    share = ((F.col("left_n") - F.col("__part") + F.col("__parts") - 1) / F.col("__parts")).cast("bigint")
-    spread = cut.repartition("window_start", "word", "__part").withColumn("__share", share)
-    one = F.lit(1).cast("bigint")
-    lefts = spread.select("window_start", "word", "right_n", F.explode(F.sequence(one, F.col("__share"))).alias("__l"))
-    pairs = lefts.select("window_start", "word", F.explode(F.sequence(one, F.col("right_n"))).alias("__r"))
+    groups = both.select("window_start", "word", (F.col("left_n") * F.col("right_n")).alias("left_over"))
+    blocks = cut(cut(groups, BLOCK * BLOCK, "__set"), BLOCK, "__block")
+    blocks = blocks.repartition("window_start", "word", "__set", "__block")
+    pairs = blocks.select("window_start", "word", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("left_over"))))
     return pairs.select("window_start", "word", F.lit(1).alias("left_n"), F.lit(1).alias("right_n"), F.lit(2).alias("total"))
 
 
@@ -139,7 +132,7 @@ def window_join(spark: SparkSession, data_dir: str, lateness: str = "10 seconds"
     """
     base = work or run_dir(spark, "window-join")
     feed = _watermarked(stream_table(spark, data_dir, "feed_lines"), lateness)
-    counts = window_counts_both(_side(feed, "left"), _side(feed, "right"), size)
+    counts = feed_counts(feed, size)
     run_available(start_changelog(counts, base + "/out", base + "/checkpoint"))
     return expand_pairs(read_latest(spark, base + "/out", COGROUP_SCHEMA, ["window_start", "word"]))
 
@@ -147,7 +140,7 @@ def window_join(spark: SparkSession, data_dir: str, lateness: str = "10 seconds"
 def window_join_batch(spark: SparkSession, data_dir: str, size: str = "5 seconds") -> DataFrame:
     """``window_join`` over the whole table as a batch."""
     feed = read_table(spark, data_dir, "feed_lines")
-    return expand_pairs(window_counts_both(_side(feed, "left"), _side(feed, "right"), size))
+    return expand_pairs(feed_counts(feed, size))
 
 
 # --- window co-group ----------------------------------------------------------------------
@@ -159,6 +152,15 @@ def cogroup_report(counts: DataFrame) -> DataFrame:
     return counts.withColumn("report", F.concat(left_part, F.lit(STARS), right_part, F.col("score").cast("string")))
 
 
+def feed_counts(feed: DataFrame, size: str = "10 seconds") -> DataFrame:
+    """``window_counts_both`` of the left and right rows of one feed table, read once."""
+    words_ = feed_words(feed.where(F.col("stream").isin("left", "right")))
+    side = lambda name: F.count_if(F.col("stream") == name)
+    g = words_.groupBy(F.window("ts", size).alias("w"), "word").agg(side("left").alias("left_n"), side("right").alias("right_n"))
+    score = F.col("left_n") + 100 * F.col("right_n")
+    return g.select(F.col("w.start").alias("window_start"), "word", "left_n", "right_n", score.alias("score"))
+
+
 def window_counts_both(left: DataFrame, right: DataFrame, size: str = "10 seconds") -> DataFrame:
     """Occurrences of each word per tumbling window on each side, 0 where a side has none."""
     g = cogroup_counts(feed_words(left), feed_words(right), "word", "ts", size)
@@ -179,7 +181,7 @@ def window_cogroup(spark: SparkSession, data_dir: str, lateness: str = "10 secon
     """
     base = work or run_dir(spark, "window-cogroup")
     feed = _watermarked(stream_table(spark, data_dir, "feed_lines"), lateness)
-    counts = window_counts_both(_side(feed, "left"), _side(feed, "right"), size)
+    counts = feed_counts(feed, size)
     run_available(start_changelog(counts, base + "/out", base + "/checkpoint"))
     return cogroup_report(read_latest(spark, base + "/out", COGROUP_SCHEMA, ["window_start", "word"]))
 
@@ -187,7 +189,7 @@ def window_cogroup(spark: SparkSession, data_dir: str, lateness: str = "10 secon
 def window_cogroup_batch(spark: SparkSession, data_dir: str, size: str = "10 seconds") -> DataFrame:
     """``window_cogroup`` over the whole table as a batch."""
     feed = read_table(spark, data_dir, "feed_lines")
-    return cogroup_report(window_counts_both(_side(feed, "left"), _side(feed, "right"), size))
+    return cogroup_report(feed_counts(feed, size))
 
 
 # --- interval join -------------------------------------------------------------------------

@@ -21,7 +21,8 @@ from rillet.sources.tables import read_table, stream_table
 from rillet.streaming.runner import read_latest, run_available, start_changelog
 
 # Largest epoch milliseconds that still fit a microsecond timestamp.
-_MAX_MS = 9_223_372_036_854_775
+# First and last millisecond of the years 1 to 9999.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -94,13 +95,15 @@ def valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_score_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score per team and tumbling hour of game time, valid lines only."""
-    valid = valid_records(spark, data_dir)
-    hour_ms = F.col("ts") - F.pmod(F.col("ts"), F.lit(3_600_000))
-    g = valid.groupBy(hour_ms.alias("__h"), "team").agg(F.sum(F.col("score").cast("bigint")).alias("total"))
-    # An hour beyond the timestamp range (a valid but absurd ts) has no representable start.
-    start = F.when(F.abs(F.col("__h")) < F.lit(_MAX_MS), F.timestamp_millis(F.col("__h")))
-    return g.select(start.alias("window_start"), "team", "total")
+    """Score per team and tumbling hour of game time, valid lines only.
+
+    A time before year 1 or after year 9999, which no timestamp holds, counts to the first
+    or last hour of that range.
+    """
+    ms = F.least(F.greatest(F.col("ts"), F.lit(FIRST_MS)), F.lit(LAST_MS))
+    start = F.timestamp_millis(ms - F.pmod(ms, F.lit(3_600_000)))
+    g = valid_records(spark, data_dir).groupBy(start.alias("window_start"), "team")
+    return g.agg(F.sum(F.col("score").cast("bigint")).alias("total"))
 
 
 def score_leaderboard(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:

@@ -36,12 +36,12 @@ def scale_conf(input_bytes: int, total_cores: int, target_partition_bytes: int =
 
     Scans are split into ``target_partition_bytes`` pieces.  Shuffles start with
     enough partitions that each holds about one scan split's worth even if a
-    stage shuffles all its input (at least two per core, at most 200,000),
+    stage shuffles all its input (at least two per core),
     and adaptive execution then merges small partitions up to the same size and
     splits skewed ones, so a hot key's partition doesn't stall a join.
     """
     by_size = -(-input_bytes // target_partition_bytes)
-    initial = int(min(max(by_size, 2 * total_cores), 200_000))
+    initial = max(by_size, 2 * total_cores)
     size = str(target_partition_bytes)
     return {
         "spark.sql.files.maxPartitionBytes": size,

@@ -6,7 +6,7 @@ reload step (:func:`rillet.functions.parsing.parse_tuple_text`) reads back.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -29,6 +29,21 @@ def render_record(df: DataFrame, name: str | None = None) -> Column:
     return body
 
 
+def add_missing_parts(spark: SparkSession, path: str, n: int, folder: str | None = None) -> None:
+    """Create an empty text file for every one of ``n`` parts that had no rows and so no file.
+
+    With ``folder`` the parts are folders ``{folder}={k}`` instead of part files.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop = jvm.org.apache.hadoop.fs.Path
+    files = hadoop(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(hadoop(path))]
+    for k in range(n):
+        start = f"{folder}={k}" if folder else f"part-{k:05d}"
+        if not any(name == start or name.startswith(start + "-") for name in names):
+            files.create(hadoop(f"{path}/{start}/part-00000.txt" if folder else f"{path}/{start}-empty.txt")).close()
+
+
 def write_tuples(
     df: DataFrame,
     path: str,
@@ -43,7 +58,7 @@ def write_tuples(
     """
     out = df.select(render_tuple(*df.columns).alias("value"))
     if num_files is not None:
-        out = out.repartition(num_files) if num_files > 1 else out.coalesce(1)
+        out = out.repartition(num_files)  # a shuffle, so that one file doesn't put all earlier work into one task
     out.write.mode("overwrite" if overwrite else "errorifexists").text(path)
 
 

@@ -118,15 +118,6 @@ def start_changelog(df: DataFrame, path: str, checkpoint: str, available_now: bo
         return w.start()
 
 
-def start_batch_function(df: DataFrame, fn: Callable[[DataFrame], DataFrame], path: str, checkpoint: str,
-                         output_mode: str = "append", available_now: bool = True) -> StreamingQuery:
-    """Apply a batch function to every micro-batch and write its result idempotently."""
-    w = (df.writeStream.outputMode(output_mode).foreachBatch(_batch_writer(path, fn))
-         .option("checkpointLocation", checkpoint))
-    w = w.trigger(availableNow=True) if available_now else w
-    return w.start()
-
-
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Every row written by the batch writers, one committed attempt per batch, with its ``batch_id``."""
     slots = committed_slots(spark, path, "batch_id")

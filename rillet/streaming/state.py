@@ -96,88 +96,6 @@ def buffer_until(
                                                      GroupStateTimeout.EventTimeTimeout)
 
 
-def running_max_by_key(
-    df: DataFrame,
-    key: str,
-    order: Sequence[str],
-    value: str,
-    out: str,
-    first_fields: Sequence[str],
-    output_schema: str,
-) -> DataFrame:
-    """Per record: the largest non-null ``value`` of the key so far (null while none),
-    plus ``first_<field>`` for each of ``first_fields``, taken from the key's first record.
-
-    State is the running maximum and the first record's fields.
-    """
-    order, first_fields = list(order), list(first_fields)
-    out_cols = [c.strip().split()[0] for c in output_schema.split(",")]
-    state_schema = ", ".join([f"{out} double", "has_max boolean", *[f"first_{f} string" for f in first_fields],
-                              "has_first boolean"])
-
-    def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
-        if state.exists:
-            saved = state.get
-            best = saved[0] if saved[1] else np.nan
-            firsts = list(saved[2:2 + len(first_fields)])
-        else:
-            best = np.nan
-            firsts = [None if pd.isna(pdf[f].iloc[0]) else str(pdf[f].iloc[0]) for f in first_fields]
-        vals = pd.to_numeric(pdf[value], errors="coerce").astype("float64")
-        running = np.fmax.accumulate(np.concatenate([[best], vals.to_numpy()]))[1:]
-        pdf[out] = pd.array(np.where(np.isnan(running), None, running), dtype="Int64")
-        for f, v in zip(first_fields, firsts):
-            pdf[f"first_{f}"] = v
-        last = running[-1] if len(running) else best
-        state.update((None if np.isnan(last) else float(last), not np.isnan(last),
-                      *firsts, True))
-        yield pdf[out_cols]
-
-    return df.groupBy(key).applyInPandasWithState(step, output_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
-
-
-def running_best_record(
-    df: DataFrame,
-    key: str,
-    seq: str,
-    value: str,
-    fields: Sequence[str],
-    output_schema: str,
-    prefix: str = "max_",
-) -> DataFrame:
-    """Per record: the key's record with the largest non-null ``value`` so far; the
-    earliest (smallest ``seq``) wins a tie.  Adds ``{prefix}{value}``, ``{prefix}{seq}``
-    and ``{prefix}{field}`` columns, all null while no record has a value.
-    """
-    fields = list(fields)
-    out_cols = [c.strip().split()[0] for c in output_schema.split(",")]
-    state_schema = f"best double, best_seq long, has_best boolean, {', '.join(f'{f} string' for f in fields)}"
-
-    def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(seq, kind="stable").reset_index(drop=True)
-        best, best_seq, best_fields = None, None, [None] * len(fields)
-        if state.exists and state.get[2]:
-            saved = state.get
-            best, best_seq, best_fields = saved[0], saved[1], list(saved[3:])
-        winners = []
-        for row in pdf.itertuples(index=False):
-            v = getattr(row, value)
-            if v is not None and not pd.isna(v) and (best is None or v > best):
-                best, best_seq = float(v), int(getattr(row, seq))
-                best_fields = [None if pd.isna(getattr(row, f)) else str(getattr(row, f)) for f in fields]
-            winners.append((best, best_seq, *best_fields))
-        w = pd.DataFrame(winners, columns=["__v", "__s", *fields])
-        pdf[f"{prefix}{value}"] = pd.array(w["__v"], dtype="Int64")
-        pdf[f"{prefix}{seq}"] = pd.array(w["__s"], dtype="Int64")
-        for f in fields:
-            pdf[f"{prefix}{f}"] = w[f]
-        state.update((best, best_seq, best is not None, *best_fields))
-        yield pdf[out_cols]
-
-    return df.groupBy(key).applyInPandasWithState(step, output_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
-
-
 def running_fold_by_key(
     df: DataFrame,
     key: str,

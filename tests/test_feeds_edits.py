@@ -101,20 +101,11 @@ def test_edit_volume_by_title_matches_sql(spark, sf_dir, duck, odd_dir, duck_odd
     assert_same(edits.edit_volume_by_title(spark, odd_dir), duck_odd, edits.EDIT_VOLUME_BY_TITLE_SQL)
 
 
-def test_hot_window_word_pairs_are_complete(spark, monkeypatch):
-    # A made-up hot group: 40 left and 30 right occurrences of one word in one window.
-    monkeypatch.setattr(feeds, "HOT_PAIRS", 100)
-    counts = spark.createDataFrame([(0, "w", 40, 30), (0, "x", 2, 3)], "ws long, word string, left_n long, right_n long") \
+def test_pairs_are_complete_whatever_the_counts(spark, monkeypatch):
+    # Made-up counts: one against many, many against one, many against many, and pairs that fill blocks exactly.
+    monkeypatch.setattr(feeds, "BLOCK", 5)
+    groups = [("a", 1, 130), ("b", 130, 1), ("c", 23, 17), ("d", 5, 5), ("e", 1, 1), ("f", 0, 9)]
+    counts = spark.createDataFrame([(0, *g) for g in groups], "ws long, word string, left_n long, right_n long") \
         .selectExpr("timestamp_seconds(ws) AS window_start", "word", "left_n", "right_n")
     got = feeds.expand_pairs(counts).groupBy("word").count().collect()
-    assert sorted((r.word, r["count"]) for r in got) == [("w", 1200), ("x", 6)]
-
-
-def test_hot_group_parts_cover_every_pair(spark, monkeypatch):
-    # Made-up counts: a hot group cut into parts that don't divide its left count evenly.
-    monkeypatch.setattr(feeds, "HOT_PAIRS", 10)
-    monkeypatch.setattr(feeds, "HOT_PARTS", 7)
-    counts = spark.createDataFrame([(0, "w", 23, 5), (0, "x", 3, 2), (5, "y", 4, 9)], "ws long, word string, left_n long, right_n long") \
-        .selectExpr("timestamp_seconds(ws) AS window_start", "word", "left_n", "right_n")
-    got = feeds.expand_pairs(counts).groupBy("word").count().collect()
-    assert sorted((r.word, r["count"]) for r in got) == [("w", 115), ("x", 6), ("y", 36)]
+    assert sorted((r.word, r["count"]) for r in got) == [("a", 130), ("b", 130), ("c", 391), ("d", 25), ("e", 1)]

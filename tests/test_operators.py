@@ -17,15 +17,15 @@ from rillet.streaming.state import buffer_until
 def test_project_map_filter_flat_map(spark):
     df = from_rows(spark, [(1, "a", "b"), (2, "c", "d")], "x int, y string, z string", with_seq=False)
     assert [tuple(r) for r in transforms.project(df, 0, 1).collect()] == [(1, "a"), (2, "c")]
-    one = from_rows(spark, [(1, 1.1, "FIRST")], "a int, b double, c string", with_seq=False)
-    assert [tuple(r) for r in transforms.project(one, 2, 0).collect()] == [("FIRST", 1)]
-    nums = from_rows(spark, [0, 1, 3, 2, 4, 8, 0] + [1] * 7, "value int")
-    assert [r.value for r in transforms.filter_rows(nums, F.col("value") != 1).orderBy("seq").collect()] == [0, 3, 2, 4, 8, 0]
+    one = from_rows(spark, [(6, 2.75, "kettle")], "a int, b double, c string", with_seq=False)
+    assert [tuple(r) for r in transforms.project(one, 2, 0).collect()] == [("kettle", 6)]
+    nums = from_rows(spark, [12, 40, 7, 40, 33], "value int")
+    assert [r.value for r in transforms.filter_rows(nums, F.col("value") != 40).orderBy("seq").collect()] == [12, 7, 33]
     doubled = transforms.map_rows(from_rows(spark, [1], "value int"), value=F.col("value") * 2)
     assert doubled.first().value == 2
-    lines = from_rows(spark, ["I am a student", "are you ok", "I am fine"], "value string")
+    lines = from_rows(spark, ["rain over the harbour", "the boats wait", "rain again"], "value string")
     toks = transforms.flat_map(lines, F.split("value", " "), position="pos", keep=["seq"]).toPandas()
-    assert len(toks) == 10 and (toks.token == "I").sum() == 2 and (toks.token == "am").sum() == 2
+    assert len(toks) == 9 and (toks.token == "rain").sum() == 2 and (toks.token == "the").sum() == 2
 
 
 def test_sequence_and_rows(spark):
@@ -42,13 +42,13 @@ def test_filter_date_range_excludes_bounds(spark):
 
 
 def test_union_and_connect(spark):
-    one = from_rows(spark, [1], "value int", with_seq=False)
-    assert [r.value for r in transforms.union_all(one, one, one, one).collect()] == [1, 1, 1, 1]
-    texts = from_rows(spark, ["abcde", "ffff"], "value string", with_seq=False)
-    ints = from_rows(spark, [1, 2, 3, 4, 5, 5], "value int", with_seq=False)
+    one = from_rows(spark, [31], "value int", with_seq=False)
+    assert [r.value for r in transforms.union_all(one, one, one).collect()] == [31, 31, 31]
+    texts = from_rows(spark, ["oak", "elm", "ash"], "value string", with_seq=False)
+    ints = from_rows(spark, [70, 80], "value int", with_seq=False)
     merged = transforms.connect_map(texts, ints, lambda t: t.select(F.lit(False).alias("flag")),
                                     lambda n: n.select(F.lit(True).alias("flag"))).collect()
-    assert sorted(r.flag for r in merged) == [False] * 2 + [True] * 6
+    assert sorted(r.flag for r in merged) == [False] * 3 + [True] * 2
 
 
 def test_routes_select_both(spark):
@@ -59,22 +59,22 @@ def test_routes_select_both(spark):
 
 
 def test_running_sum_and_reduce(spark):
-    vals = [1, 3, 5, 7, 9, 18, 1, 1, 18, 18, 18]
+    vals = [4, 10, -2, 6, 0, 25, 7]
     df = from_rows(spark, [(0, v) for v in vals], "key int, value int")
     got = aggregates.running_sum(df, "key", "seq", "value", chunk=3).orderBy("seq").collect()
-    assert [r.total for r in got] == [1, 4, 9, 16, 25, 43, 44, 45, 63, 81, 99]
-    kv = from_rows(spark, [(1, 1), (2, 2), (1, 3)], "key int, value int")
+    assert [r.total for r in got] == [4, 14, 12, 18, 18, 43, 50]
+    kv = from_rows(spark, [(8, 50), (9, 20), (8, 35)], "key int, value int")
     assert [tuple(r)[1:] for r in aggregates.running_reduce(kv, "key", "seq", "value", how="latest", out="v").orderBy("seq").collect()] \
-        == [(1, 1, 1), (2, 2, 2), (1, 3, 3)]
+        == [(8, 50, 50), (9, 20, 20), (8, 35, 35)]
 
 
 def test_folds_on_one_key_and_keyed(spark):
-    df = from_rows(spark, [(0, v) for v in [1, 2, 3, 4, 5, 5]], "key int, value int")
+    df = from_rows(spark, [(0, v) for v in [30, 8, 8, 41]], "key int, value int")
     got = aggregates.running_fold(df, "key", "seq", F.col("value")).orderBy("seq").collect()
-    assert [r.folded for r in got] == ["start-1", "start-1-2", "start-1-2-3", "start-1-2-3-4", "start-1-2-3-4-5", "start-1-2-3-4-5-5"]
-    kv = from_rows(spark, [(1, "first"), (2, "second"), (1, "FIRST")], "key int, value string")
+    assert [r.folded for r in got] == ["start-30", "start-30-8", "start-30-8-8", "start-30-8-8-41"]
+    kv = from_rows(spark, [(8, "tin"), (9, "zinc"), (8, "lead")], "key int, value string")
     got = aggregates.running_fold(kv, "key", "seq", F.col("value"), sep="---").orderBy("seq").collect()
-    assert [r.folded for r in got] == ["start---first", "start---second", "start---first---FIRST"]
+    assert [r.folded for r in got] == ["start---tin", "start---zinc", "start---tin---lead"]
 
 
 def test_global_reduce_identity_and_none(spark):
@@ -110,17 +110,17 @@ def test_tumbling_all_last_word(spark):
 
 
 def test_layout_invariants(spark):
-    # Made-up skewed tokens: one 26-token line repeated.
-    line = "a a a a a a a a c c c c c b b d e f g h i j k l m n"
+    # Made up: 16 words, more than half of them the same.
+    line = "salt salt salt salt salt salt salt salt salt rice rice rice tea j oil egg"
     toks = spark.createDataFrame([(w,) for _ in range(50) for w in line.split()], "word string")
     by_rule = layout.partition_by_rule(toks, 2, F.when(F.col("word") == "j", 1).otherwise(0), file_no="p").toPandas()
-    assert (by_rule.p == 1).sum() == 50 and (by_rule.p == 0).sum() == 1250
+    assert (by_rule.p == 1).sum() == 50 and (by_rule.p == 0).sum() == 750
     ranged = layout.partition_by_range(toks, 2, "word", file_no="p").toPandas()
     assert ranged.groupby("word").p.nunique().max() == 1
     hashed = layout.partition_by_hash(toks, 3, "word", file_no="p").toPandas()
-    assert hashed.groupby("word").p.nunique().max() == 1 and len(hashed) == 1300
+    assert hashed.groupby("word").p.nunique().max() == 1 and len(hashed) == 800
     spread = layout.rebalance(toks, 4, file_no="p").toPandas()
-    assert spread.groupby("p").size().max() - spread.groupby("p").size().min() <= 4
+    assert spread.groupby("p").size().max() - spread.groupby("p").size().min() <= 1
     assert layout.output_files(toks, 1).rdd.getNumPartitions() == 1
 
 
@@ -186,7 +186,7 @@ def test_buffer_until_fires_after_window_end(spark, scratch_dir):
 def test_scale_conf_sizes_partitions():
     from rillet.session import scale_conf
     big = scale_conf(100 << 40, 8000)
-    assert big["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == str(200_000)
+    assert big["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == str(409_600)
     small = scale_conf(10 << 20, 8)
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert int(scale_conf(1 << 40, 1000)["spark.sql.shuffle.partitions"]) == 4096
@@ -261,3 +261,10 @@ def test_edit_events_landed_as_json(spark, scratch_dir):
     got = spark.sql("SELECT window_start, user_name, max(bytes) AS bytes FROM landed_edit_volume GROUP BY 1, 2").collect()
     assert sorted((int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp()), r.user_name, r.bytes) for r in got) == \
         [(0, "u", 6), (0, "v", 7), (5, "u", 1)]
+
+
+def test_few_rows_in_many_partitions_fill_every_part(spark):
+    for rows in (4, 5, 6):
+        df = spark.range(rows).repartitionByRange(rows, "id")
+        sizes = layout.rebalance(df, 4, file_no="p").groupBy("p").count().toPandas()["count"]
+        assert len(sizes) == 4 and sizes.max() - sizes.min() <= 1

@@ -79,3 +79,11 @@ def test_totals_written_as_tuples(spark, scratch_dir):
 
 def test_user_score_stream_matches_sql(spark, sf_dir, duck):
     assert_same(scores.user_score_stream(spark, sf_dir), duck, scores.USER_SCORE_SQL)
+
+
+def test_hours_beyond_all_timestamps_join_the_last_one_held(spark, scratch_dir):
+    # Made-up lines with the smallest and two of the largest 64-bit times.
+    lines = [f"u,red,{n},{t},x" for n, t in ((1, -(2**63)), (2, 2**63 - 1), (4, 2**62), (8, 3_600_000))]
+    spark.createDataFrame([(v,) for v in lines], "value string").write.parquet(f"{scratch_dir}/score_lines.parquet")
+    got = scores.team_score_hourly(spark, scratch_dir).selectExpr("year(window_start) AS y", "total").orderBy("y").collect()
+    assert [tuple(r) for r in got] == [(1, 1), (1970, 8), (9999, 6)]

@@ -123,31 +123,27 @@ def test_parity_routes_written_separately(spark, sf_dir, scratch_dir):
     assert numbers.select_parity(routed, "even", "odd").count() == routed.count()
 
 
-# Made-up student records: ten ids under one school, two sets of ages.
-IDS = [20160001, 20160002, 20160003, 20160004, 20161001, 20161002, 20161003, 20162001, 20162002, 20163001]
-AGES_ONE = [20, 21, 22, 21, 21, 23, 23, 22, 23, 24]
-AGES_TWO = [5, 9, 6, 8, 7, 10, 5, 1, 10, 6]
-CS = [False, False, False, False, False, False, True, False, True, False]
+# Made up for these tests: (id, age, major) in order of arrival, all at one school.
+RECORDS = [(71, 19, "history"), (12, 26, "botany"), (55, 22, "botany"), (30, 26, "history"), (48, 31, "botany"), (17, 28, "music")]
 
 
-def _set(spark, ages):
-    rows = [(i + 1, sid, f"student{i}", age, 1, "计算机科学" if cs else "数学", "S") for i, (sid, age, cs) in enumerate(zip(IDS, ages, CS))]
-    return _students(spark, rows)
+def _one_school(spark):
+    return _students(spark, [(i + 1, sid, f"student{sid}", age, 1, major, "north") for i, (sid, age, major) in enumerate(RECORDS)])
 
 
 def test_running_max_and_max_by_on_one_key(spark):
     from rillet.operators.aggregates import running_max, running_max_by
-    two = _set(spark, AGES_TWO)
-    got = running_max(two, "school", "seq", "age", first_fields=["id"], chunk=3).orderBy("seq").collect()
-    assert [r.max_value for r in got] == [5, 9, 9, 9, 9, 10, 10, 10, 10, 10]
-    assert {r.first_id for r in got} == {20160001}
-    best = running_max_by(two, "school", "seq", "age", fields=["id"], chunk=3).orderBy("seq").collect()
-    assert [r.max_id for r in best] == [20160001, 20160002, 20160002, 20160002, 20160002] + [20161002] * 5
+    rows = _one_school(spark)
+    got = running_max(rows, "school", "seq", "age", first_fields=["id"], chunk=3).orderBy("seq").collect()
+    assert [r.max_value for r in got] == [19, 26, 26, 26, 31, 31]
+    assert {r.first_id for r in got} == {71}
+    best = running_max_by(rows, "school", "seq", "age", fields=["id"], chunk=3).orderBy("seq").collect()
+    assert [r.max_id for r in best] == [71, 12, 12, 12, 48, 48]
 
 
 def test_sum_of_ages_in_one_major(spark):
     from rillet.operators.aggregates import global_reduce
-    one = _set(spark, AGES_ONE)
-    assert global_reduce(one.where(F.col("major") == "计算机科学"), "age").first().total == 46
-    assert global_reduce(one.where(F.col("major") == "none"), "age").first().total == 0
-    assert global_reduce(one.where(F.col("major") == "none"), "age", identity=None).first().total is None
+    rows = _one_school(spark)
+    assert global_reduce(rows.where(F.col("major") == "botany"), "age").first().total == 79
+    assert global_reduce(rows.where(F.col("major") == "none"), "age").first().total == 0
+    assert global_reduce(rows.where(F.col("major") == "none"), "age", identity=None).first().total is None
