@@ -65,13 +65,13 @@ def _ranked(keys: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
 def learn_profiles(docs: DataFrame, length: int = 300, most_docs: int = 2000) -> dict[str, list[int]]:
     """Each language's ``length`` most frequent n-grams, learned from ``text`` and ``lang``.
 
-    Up to ``most_docs`` whole documents of each language are read, those with the lowest
-    hash of their id, so that reruns agree.  Rows without text or language teach nothing.
+    Of each language about ``most_docs`` whole documents are read, or all if there are
+    fewer: those whose hashed id is in the language's share, so that reruns agree.  Rows
+    without text or language teach nothing.
     """
-    lowest = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang")
-    chosen = chosen.withColumn("place", F.row_number().over(lowest)).where(F.col("place") <= most_docs)
-    chosen = keep(chosen.select("doc_id", "lang").distinct(), "language-sample")
+    labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL")
+    shares = labelled.groupBy("lang").agg((F.lit(float(most_docs)) / F.count("*")).alias("share"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
@@ -81,7 +81,8 @@ def learn_profiles(docs: DataFrame, length: int = 300, most_docs: int = 2000) ->
                 keys, counts = np.unique(np.concatenate([g for g, own in zip(grams, lang) if own == name]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array([name] * len(keys)), pa.array(keys), pa.array(counts)], names=["lang", "gram", "n"])
 
-    rows = docs.select("doc_id", "lang", "text").join(chosen, ["doc_id", "lang"], "left_semi").select("lang", "text")
+    rows = labelled.select("doc_id", "lang", "text").join(keep(shares, "language-shares"), "lang")
+    rows = rows.where(place < F.col("share")).select("lang", "text")
     counted = rows.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     first = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     top = counted.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= length)

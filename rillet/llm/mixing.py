@@ -106,6 +106,28 @@ def _buckets(hashed: Column) -> tuple[Column, Column]:
     return F.shiftrightunsigned(hashed, 54), F.shiftrightunsigned(hashed, 44).bitwiseAND(F.lit(BUCKETS - 1))
 
 
+def measure(docs: DataFrame, seed: int = 7) -> DataFrame:
+    """(doc_id, source, size, hash) of every document, written out so that texts are read once."""
+    hashed = F.xxhash64(F.lit(seed), F.col("doc_id"))
+    return keep(docs.select("doc_id", "source", words_in(F.col("text")).alias("size"), hashed.alias("hash")), "mix-sizes")
+
+
+def take(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """``rows`` (source, size, hash, ...) with what the plan of :func:`thresholds` takes of each."""
+    plan = plan.select(*[F.col(c).alias(f"_plan_{c}") for c in plan.columns])
+    bucket, fine = _buckets(F.col("hash"))
+    place = F.struct(bucket.alias("b"), fine.alias("f"))
+    cut = F.struct(F.col("_plan_bucket").alias("b"), F.col("_plan_fine").alias("f"))
+    extra = F.when(place < cut, F.col("size")).when(place == cut, F.round(F.col("size") * F.col("_plan_part"))).otherwise(0)
+    return (
+        rows.join(plan, rows["source"].eqNullSafe(plan["_plan_source"]))
+        .withColumn("source_size", F.col("_plan_source_size"))
+        .withColumn("target", F.col("_plan_target"))
+        .withColumn("taken", (F.col("_plan_repeats") * F.col("size") + F.coalesce(extra, F.lit(0))).cast("long"))
+        .drop("hash", *plan.columns)
+    )
+
+
 def mix(
     docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, max_repeats: float = 2.0, seed: int = 7
 ) -> DataFrame:
@@ -118,30 +140,16 @@ def mix(
 
     Null text has size 0 and takes 0.  A null source is a source.  Rows with the
     same ``doc_id`` are taken or left alike.  Empty input gives no rows.  Other
-    columns are kept; input columns with the names of the added ones are replaced.
+    columns are kept; input columns named like the added ones, or ``hash``, are replaced.
     """
-    added = ("size", "source_size", "target", "taken")
-    docs = docs.drop(*added)
-    size, hashed = words_in(F.col("text")), F.xxhash64(F.lit(seed), F.col("doc_id"))
-    measured = keep(docs.select("doc_id", "source", size.alias("size"), hashed.alias("hash")), "mix-sizes")
-    plan = thresholds(measured, weights, share, max_repeats)
-    plan = plan.select(*[F.col(c).alias(f"_plan_{c}") for c in plan.columns])
-    narrow = set(docs.columns) == {"doc_id", "source", "text"}
-    rows = measured.drop("hash") if narrow else docs.withColumn("size", size)
-    bucket, fine = _buckets(hashed)
-    place = F.struct(bucket.alias("b"), fine.alias("f"))
-    cut = F.struct(F.col("_plan_bucket").alias("b"), F.col("_plan_fine").alias("f"))
-    extra = F.when(place < cut, F.col("size")).when(place == cut, F.round(F.col("size") * F.col("_plan_part"))).otherwise(0)
-    return (
-        rows.join(plan, rows["source"].eqNullSafe(plan["_plan_source"]))
-        .withColumn("source_size", F.col("_plan_source_size"))
-        .withColumn("target", F.col("_plan_target"))
-        .withColumn("taken", (F.col("_plan_repeats") * F.col("size") + F.coalesce(extra, F.lit(0))).cast("long"))
-        .drop(*plan.columns)
-    )
+    docs = docs.drop("size", "source_size", "target", "taken", "hash")
+    plan = thresholds(measure(docs, seed), weights, share, max_repeats)
+    sized = docs.withColumn("size", words_in(F.col("text"))).withColumn("hash", F.xxhash64(F.lit(seed), F.col("doc_id")))
+    return take(sized, plan)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words taken from every document when the sources are mixed 5 : 2 : 1 to one and a half times the corpus."""
-    docs = read(spark, data_dir, "documents").select("doc_id", "source", "text")
-    return mix(docs).select("doc_id", "size", "source_size", "target", "taken")
+    sizes = measure(read(spark, data_dir, "documents"))
+    plan = thresholds(sizes, weights=(5, 2, 1), share=1.5, max_repeats=2.0)
+    return take(sizes, plan).select("doc_id", "size", "source_size", "target", "taken")
