@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from rillet.plans import edits, exports, feeds, numbers, products, scores, students, supply, trending, words
+from rillet.plans import edits, exports, feeds, numbers, products, scores, shopping, students, supply, trending, words
 from rillet.session import build_session
 
 JOBS = {
@@ -21,15 +21,17 @@ JOBS = {
         trending.hot_items, trending.hot_items_stream, trending.hot_items_report, trending.item_window_views,
         trending.hot_categories, trending.behavior_counts_hourly, trending.distinct_viewers_hourly_approx,
         trending.item_conversion, trending.session_activity,
+        shopping.abandoned_carts, shopping.next_item_views, shopping.hot_items_late_report,
         words.word_count, words.word_count_raw, words.keyword_count, words.top_words, words.distinct_words_approx,
         words.tokenize_space,
         feeds.word_count_stream, feeds.word_count_stream_totals, feeds.keyword_count_stream, feeds.feed_archive,
         feeds.windowed_word_count, feeds.tumbling_all, feeds.window_join, feeds.window_cogroup, feeds.interval_join,
         scores.parse_game_log, scores.user_score, scores.team_score, scores.bad_record_count,
-        scores.bad_record_quarantine, scores.user_score_stream, scores.team_score_hourly, scores.score_leaderboard,
+        scores.bad_record_quarantine, scores.user_score_stream, scores.team_score_hourly, scores.score_leaderboard, scores.suspicious_players,
         products.product_join_export, products.product_export_reload, products.product_lookup, products.stock_totals,
-        supply.supply_chain, supply.supply_chain_nation_pairs, supply.partsupp_parse, supply.partsupp_range_export, supply.shipping_volume,
+        supply.supply_chain, supply.supply_chain_nation_pairs, supply.partsupp_parse, supply.partsupp_range_export, supply.shipping_volume, supply.supply_profit,
         edits.edit_volume, edits.edit_volume_top_users, edits.running_edit_bytes, edits.bot_edit_share_hourly, edits.edit_volume_by_title,
+        edits.edit_reverts,
         numbers.count_window_sum, numbers.iterate_decrement, numbers.split_select_parity, numbers.parse_integers,
         numbers.connect_map,
         students.student_latest, students.running_fold, students.running_max, students.running_max_by,

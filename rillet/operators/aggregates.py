@@ -193,7 +193,7 @@ def running_fold(
     keys = [keys] if isinstance(keys, str) else list(keys)
     run = Window.partitionBy(*keys).orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
     texts = F.collect_list(F.coalesce(value.cast("string"), F.lit("null"))).over(run)
-    return df.withColumn(out, F.aggregate(texts, F.lit(seed), lambda acc, x: F.concat(acc, F.lit(sep), x)))
+    return df.withColumn(out, F.concat(F.lit(seed + sep), F.array_join(texts, sep)))
 
 
 def running_max(

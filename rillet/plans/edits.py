@@ -8,7 +8,7 @@ so state holds only recent ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -100,6 +100,24 @@ def bot_edit_share_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("bot_edits") / F.col("edits")).alias("bot_share"))
 
 
+def edit_reverts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edits that take back exactly the bytes of another user's edit just before on the same title.
+
+    Titles are ordered within each hour, and the last edit of a title's earlier hours is
+    carried on, so a title in the middle of an edit war is spread over many tasks.
+    """
+    edits = read_table(spark, data_dir, "edit_events").select(*EDIT_COLUMNS, "title").distinct().withColumn("hour", F.date_trunc("hour", "ts"))
+    edit = F.struct("ts", "edit_id", "user_name", "byte_diff")
+    hours = edits.groupBy("title", "hour").agg(F.max(edit).alias("last"))
+    carried = hours.select("title", "hour", F.lag("last").over(Window.partitionBy("title").orderBy("hour")).alias("carried"))
+    inside = Window.partitionBy("title", "hour").orderBy("ts", "edit_id")
+    rows = edits.withColumn("inside", F.lag(edit).over(inside)).join(carried, ["title", "hour"])
+    rows = rows.withColumn("before", F.coalesce("inside", "carried"))
+    opposite = (F.col("byte_diff") != 0) & (F.col("byte_diff").cast("bigint") + F.col("before.byte_diff") == 0)
+    return rows.where(opposite & (F.col("user_name") != F.col("before.user_name"))).select(
+        "edit_id", "ts", "title", "user_name", "byte_diff",
+        F.col("before.edit_id").alias("reverted_edit_id"), F.col("before.user_name").alias("reverted_user"),
+    )
 
 
 def running_edit_bytes_stream(spark: SparkSession, data_dir: str, lateness: str = "1 minute", work: str | None = None,
@@ -159,3 +177,11 @@ SELECT time_bucket(INTERVAL 1 HOUR, ts::TIMESTAMP) AS window_start, title, count
        CAST(sum(byte_diff) AS BIGINT) AS bytes
 FROM d GROUP BY 1, 2
 """
+
+EDIT_REVERTS_SQL = """
+WITH e AS (SELECT DISTINCT edit_id, ts, title, user_name, byte_diff FROM edit_events),
+b AS (SELECT *, lag(edit_id) OVER w AS reverted_edit_id, lag(user_name) OVER w AS reverted_user, lag(byte_diff) OVER w AS undone
+      FROM e WINDOW w AS (PARTITION BY title ORDER BY ts, edit_id))
+SELECT edit_id, ts, title, user_name, byte_diff, reverted_edit_id, reverted_user FROM b
+WHERE byte_diff <> 0 AND CAST(byte_diff AS BIGINT) + undone = 0 AND user_name <> reverted_user
+"""

@@ -32,6 +32,18 @@ def parse_integers(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_numbers(read_table(spark, data_dir, "number_lines"))
 
 
+def even_numbers(lines: DataFrame) -> DataFrame:
+    """``(line, pos, value)``: the even integers in lines of several, ``pos`` counting all of a line's from 0.
+
+    ``lines`` has ``line`` and its text ``value``, as a table or a stream.  A piece that
+    isn't an integer fails the run, naming its line.
+    """
+    pieces = F.array_remove(F.split(F.col("value"), r"\s+"), "")
+    label = F.concat_ws(" ", F.lit("line"), F.col("line").cast("string"), F.lit("piece"), F.col("piece"))
+    cut = lines.select("line", F.posexplode(pieces).alias("pos", "piece"))
+    return cut.select("line", "pos", parse_integer(F.col("piece"), label).alias("value")).where(F.col("value") % 2 == 0)
+
+
 def parity_routes(numbers: DataFrame) -> DataFrame:
     """Tag every number with its route, ``even`` or ``odd`` (negatives included)."""
     tagged = tag_routes(numbers, {"even": F.col("value") % 2 == 0, "odd": F.col("value") % 2 != 0})

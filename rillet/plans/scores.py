@@ -8,6 +8,8 @@ so totals still account for it, and ``is_bad`` marks it (a real user named
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +22,6 @@ from rillet.session import run_dir
 from rillet.sources.tables import read_table, stream_table
 from rillet.streaming.runner import read_latest, run_available, start_changelog
 
-# Largest epoch milliseconds that still fit a microsecond timestamp.
 # First and last millisecond of the years 1 to 9999.
 FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
@@ -106,6 +107,37 @@ def team_score_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.agg(F.sum(F.col("score").cast("bigint")).alias("total"))
 
 
+PLAYER_HOURS_SCHEMA = T.StructType([
+    T.StructField("hour", T.LongType()), T.StructField("user", T.StringType()), T.StructField("total", T.LongType())])
+
+
+def far_above_average(totals: DataFrame, factor: float = 2.5) -> DataFrame:
+    """``(hour, user, total, mean)`` where a player's total is over ``factor`` times the hour's average.
+
+    Both sides are multiplied by the number of players and compared as decimals.  An
+    average of 0 or less flags nobody.
+    """
+    hours = totals.groupBy("hour").agg(F.sum(F.col("total").cast("decimal(20,0)")).alias("all"), F.count(F.lit(1)).alias("players"))
+    above = F.col("total").cast("decimal(20,0)") * F.col("players").cast("decimal(12,0)") > F.col("all") * F.lit(Decimal(str(factor)))
+    flagged = totals.join(hours, "hour").where((F.col("all") > 0) & above)
+    return flagged.select("hour", "user", "total", (F.col("all").cast("double") / F.col("players")).alias("mean"))
+
+
+def suspicious_players(spark: SparkSession, data_dir: str, factor: float = 2.5, work: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Players who score far above an hour's average, from the game log read as a stream.
+
+    ``hour`` counts whole hours since the epoch.  Totals per player and hour are kept
+    current however late lines arrive, and a restart from ``work`` continues them.
+    """
+    base = work or run_dir(spark, "suspicious-players")
+    parsed = parse_lines(stream_table(spark, data_dir, "score_lines", max_files_per_trigger)).where(~F.col("is_bad"))
+    hour = F.expr("ts div 3600000 - CASE WHEN ts % 3600000 < 0 THEN 1 ELSE 0 END")
+    player_hours = parsed.groupBy(hour.alias("hour"), "user").agg(F.sum(F.col("score").cast("bigint")).alias("total"))
+    run_available(start_changelog(player_hours, base + "/out", base + "/checkpoint"))
+    return far_above_average(read_latest(spark, base + "/out", PLAYER_HOURS_SCHEMA, ["hour", "user"]), factor)
+
+
 def score_leaderboard(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
     """Top 10 users of every team by total score, ties by user (code point order)."""
     per_user = valid_records(spark, data_dir).groupBy("team", "user").agg(F.sum(F.col("score").cast("bigint")).alias("total"))
@@ -157,3 +189,11 @@ WITH t AS (SELECT team, "user", CAST(sum(score) AS BIGINT) AS total FROM ({PARSE
 r AS (SELECT *, row_number() OVER (PARTITION BY team ORDER BY total DESC, "user") AS rk FROM t)
 SELECT team, CAST(rk AS INTEGER) AS rank, "user", total FROM r WHERE rk <= 10
 """
+
+SUSPICIOUS_PLAYERS_SQL = f"""
+WITH t AS (SELECT CAST(floor(ts / 3600000.0) AS BIGINT) AS hour, "user", CAST(sum(score) AS BIGINT) AS total
+           FROM ({PARSED_SQL}) WHERE NOT is_bad GROUP BY 1, 2),
+m AS (SELECT hour, sum(total) AS every, count(*) AS players FROM t GROUP BY 1)
+SELECT hour, "user", total, CAST(every AS DOUBLE) / players AS mean
+FROM t JOIN m USING (hour) WHERE every > 0 AND 2 * players * total > 5 * every
+"""

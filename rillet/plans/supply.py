@@ -110,6 +110,32 @@ def partsupp_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_delimited_lines(read_table(spark, data_dir, "partsupp_lines"), PARTSUPP_SCHEMA, sep="|", trailing_sep=True)
 
 
+def supply_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, cost and profit of shipped parts per supplier nation and order year, in exact decimals.
+
+    A part costs what its supplier asks for it in the part-supplier file.
+    """
+    money = lambda column: F.col(column).cast("decimal(15,2)")
+    needed = ["l_quantity", "l_extendedprice", "l_discount"]
+    lines = read_table(spark, data_dir, "lineitem").dropna(subset=needed).select(
+        "l_orderkey", "l_partkey", "l_suppkey", money("l_quantity").alias("quantity"),
+        (money("l_extendedprice") * (F.lit(1) - money("l_discount"))).alias("revenue"),
+    )
+    costs = partsupp_parse(spark, data_dir).select("partkey", "suppkey", money("supplycost").alias("supplycost"))
+    orders = read_table(spark, data_dir, "orders").where("o_orderdate IS NOT NULL").select("o_orderkey", F.year("o_orderdate").alias("order_year"))
+    suppliers = read_table(spark, data_dir, "supplier").join(read_table(spark, data_dir, "nation"), F.col("s_nationkey") == F.col("n_nationkey"))
+    rows = (
+        lines.join(costs, (F.col("l_partkey") == F.col("partkey")) & (F.col("l_suppkey") == F.col("suppkey")))
+        .join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
+        .join(suppliers.select("s_suppkey", F.col("n_name").alias("nation")), F.col("l_suppkey") == F.col("s_suppkey"))
+    )
+    exact = lambda amount: amount.cast("decimal(38,4)")
+    sums = rows.groupBy("nation", "order_year").agg(
+        exact(F.sum("revenue")).alias("revenue"), exact(F.sum(F.col("supplycost") * F.col("quantity"))).alias("cost")
+    )
+    return sums.withColumn("profit", exact(F.col("revenue") - F.col("cost")))
+
+
 def partsupp_range_export(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
     """Part-supplier rows placed in ``n`` ordered ranges of (supplycost, partkey, availqty).
 
@@ -164,3 +190,16 @@ SELECT CAST(string_split(value, '|')[1] AS BIGINT) AS partkey, CAST(string_split
        string_split(value, '|')[5] AS comment
 FROM partsupp_lines
 """
+
+SUPPLY_PROFIT_SQL = f"""
+WITH costs AS (SELECT partkey, suppkey, CAST(supplycost AS DECIMAL(15,2)) AS supplycost FROM ({PARTSUPP_PARSE_SQL})),
+rows AS (
+  SELECT n_name AS nation, CAST(year(o_orderdate) AS INTEGER) AS order_year,
+         CAST(l_extendedprice AS DECIMAL(15,2)) * (1 - CAST(l_discount AS DECIMAL(15,2))) AS revenue,
+         supplycost * CAST(l_quantity AS DECIMAL(15,2)) AS cost
+  FROM lineitem JOIN costs ON l_partkey = partkey AND l_suppkey = suppkey JOIN orders ON l_orderkey = o_orderkey
+  JOIN supplier ON l_suppkey = s_suppkey JOIN nation ON s_nationkey = n_nationkey
+  WHERE l_quantity IS NOT NULL AND l_extendedprice IS NOT NULL AND l_discount IS NOT NULL AND o_orderdate IS NOT NULL)
+SELECT nation, order_year, sum(revenue) AS revenue, sum(cost) AS cost, sum(revenue) - sum(cost) AS profit
+FROM rows GROUP BY 1, 2
+"""

@@ -20,4 +20,4 @@ def test_cli_shows_rows(spark, sf_dir, capsys):
 
 
 def test_cli_knows_every_job():
-    assert len(JOBS) == 60
+    assert len(JOBS) == 66
