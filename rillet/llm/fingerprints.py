@@ -1,8 +1,8 @@
 """Document fingerprints from spot signatures.
 
 Common words (articles, prepositions) occur all through running text but rarely in
-menus and boilerplate.  Each is an anchor: the chain of two content words that follows it
-is a signature.  A document's fingerprint is its set of hashed signatures,
+menus and boilerplate.  Each is an anchor: with the chain of content words that follows it,
+it is a signature.  A document's fingerprint is its set of hashed signatures,
 so texts that share most of their running text have much of it in common.
 """
 
@@ -15,26 +15,38 @@ from pyspark.sql import functions as F
 
 #: Frequent function words of English, French, German and Spanish.
 ANCHORS = ("a", "the", "is", "in", "that", "le", "la", "et", "une", "der", "die", "und", "das", "que", "el", "los")
+#: What stands between words: anything but letters, marks and digits.
+SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
 
 
-def signatures(text: Column, anchors: tuple[str, ...] = ANCHORS) -> Column:
+def signatures(text: Column, anchors: tuple[str, ...] = ANCHORS, chain: int = 2, reach: int = 8) -> Column:
     """The sorted distinct signatures of a text as 64-bit hashes.
 
-    A signature is an anchor and the two words after it, if both are content words.
-    A text without any, such as a list of numbers or an empty text, is one signature
-    as a whole; null counts as empty.
+    A signature is an anchor and the next ``chain`` content words, looked for among the
+    ``reach`` words after it.  Where no common word is among the last ``reach`` words, as in
+    lists, every word is an anchor.  A text too short for a signature is one as a whole; null
+    counts as empty.  Case and what stands between words make no difference otherwise.
     """
     text = F.coalesce(text, F.lit(""))
+    common = lambda word: word.isin(*anchors)
 
     def spots(words: Column) -> Column:
-        common = lambda i: F.get(words, i).isin(*anchors)
+        first = lambda i: F.greatest(i + 2 - reach, F.lit(1))
         places = F.filter(
-            F.sequence(F.lit(0), F.size(words) - 1), lambda i: common(i) & ~common(i + 1) & ~common(i + 2)
+            F.sequence(F.lit(0), F.size(words) - 1),
+            lambda i: common(F.get(words, i)) | ~F.exists(F.slice(words, first(i), i + 2 - first(i)), common),
         )
-        return F.transform(places, lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)))
+        chains = F.transform(
+            places,
+            lambda i: F.struct(
+                F.get(words, i).alias("anchor"),
+                F.slice(F.filter(F.slice(words, i + 2, reach), lambda w: ~common(w)), 1, chain).alias("chain"),
+            ),
+        )
+        return F.transform(F.filter(chains, lambda c: F.size(c["chain"]) == chain), lambda c: F.xxhash64(c["anchor"], c["chain"]))
 
     # One-element arrays name a value that several lambdas read, so that it is made once.
-    found = F.flatten(F.transform(F.array(F.split(F.lower(text), " ")), spots))
+    found = F.flatten(F.transform(F.array(F.array_remove(F.split(F.lower(text), SEPARATORS), "")), spots))
     return F.flatten(
         F.transform(
             F.array(found),

@@ -93,6 +93,16 @@ def test_fingerprints_tell_copies_from_others(spark):
     assert fingerprints.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_fingerprints_of_lists_and_marked_up_words(spark):
+    menu = " | ".join(f"entry{i}" for i in range(40))
+    prose = " ".join(f"the red{i} boat{i} sails" for i in range(20))
+    pairs = [(menu, menu[: len(menu) // 2] + prose), (prose, prose.upper().replace(" ", "!! "))]
+    df = spark.createDataFrame(pairs, "a string, b string")
+    signed = df.select(fingerprints.signatures(F.col("a")).alias("a"), fingerprints.signatures(F.col("b")).alias("b"))
+    half, same = [r[0] for r in signed.select(fingerprints.likeness(F.col("a"), F.col("b"))).collect()]
+    assert 0.2 < half < 0.8 and same == 1.0
+
+
 def test_audit_finds_every_fault_and_no_other(spark):
     records = [(f, i * 100_000, 100_000, f"d{f}{i}") for f in (0, 1, None) for i in range(80)]
     copy = [r for r in records if r[:2] != (0, 300_000)] + [(1, 9_000_000, 5, "new")]
