@@ -19,37 +19,40 @@ ANCHORS = ("a", "the", "is", "in", "that", "le", "la", "et", "une", "der", "die"
 SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
 
 
-def signatures(text: Column, anchors: tuple[str, ...] = ANCHORS, chain: int = 2, reach: int = 8) -> Column:
+def signatures(text: Column, anchors: tuple[str, ...] = ANCHORS, reach: int = 8) -> Column:
     """The sorted distinct signatures of a text as 64-bit hashes.
 
-    A signature is an anchor and the next ``chain`` content words, looked for among the
-    ``reach`` words after it.  Where no common word is among the last ``reach`` words, as in
-    lists, every word is an anchor.  A text too short for a signature is one as a whole; null
-    counts as empty.  Case and what stands between words make no difference otherwise.
+    A signature is an anchor and the next two content words.  Where no common word is among
+    the last ``reach`` words, as in lists, every word is an anchor.  A text too short for a
+    signature is one as a whole; null counts as empty.  Case and what stands between words
+    make no difference otherwise.
     """
     text = F.coalesce(text, F.lit(""))
     common = lambda word: word.isin(*anchors)
 
-    def spots(words: Column) -> Column:
-        first = lambda i: F.greatest(i + 2 - reach, F.lit(1))
-        places = F.filter(
-            F.sequence(F.lit(0), F.size(words) - 1),
-            lambda i: common(F.get(words, i)) | ~F.exists(F.slice(words, first(i), i + 2 - first(i)), common),
-        )
-        chains = F.transform(
-            places,
-            lambda i: F.struct(
-                F.get(words, i).alias("anchor"),
-                F.slice(F.filter(F.slice(words, i + 2, reach), lambda w: ~common(w)), 1, chain).alias("chain"),
-            ),
-        )
-        return F.transform(F.filter(chains, lambda c: F.size(c["chain"]) == chain), lambda c: F.xxhash64(c["anchor"], c["chain"]))
+    def parts(words: Column) -> Column:
+        at = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: common(F.get(words, i)))
+        return F.struct(words.alias("words"), at.alias("at"), F.filter(words, lambda w: ~common(w)).alias("content"))
+
+    def spots(found: Column) -> Column:
+        words, at, content = found["words"], found["at"], found["content"]
+        chain = lambda anchor, i: F.when(i + 1 < F.size(content), F.xxhash64(anchor, F.get(content, i), F.get(content, i + 1)))
+
+        def alone(end: Column, k: Column) -> Column:
+            """Signatures of the words that are far behind the common word before ``end``, the ``k``-th one."""
+            start = F.when(k == 0, F.lit(0)).otherwise(F.get(at, k - 1) + reach)
+            places = F.when(start < end, F.sequence(start, F.greatest(start, end - 1))).otherwise(F.array().cast("array<int>"))
+            return F.transform(places, lambda i: chain(F.get(content, i - k), i - k + 1))
+
+        # Before the k-th common word, at place p, there are p - k content words.
+        usual = F.transform(at, lambda p, k: chain(F.get(words, p), p - k))
+        return F.array_compact(F.concat(usual, F.flatten(F.transform(F.concat(at, F.array(F.size(words))), alone))))
 
     # One-element arrays name a value that several lambdas read, so that it is made once.
-    found = F.flatten(F.transform(F.array(F.array_remove(F.split(F.lower(text), SEPARATORS), "")), spots))
+    words = F.array(F.array_remove(F.split(F.lower(text), SEPARATORS), ""))
     return F.flatten(
         F.transform(
-            F.array(found),
+            F.transform(F.transform(words, parts), spots),
             lambda f: F.when(F.size(f) > 0, F.sort_array(F.array_distinct(f))).otherwise(F.array(F.xxhash64(text))),
         )
     )
