@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from rillet.plans import edits, feeds, numbers, scores, trending
-from tests.compare import assert_same
+from rillet.sources.tables import read_table
+from tests.compare import assert_same, duck_views
 
 
 def _land(src_dir, dest_dir, name, parts, upto):
@@ -138,3 +139,11 @@ def test_hot_items_stream_without_lateness_writes_each_window_once(spark, landin
     full = duck.execute(trending.HOT_ITEMS_SQL).df()
     # Late rows may be missing, never extra: a window's views never exceed the full count.
     assert len(got) > 0 and got.views.sum() <= full.views.sum()
+
+
+def test_hot_items_stream_ranks_csv_files(spark, small_dir, scratch_dir):
+    log = read_table(spark, small_dir, "behavior_log")
+    log.write.csv(f"{scratch_dir}/log", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    files = spark.readStream.schema(log.schema).csv(f"{scratch_dir}/log")
+    ranked = trending.hot_items_stream(spark, small_dir, work=f"{scratch_dir}/work", log=files)
+    assert_same(ranked, duck_views(small_dir), trending.HOT_ITEMS_SQL)
