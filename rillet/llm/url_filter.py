@@ -7,11 +7,16 @@ addresses.  A blocked address blocks its aliases; an explicit allow takes preced
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from html import unescape
+from urllib.parse import urljoin
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.llm.arrow_text import pieces
 from rillet.llm.components import connected_components
 from rillet.llm.tables import keep, read
 
@@ -21,8 +26,13 @@ RULES = (
     ("allow", "com", "/fr/"), ("block", "com", "/de/"),
 )
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-CANONICAL = r"""(?i)<link[^>]*rel=["']?canonical["']?[^>]*href=["']?([^"'\s>]+)"""
-REFRESH = r"""(?i)<meta[^>]*http-equiv=["']?refresh["']?[^>]*url=([^"'\s>]+)"""
+#: Tags that can name another address; comments and texts that hold no tags are passed over whole.
+TAG = re.compile(
+    r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea)(?=[\s/>]).*?(?:</\1|\Z)|<(link|meta|base)(?=[\s/>])", re.IGNORECASE | re.DOTALL
+)
+ATTRIBUTE = re.compile(r"""[\s/]*([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+REFRESH = re.compile(r"""\s*[\d.]*\s*[;,]?\s*(?:url\s*=\s*)?(?:"([^"]*)|'([^']*)|(.*))""", re.IGNORECASE | re.DOTALL)
+ADDRESS = re.compile(r"[a-z][a-z0-9+.-]*://", re.IGNORECASE)
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -39,13 +49,52 @@ def usual_address(url: Column) -> Column:
     return F.concat(host, F.regexp_replace(path, r"(/index)?(\.html?)?/*$", ""))
 
 
+def named_addresses(url: str, html: str) -> list[str]:
+    """The full addresses that a page names as canonical or forwards to."""
+    base, targets, at = None, [], 0
+    while tag := TAG.search(html, at):
+        at, values = tag.end(), {}
+        while tag[2] and (found := ATTRIBUTE.match(html, at)):
+            at = found.end()
+            values.setdefault(found[1].lower(), unescape(found[2] or found[3] or found[4] or "").strip())
+        kind = (tag[2] or "").lower()
+        if kind == "base" and base is None:
+            base = values.get("href")
+        elif kind == "link" and "canonical" in values.get("rel", "").lower().split():
+            targets.append(values.get("href"))
+        elif kind == "meta" and values.get("http-equiv", "").lower() == "refresh":
+            forward = REFRESH.match(values.get("content", ""))
+            targets.append((forward[1] or forward[2] or forward[3] or "").strip())
+    full = []
+    for target in filter(None, targets):
+        try:
+            full.append(urljoin(urljoin(url, base or ""), target))
+        except ValueError:  # Not an address, such as http://[x
+            continue
+    return [t for t in full if ADDRESS.match(t)]
+
+
+def named_links(pages: DataFrame) -> DataFrame:
+    """(url, target) for every address that a page names as canonical or forwards to."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "html"):
+            both = zip(batch.column("url").to_pylist(), batch.column("html").to_pylist())
+            found = [(url, target) for url, html in both for target in named_addresses(url, html)]
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.string()) for i in (0, 1)], names=["url", "target"])
+
+    naming = pages.where(F.col("url").contains("://") & F.col("html").rlike("(?i)canonical|http-equiv"))
+    return naming.select("url", "html").mapInArrow(run, "url string, target string")
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
-    """(a, b): each URL with its usual address, and with the one its page names or forwards to."""
+    """(a, b): addresses with the usual address of their page.
+
+    Each URL stands with its own usual address and with that of every page it names or
+    forwards to.  The named addresses stand in ``a`` too, whether they were crawled or not.
+    """
     usual = pages.select(F.col("url").alias("a"), usual_address(F.col("url")).alias("b"))
-    named = pages.where(F.col("html").rlike("(?i)canonical|http-equiv")).select(
-        "url", F.explode(F.array(*[F.regexp_extract("html", p, 1) for p in (CANONICAL, REFRESH)])).alias("target")
-    )
-    named = named.where(F.col("target").contains("://")).select(F.col("url").alias("a"), usual_address(F.col("target")).alias("b"))
+    named = named_links(pages).select(F.explode(F.array("url", "target")).alias("a"), usual_address(F.col("target")).alias("b"))
     return usual.unionByName(named).where("b <> ''")
 
 
@@ -59,22 +108,24 @@ def own_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str]])
 
 
 def judge(pages: DataFrame, links: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES) -> DataFrame:
-    """(page_id, host, path, rule, verdict) for every page.
+    """(page_id, host, path, rule, verdict) for every page; ``links`` are those of ``alias_links``.
 
     A page's own longest rule decides.  A page without one is blocked if an alias is blocked
-    by a rule and none is explicitly allowed, and allowed otherwise.  Null URLs and those
+    by a rule and none is explicitly allowed, and allowed otherwise.  Rules hold for all
+    aliases, also for those that are not among the pages.  Null URLs and those
     without ``://`` have no host, no alias and are allowed.  Repeated rows are judged alike,
     other columns are ignored, and empty input gives no rows.
     """
     host, path = host_and_path(F.col("url"))
     rows = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
     rows = keep(rows.withColumn("own", own_rule(F.col("host"), F.col("path"), rules)), "judged-urls")
-    groups = keep(connected_components(links), "url-aliases")
-    decided = (
-        rows.where("own IS NOT NULL").join(groups, F.col("url") == F.col("node"))
-        .groupBy("component").agg(F.min(F.col("own.verdict")).alias("spread"))
-    )
-    spread = groups.join(decided, "component").select(F.col("node").alias("url"), "spread")
+    links = keep(links, "alias-links")
+    groups = connected_components(links)
+    # Only ``a`` holds addresses as written; the usual ones in ``b`` lack parts that rules look at.
+    aliases = links.select(F.col("a").alias("url")).distinct().join(groups, F.col("url") == F.col("node"))
+    aliases = keep(aliases.select("url", "component", own_rule(*host_and_path(F.col("url")), rules)["verdict"].alias("own")), "url-aliases")
+    decided = aliases.where("own IS NOT NULL").groupBy("component").agg(F.min("own").alias("spread"))
+    spread = aliases.join(decided, "component").select("url", "spread")
     return rows.join(spread, "url", "left").select(
         "page_id", "host", "path", F.col("own.rule").alias("rule"),
         F.coalesce("own.verdict", "spread", F.lit("allow")).alias("verdict"),

@@ -133,3 +133,24 @@ def test_blocks_reach_aliases_but_not_allowed_ones(spark):
     }
     everything = url_filter.judge(df, url_filter.alias_links(df)).where("page_id = 2").first()
     assert everything.verdict == "allow"
+
+
+def test_blocks_reach_pages_that_name_an_address_not_crawled(spark):
+    # Made up: every way to name a blocked address, then tags that name none.
+    blocked = [
+        '<link rel="canonical" href="https://shop.example.com/de/1">', "<LINK href='https://shop.example.com/de/1' REL=canonical>",
+        '<link title="a > b" href=https://shop.example.com/de/?a=1&amp;b=2 rel="alternate canonical"/>',
+        '<meta content="0; URL=\'https://shop.example.com/de/1\'" http-equiv="Refresh">', "<meta http-equiv=refresh content='3;url=//shop.example.com/de/1'>",
+        '<link href="/de/1" rel="canonical"><base href="https://shop.example.com/x/">',
+    ]
+    harmless = [
+        '<!-- <link rel="canonical" href="https://shop.example.com/de/1"> -->', '<link rel="canonical" href="http://[x">', '<link rel="canonical">',
+        '<script>"<link rel=canonical href=https://shop.example.com/de/1>"</script>', '<a rel="canonical" href="https://shop.example.com/de/1">',
+        '<meta http-equiv="refresh" content="30">', '<link rel="canonical" href="https://shop.example.com/it/1">',
+    ]
+    pages = [(i, f"https://site{i}.net/a", html) for i, html in enumerate(blocked + harmless)]
+    # Relative to the page's own address; its host has a rule for /de/ only.
+    pages += [(50, "https://shop.example.com/it/2", '<link href="../de/2" rel="canonical">'), (51, "shop.example.com/de/2", "")]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = {r.page_id for r in url_filter.judge(df, url_filter.alias_links(df)).where("verdict = 'block'").collect()}
+    assert got == {*range(len(blocked)), 50}
