@@ -113,6 +113,20 @@ def test_audit_finds_every_fault_and_no_other(spark):
     assert fixity.audit(frame(records), frame(records[::-1])).count() == 0 and fixity.audit(frame([]), frame([])).count() == 0
 
 
+def test_a_lost_record_is_one_fault_though_later_ones_move(spark):
+    # Made up: in each file one record is lost, one damaged right after it, and one added in front.
+    records = [(f, f"{f}/{i}", i, 1000 + i, f"d{i % 7}") for f in (0, 1) for i in range(300)]
+    copy = [(*r[:4], "rot") if r[2] == 6 else r for r in records if r[2] != 5] + [(f, f"{f}/new", -1, 10, "new") for f in (0, 1)]
+    frame = lambda rows: fixity.offsets(spark.createDataFrame(rows, "file long, record_id string, position long, length long, digest string"))
+    got = sorted((r.file, r.fault, r.at, r.expected, r.found) for r in fixity.audit(frame(records), frame(copy)).collect())
+    start = lambda i: sum(range(1000, 1000 + i))
+    assert got == [
+        fault for f in (0, 1) for fault in (
+            (f, "changed", start(6), "1006:d6", "1006:rot"), (f, "missing", start(5), "1005:d5", None), (f, "unexpected", 0, None, "10:new"),
+        )
+    ]
+
+
 def test_components_of_chains_stars_and_loops(spark):
     edges = [(i + 1, i) for i in range(50)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 201), (201, 200), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
