@@ -55,15 +55,17 @@ class CharNet:
         return [d_embed, d_conv, back.sum(0), error @ pooled, np.array([error.sum()])]
 
     def fit(self, windows: list[str], labels: list[bool], least_recall: float = 0.98, steps: int = 400) -> CharNet:
-        """Learn from three quarters of the findings, calibrate and set the threshold on the rest.
+        """Learn from three quarters of each kind, calibrate and set the threshold on the rest.
 
         In half of the examples the surroundings are blanked, so that a secret is also
         known by its own look.  The threshold is the highest that keeps ``least_recall``
-        of the secrets, but never below an even chance.
+        of the secrets, but never below an even chance, which comes first.
         """
         codes, labels = encode(windows), np.array(labels, float)
-        test = np.arange(len(labels)) % 4 == 3
-        if min(labels[~test].sum(), (1 - labels[~test]).sum(), labels[test].sum()) < 1:
+        test = np.zeros(len(labels), bool)
+        for kind in (0, 1):
+            test[np.flatnonzero(labels == kind)[3::4]] = True
+        if min(labels[test].sum(), (1 - labels[test]).sum()) < 1:
             return self
         yes, no = np.flatnonzero(~test & (labels == 1)), np.flatnonzero(~test & (labels == 0))
         first, second = [np.zeros_like(w) for w in self.weights], [np.zeros_like(w) for w in self.weights]
