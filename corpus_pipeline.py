@@ -7,15 +7,22 @@ are written as Parquet and read again, so a lost executor costs no earlier stage
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rillet.llm import decontamination, language_id, mixing, secret_scan, similarity_join
 from rillet.llm.tables import keep, read
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with a recognisable language; texts that are null or have no letter go."""
-    found = language_id.identify(docs, language_id.learn_profiles(docs))
-    return found.where(found["lang_pred"] != language_id.UNKNOWN).select(docs.columns)
+    """Documents with a recognisable language.
+
+    Texts go that are null, have no letter, or match their nearest language less than every
+    labelled document whose language was found, such as those in a script never learned.
+    """
+    found = keep(language_id.identify(docs, language_id.learn_profiles(docs)), "languages")
+    near = found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") > 0))
+    least = near.where("lang = lang_pred").agg(F.min("score")).first()[0]
+    return near.where(F.col("score") >= F.lit(least or 0.0)).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
