@@ -21,16 +21,15 @@ def _byte_values() -> np.ndarray:
     return values
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all white-space separated words, and where each text's words begin and the last end."""
+def _words_in(data: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of every word of ``data``; a word ends at white space and where a text begins."""
     solid = ~np.isin(data, WHITE)
     first = solid.copy()
     first[1:] &= ~solid[:-1]
-    begin = bounds[:-1][bounds[:-1] < len(data)]
     first[begin] = solid[begin]
     starts = np.flatnonzero(first)
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
+        return starts, np.zeros(0, np.uint64)
     place = np.flatnonzero(solid)
     runs = np.searchsorted(place, starts)
     lengths = np.diff(np.append(runs, len(place)))
@@ -38,7 +37,25 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     inside = np.arange(len(place)) - np.repeat(runs, lengths)
     hashes = np.add.reduceat(_byte_values()[data[place]] * powers[inside], runs)
     hashes ^= hashes >> np.uint64(32)
-    return hashes * MIX, np.searchsorted(starts, bounds)
+    return starts, hashes * MIX
+
+
+def word_hashes(data: np.ndarray, bounds: np.ndarray, most: int = 1 << 18) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all white-space separated words, and where each text's words begin and the last end.
+
+    About ``most`` bytes are looked at together, because the arrays for them are forty times as large.
+    """
+    starts, hashes, at = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], 0
+    while at < len(data):
+        end = min(at + most, len(data))
+        while end < len(data) and data[end] not in WHITE:
+            end += 1
+        inner = bounds[np.searchsorted(bounds, at) : np.searchsorted(bounds, end)] - at
+        found, hashed = _words_in(data[at:end], inner)
+        starts.append(found + at)
+        hashes.append(hashed)
+        at = end
+    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), bounds)
 
 
 def _fold(words: np.ndarray, size: int) -> np.ndarray:
