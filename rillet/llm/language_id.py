@@ -24,6 +24,8 @@ UNKNOWN = "und"
 SPACE = 32
 #: Bits of a code point; three fit in a signed 64-bit key.
 BITS = 21
+#: Bytes of text looked at together; the arrays for them are about forty times as large.
+PIECE = 1 << 20
 
 
 def _letters(codes: np.ndarray) -> np.ndarray:
@@ -74,7 +76,7 @@ def learn_profiles(docs: DataFrame, length: int = 300, most_docs: int = 2000) ->
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
+        for batch in pieces(batches, most=PIECE):
             lang = np.array(batch.column("lang").to_pylist(), object)
             grams = list(_grams(batch.column("text")))
             for name in sorted(set(lang)):
@@ -92,12 +94,13 @@ def learn_profiles(docs: DataFrame, length: int = 300, most_docs: int = 2000) ->
     return profiles
 
 
-def identify(docs: DataFrame, profiles: dict[str, list[int]], length: int = 300) -> DataFrame:
+def identify(docs: DataFrame, profiles: dict[str, list[int]], length: int = 300, with_text: bool = True) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (0 to 1, 1 for a perfect match of ranks).
 
     Only ``text`` is looked at.  Null text and text without a letter are ``und`` with score
     0, and so is everything when there are no profiles; of equally near languages the
-    first by name is taken.  Repeated rows are judged alike; other columns are kept, and
+    first by name is taken.  Without ``with_text`` the texts are left out of the result, which spares
+    their way back from Python.  Repeated rows are judged alike; other columns are kept, and
     input columns named like the added ones are replaced.
     """
     docs = docs.drop("lang_pred", "score")
@@ -120,12 +123,13 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]], length: int = 300)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            judged = [judge(keys) for part in pieces(iter([batch])) for keys in _grams(part.column("text"))]
+            judged = [judge(keys) for part in pieces(iter([batch]), most=PIECE) for keys in _grams(part.column("text"))]
             added = [pa.array([j[0] for j in judged], pa.string()), pa.array([j[1] for j in judged], pa.float64())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=[*batch.schema.names, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *added], names=[*kept, "lang_pred", "score"])
 
+    kept = [c for c in docs.columns if with_text or c != "text"]
     added = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, *added]))
+    return docs.mapInArrow(run, T.StructType([*(docs.schema[c] for c in kept), *added]))
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -137,5 +141,5 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document, learned from two thirds of them."""
     docs = read(spark, data_dir, "documents")
     profiles = learn_profiles(docs.where(~is_held_out(F.col("doc_id"))))
-    found = identify(docs.select("doc_id", "text"), profiles)
+    found = identify(docs.select("doc_id", "text"), profiles, with_text=False)
     return found.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
