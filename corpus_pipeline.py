@@ -17,12 +17,15 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """Documents with a recognisable language.
 
     Texts go that are null, have no letter, or match their nearest language less than every
-    labelled document whose language was found, such as those in a script never learned.
+    labelled document whose language was found, such as those in a script never learned.  Rows
+    with the same id go together.
     """
-    found = keep(language_id.identify(docs, language_id.learn_profiles(docs)), "languages")
-    near = found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") > 0))
-    least = near.where("lang = lang_pred").agg(F.min("score")).first()[0]
-    return near.where(F.col("score") >= F.lit(least or 0.0)).select(docs.columns)
+    profiles = language_id.learn_profiles(docs)
+    found = keep(language_id.identify(docs.select("doc_id", "lang", "text"), profiles, with_text=False), "languages")
+    near = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") > 0)
+    least = found.where(near & (F.col("lang") == F.col("lang_pred"))).agg(F.min("score")).first()[0]
+    strange = keep(found.where(~near | (F.col("score") < F.lit(least or 0.0))).select(F.col("doc_id").alias("strange")), "unknown-languages")
+    return docs.join(strange, F.col("doc_id").eqNullSafe(F.col("strange")), "left_anti")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
