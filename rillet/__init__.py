@@ -6,4 +6,11 @@ allows it.  Ready-made jobs live in :mod:`rillet.plans`, stream runners in
 :mod:`rillet.streaming`.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Python functions that run on executors travel by value, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillet.functions.parsing import parse_game_log as parse_line
+from rillet.operators.accumulate import Accumulator, running
 from rillet.operators.aggregates import group_sum
 from rillet.operators.windows import top_n_per_window
 from rillet.sinks.text import write_tuples
@@ -145,6 +146,77 @@ def score_leaderboard(spark: SparkSession, data_dir: str, top_n: int = 10) -> Da
     return ranked.select("team", F.col("rank").cast("int").alias("rank"), "user", "total")
 
 
+class Standing(Accumulator):
+    """Total score per team; the result names the teams that share the highest one."""
+
+    result = "struct<total: long, teams: array<string>>"
+
+    def start(self) -> dict:
+        return {}
+
+    def add(self, state: dict, scores: list[dict]) -> dict:
+        for score in scores:
+            state[score["team"]] = state.get(score["team"], 0) + score["total"]
+        return state
+
+    def merge(self, left: dict, right: dict) -> dict:
+        return {team: left.get(team, 0) + right.get(team, 0) for team in left | right}
+
+    def finish(self, state: dict) -> dict:
+        best = max(state.values())
+        return {"total": best, "teams": sorted((t for t, total in state.items() if total == best), key=str.encode)}
+
+
+class Leader(Accumulator):
+    """Who leads, and who led one step before, when a leader who is still among the best stays.
+
+    The leader after some steps depends on the one before them.  So the state is a function:
+    a team's successor if it leads before, and another one for all other teams.  Functions of
+    neighbouring steps can be merged without knowing who led first.
+    """
+
+    result = "struct<leader: string, before: string>"
+
+    def start(self) -> tuple:
+        return None, None
+
+    def add(self, state: tuple, teams: list[str]) -> tuple:
+        return self.merge(state, (None, ({team: team for team in teams}, teams[0])))
+
+    def merge(self, left: tuple, right: tuple) -> tuple:
+        return self._after(left[1], right[0]) if right[1] else left[0], self._after(left[1], right[1])
+
+    @staticmethod
+    def _after(first: tuple | None, then: tuple | None) -> tuple | None:
+        if first is None or then is None:
+            return then or first
+        follow = lambda team: then[0].get(team, then[1])
+        return {team: follow(successor) for team, successor in first[0].items()}, follow(first[1])
+
+    def finish(self, state: tuple) -> dict:
+        before, now = state
+        return {"leader": now[1], "before": before and before[1]}
+
+
+def leader_changes(records: DataFrame, chunk: int = 3_600_000) -> DataFrame:
+    """``(ts, team, total, overtaken)`` for every ``ts`` of ``records`` (team, score, ts) at which another team takes the lead.
+
+    All records of one ``ts`` count at once.  Of several teams with the highest total the present leader stays, or
+    else the first by name leads.  Time is cut into pieces of ``chunk`` milliseconds, worked on side by side.
+    """
+    steps = records.groupBy("ts", "team").agg(F.sum(F.col("score").cast("long")).alias("total"))
+    steps = steps.groupBy("ts").agg(F.collect_list(F.struct("team", "total")).alias("scores"))
+    standings = running(steps, [], "ts", ["scores"], Standing(), "best", chunk).select("ts", "best.*")
+    led = running(standings, [], "ts", ["teams"], Leader(), "led", chunk)
+    changed = led.where(~F.col("led.leader").eqNullSafe(F.col("led.before")))
+    return changed.select("ts", F.col("led.leader").alias("team"), "total", F.col("led.before").alias("overtaken"))
+
+
+def lead_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every moment of the game at which another team takes the lead in total score."""
+    return leader_changes(valid_records(spark, data_dir))
+
+
 # DuckDB statements that state the same results, used by the tests.
 PARSED_SQL = r"""
 WITH p AS (

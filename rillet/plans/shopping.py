@@ -7,9 +7,12 @@ very active user nor the whole log is ordered by one task.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rillet.operators.accumulate import Accumulator, aggregate
 from rillet.operators.windows import top_n_per_window
 from rillet.plans.trending import PANE_SECONDS, WINDOW_PANES, page_views
 from rillet.sources.tables import read_table
@@ -83,7 +86,45 @@ def hot_items_late_report(spark: SparkSession, data_dir: str, lateness: int = 0)
     return report.select(F.timestamp_seconds("end").alias("window_end"), "kept", "dropped", needed.alias("lateness_needed"))
 
 
+class ActiveDays(Accumulator):
+    """The days on which something happened, and their longest run without a gap (the earliest of equally long ones)."""
+
+    result = "struct<days: int, streak: int, since: date>"
+
+    def start(self) -> set:
+        return set()
+
+    def add(self, state: set, day: date) -> set:
+        state.add(day.toordinal())
+        return state
+
+    def merge(self, left: set, right: set) -> set:
+        return left | right
+
+    def finish(self, state: set) -> dict:
+        longest, since, length = 0, None, 0
+        for day in sorted(state):
+            length = length + 1 if day - 1 in state else 1
+            if length > longest:
+                longest, since = length, day - length + 1
+        return {"days": len(state), "streak": longest, "since": date.fromordinal(since)}
+
+
+def visit_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every user, the number of days (UTC) with any activity and the longest run of days in a row."""
+    visits = read_table(spark, data_dir, "behavior_log").select("user_id", F.to_date(F.timestamp_seconds("ts")).alias("day"))
+    return aggregate(visits, "user_id", ["day"], ActiveDays(), "found").select("user_id", "found.*")
+
+
 # DuckDB statements that state the same results, used by the tests.
+VISIT_STREAKS_SQL = """
+WITH d AS (SELECT DISTINCT user_id, CAST(make_timestamp(ts * 1000000) AS DATE) AS day FROM behavior_log),
+g AS (SELECT user_id, day, day - CAST(row_number() OVER (PARTITION BY user_id ORDER BY day) AS INTEGER) AS run FROM d),
+runs AS (SELECT user_id, count(*) AS streak, min(day) AS since FROM g GROUP BY user_id, run)
+SELECT user_id, CAST(sum(streak) AS INTEGER) AS days, CAST(max(streak) AS INTEGER) AS streak, arg_max(since, (streak, -epoch(since))) AS since
+FROM runs GROUP BY user_id
+"""
+
 ABANDONED_CARTS_SQL = """
 WITH carts AS (SELECT user_id, item_id, max(ts) AS ts FROM behavior_log WHERE behavior = 'cart' GROUP BY 1, 2)
 SELECT user_id, item_id, make_timestamp(ts * 1000000) AS carted_at FROM carts c
