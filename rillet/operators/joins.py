@@ -8,10 +8,12 @@ sort-merges, splitting skewed partitions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rillet.operators.windows import _seconds
 
@@ -79,6 +81,31 @@ def window_cogroup(left: DataFrame, right: DataFrame, key: str, time_col: str, s
     )
 
 
+def cogroup(left: DataFrame, right: DataFrame, keys: str | Sequence[str], function: Callable[[dict, pa.Table, pa.Table], pa.Table],
+            schema: str, time_col: str | None = None, size: str | None = None) -> DataFrame:
+    """What ``function(key, left rows, right rows)`` makes of every key that either side has.
+
+    The side without the key is an empty table.  ``keys`` are columns of both sides, and null is a
+    key like any other.  With ``size`` the rows are also grouped by tumbling windows of
+    ``time_col``, and ``key`` has their ``window_start`` and ``window_end``.  The result has the columns
+    of ``schema``, in any order.
+
+    One task holds all rows of one key, so aggregate them first where a key can have very many.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    names = list(T.StructType.fromDDL(schema).names)
+    sides = [left, right]
+    if size:
+        window = F.window(time_col, size)
+        sides = [side.withColumn("__w", window).withColumns({"window_start": F.col("__w.start"), "window_end": F.col("__w.end")}).drop("__w") for side in sides]
+        keys += ["window_start", "window_end"]
+
+    def run(key: tuple, one: pa.Table, other: pa.Table) -> pa.Table:
+        return function({name: value.as_py() for name, value in zip(keys, key)}, one, other).select(names)
+
+    return sides[0].groupBy(*keys).cogroup(sides[1].groupBy(*keys)).applyInArrow(run, schema)
+
+
 def interval_join(left: DataFrame, right: DataFrame, key: str, time_col: str, lower: str, upper: str,
                   left_cols: Sequence[str] = (), right_cols: Sequence[str] = (), parts: int = 4) -> DataFrame:
     """Pair left and right rows of equal key with ``right.t`` in ``[left.t + lower, left.t + upper]``.

@@ -8,12 +8,15 @@ serves a stream of requested ids.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.parsing import parse_pairs, parse_tuple_text
-from rillet.operators.joins import equi_join, lookup_join
+from rillet.operators.joins import cogroup, equi_join, lookup_join
 from rillet.session import run_dir
 from rillet.sinks.text import write_tuples
 from rillet.sources.tables import read_table, stream_table
@@ -73,6 +76,39 @@ def stock_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.groupBy("id").agg(F.sum(F.col("number").cast("bigint")).alias("total"), F.count(F.lit(1)).alias("lines"))
 
 
+GAPS = "id string, price_lines bigint, stock_lines bigint, prices bigint, likely_id string"
+
+
+def _gaps(key: dict, prices: pa.Table, stock: pa.Table) -> pa.Table:
+    """Rows for the ids of one spelling that the files disagree about."""
+    priced = {row["id"]: row for row in prices.to_pylist()}
+    stocked = {row["id"]: row["lines"] for row in stock.to_pylist()}
+    found = []
+    for name in priced.keys() | stocked.keys():
+        price = priced.get(name, {"lines": 0, "prices": 0})
+        only = (name in priced) != (name in stocked)
+        if only or price["prices"] > 1:
+            others = stocked if name in priced else priced
+            likely = min(others, default=None) if only else None
+            found.append((name, price["lines"], stocked.get(name, 0), price["prices"], likely))
+    columns = list(zip(*found)) or [()] * 5
+    types = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string()]
+    return pa.table([pa.array(c, t) for c, t in zip(columns, types)], names=["id", "price_lines", "stock_lines", "prices", "likely_id"])
+
+
+def product_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that are in only one of the price and stock files, or have several prices.
+
+    ``likely_id`` is the id in the other file that differs only in the case of its ASCII letters.
+    Lines are counted per id first, so a task sees one row for each spelling of an id.
+    """
+    prices = parse_id_numbers(read_table(spark, data_dir, "price_lines"), "price")
+    prices = prices.groupBy("id").agg(F.count(F.lit(1)).alias("lines"), F.countDistinct("price").alias("prices"))
+    stock = parse_id_numbers(read_table(spark, data_dir, "stock_lines"), "number").groupBy("id").agg(F.count(F.lit(1)).alias("lines"))
+    lower = F.translate("id", ascii_uppercase, ascii_lowercase)
+    return cogroup(prices.withColumn("spelling", lower), stock.withColumn("spelling", lower), "spelling", _gaps, GAPS)
+
+
 def answer_requests(requests: DataFrame, joined: DataFrame) -> DataFrame:
     """``(request, id, price, number)`` for each request and each joined row with that id.
 
@@ -125,6 +161,20 @@ PRODUCT_JOIN_SQL = f"WITH {_PAIRS} SELECT p.id, p.price, s.number FROM prices p
 
 STOCK_TOTALS_SQL = f"WITH {_PAIRS} SELECT id, CAST(sum(number) AS BIGINT) AS total, count(*) AS lines FROM stock GROUP BY id"
 
+PRODUCT_GAPS_SQL = f"""
+WITH {_PAIRS},
+p AS (SELECT id, count(*) AS lines, count(DISTINCT price) AS prices FROM prices GROUP BY id),
+s AS (SELECT id, count(*) AS lines FROM stock GROUP BY id),
+spelled AS (SELECT id, translate(id, '{ascii_uppercase}', '{ascii_lowercase}') AS low, 'p' AS file FROM p
+            UNION ALL SELECT id, translate(id, '{ascii_uppercase}', '{ascii_lowercase}'), 's' FROM s),
+nearest AS (SELECT low, file, min(id) AS id FROM spelled GROUP BY 1, 2)
+SELECT id, coalesce(p.lines, 0) AS price_lines, coalesce(s.lines, 0) AS stock_lines, coalesce(p.prices, 0) AS prices,
+       CASE WHEN p.id IS NULL OR s.id IS NULL THEN
+         (SELECT n.id FROM nearest n WHERE n.low = translate(coalesce(p.id, s.id), '{ascii_uppercase}', '{ascii_lowercase}')
+            AND n.file = CASE WHEN p.id IS NULL THEN 'p' ELSE 's' END) END AS likely_id
+FROM p FULL JOIN s USING (id) WHERE p.id IS NULL OR s.id IS NULL OR p.prices > 1
+"""
+
 PRODUCT_LOOKUP_SQL = f"""
 WITH {_PAIRS}, joined AS (SELECT p.id, p.price, s.number FROM prices p JOIN stock s ON p.id = s.id)
 SELECT r.value AS request, j.id, j.price, j.number FROM lookup_ids r JOIN joined j ON r.value = j.id
