@@ -7,12 +7,16 @@ branch on ``df.isStreaming``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql import Window
 
+from rillet.streaming.state import buffer_until
+
 
 def event_time(df: DataFrame, column: str, unit: str = "s", out: str = "event_time", lateness: str | None = None) -> DataFrame:
     """Add an event-time timestamp from epoch ``s``/``ms``/``us`` numbers or a timestamp.
@@ -72,16 +76,23 @@ def tumbling_agg(df: DataFrame, keys: Sequence[str], time_col: str, size: str, *
                           *[c for c in grouped.columns if c not in ("w", *keys)])
 
 
-def tumbling_apply(df: DataFrame, keys: Sequence[str], time_col: str, size: str, fn, schema: str) -> DataFrame:
-    """Call ``fn`` on all records of each key and tumbling window (batch input).
+def tumbling_apply(df: DataFrame, keys: Sequence[str], time_col: str, size: str, fn: Callable[[pd.DataFrame], pd.DataFrame],
+                   schema: str | T.StructType) -> DataFrame:
+    """Call ``fn`` on all records of each key and tumbling window.
 
     ``fn(pdf)`` gets the group's rows as a pandas frame, with ``window_start``
     and ``window_end`` added, and returns rows of ``schema``.  Prefer a built-in
     aggregate when one fits: this path moves every record of a group to one
     Python worker.
+
+    On a stream with a watermark the rows wait in the state store until their window closes, and ``fn``
+    is called once for it.  Start such a query with ``start_append(..., keeps_lists=True)``.
     """
     with_window = tumbling(df, time_col, size)
-    return with_window.groupBy(*keys, "window_start", "window_end").applyInPandas(fn, schema)
+    group = [*keys, "window_start", "window_end"]
+    if df.isStreaming:
+        return buffer_until(with_window, group, "window_end", lambda key, rows: fn(rows), schema, with_window.columns)
+    return with_window.groupBy(*group).applyInPandas(fn, schema)
 
 
 def tumbling_all(df: DataFrame, time_col: str, size: str, value: str, order: Sequence[str], count_col: str | None = None) -> DataFrame:

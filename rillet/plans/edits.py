@@ -8,16 +8,19 @@ so state holds only recent ids.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from rillet.operators.aggregates import running_sum
 from rillet.operators.windows import top_n_per_window
 from rillet.session import run_dir
 from rillet.sources.tables import read_table, stream_table
-from rillet.streaming.runner import read_batches, read_latest, run_available, start_changelog
+from rillet.streaming.runner import read_batches, read_latest, run_available, start_append, start_changelog, until_end_of_input
 from rillet.streaming.running import start_running_totals
+from rillet.streaming.state import in_time_order
 
 
 EDIT_COLUMNS = ["edit_id", "ts", "user_name", "byte_diff"]
@@ -137,6 +140,48 @@ def running_edit_bytes_stream(spark: SparkSession, data_dir: str, lateness: str
     return read_batches(spark, base + "/out", schema).select("edit_id", "user_name", "total")
 
 
+ALERTS = T.StructType([
+    T.StructField("title", T.StringType()), T.StructField("alerted_at", T.TimestampType()), T.StructField("edit_id", T.LongType()),
+    T.StructField("users", T.LongType()), T.StructField("edits", T.LongType())])
+
+
+def page_alerts(edits: DataFrame, users: int = 3, within: str = "10 minutes", quiet: str = "60 minutes") -> DataFrame:
+    """An alert when ``users`` different users edit a title ``within`` some time, then none for a ``quiet`` time.
+
+    ``edits`` is a stream with a watermark on ``ts``.  A title's state holds its recent edits and the time of its last
+    alert.  Equal ``edit_id`` are deliveries of one edit.
+    """
+    span, pause = pd.Timedelta(within), pd.Timedelta(quiet)
+
+    def step(key: tuple, state: tuple | None, rows: pd.DataFrame) -> tuple[tuple, pd.DataFrame]:
+        recent, alerted = state or ([], None)
+        found = []
+        for row in rows.drop_duplicates("edit_id").itertuples():
+            recent = [edit for edit in recent if row.ts - edit[0] < span] + [(row.ts, row.user_name)]
+            names = {name for _, name in recent}
+            if len(names) >= users and (alerted is None or row.ts - alerted >= pause):
+                alerted = row.ts
+                found.append((key[0], row.ts, row.edit_id, len(names), len(recent)))
+        return (recent, alerted), pd.DataFrame(found, columns=ALERTS.names)
+
+    return in_time_order(edits.select("title", "ts", "edit_id", "user_name"), "title", "ts", ["ts", "edit_id"], step, ALERTS)
+
+
+def start_page_edit_alerts(spark: SparkSession, data_dir: str, work: str, lateness: str = "1 minute", every: str | None = None,
+                           ended: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Write alerts to ``{work}/out``; see :func:`rillet.plans.feeds.start_feed_transcript` for the parameters."""
+    edits = stream_table(spark, data_dir, "edit_events", max_files_per_trigger)
+    edits = until_end_of_input(edits, "ts", lateness, work + "/end-of-input", ended)
+    return start_append(page_alerts(edits), work + "/out", work + "/checkpoint", keeps_lists=True, every=every)
+
+
+def page_edit_alerts(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Moments at which three users had edited the same page within ten minutes, at most one an hour for each page."""
+    base = work or run_dir(spark, "page-edit-alerts")
+    run_available(start_page_edit_alerts(spark, data_dir, base, ended=True))
+    return spark.read.schema(ALERTS).parquet(base + "/out")
+
+
 # DuckDB statements that state the same results, used by the tests.
 _DISTINCT = "d AS (SELECT DISTINCT edit_id, ts, user_name, byte_diff FROM edit_events)"
 

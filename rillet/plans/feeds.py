@@ -12,9 +12,11 @@ the same ``work`` resumes from the saved progress.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from rillet.functions.text import normalized_words, raw_tokens, words
 from rillet.operators.aggregates import running_count
@@ -22,10 +24,11 @@ from rillet.operators.joins import interval_join as pair_within
 from rillet.operators.joins import window_cogroup as cogroup_counts
 from rillet.operators.joins import window_join as pair_in_window
 from rillet.operators.windows import tumbling_all as last_and_count
+from rillet.operators.windows import tumbling_apply
 from rillet.session import run_dir
 from rillet.sinks.text import render_tuple
 from rillet.sources.tables import read_table, stream_table
-from rillet.streaming.runner import read_batches, read_latest, run_available, start_append, start_changelog
+from rillet.streaming.runner import read_batches, read_latest, run_available, start_append, start_changelog, until_end_of_input
 from rillet.streaming.running import start_running_totals
 from rillet.streaming.state import running_totals_by_key
 
@@ -304,7 +307,48 @@ def feed_archive(spark: SparkSession, data_dir: str, work: str | None = None) ->
     return spark.read.text(base + "/archive").select(F.col("value").alias("line"))
 
 
+# --- transcript ----------------------------------------------------------------------------------
+
+TRANSCRIPT = T.StructType([
+    T.StructField("window_start", T.TimestampType()), T.StructField("turn", T.IntegerType()),
+    T.StructField("stream", T.StringType()), T.StructField("text", T.StringType())])
+
+
+def turns(lines: pd.DataFrame) -> pd.DataFrame:
+    """The lines of one window in order, neighbouring ones of the same stream joined."""
+    lines = lines.sort_values(["ts", "seq"])
+    turn = (lines["stream"] != lines["stream"].shift()).cumsum().astype("int32").rename("turn")
+    joined = lines.groupby(["window_start", turn, "stream"], sort=True)["value"].agg("\n".join)
+    return joined.rename("text").reset_index()
+
+
+def start_feed_transcript(spark: SparkSession, data_dir: str, work: str, size: str = "1 minute", lateness: str = "10 seconds",
+                          every: str | None = None, ended: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Write each window's transcript to ``{work}/out`` when it closes.
+
+    The query processes what has landed, or keeps looking for new lines ``every`` so often until it is
+    stopped.  If the feeds have ``ended``, all their windows close.
+    """
+    lines = stream_table(spark, data_dir, "feed_lines", max_files_per_trigger)
+    lines = until_end_of_input(lines, "ts", lateness, work + "/end-of-input", ended)
+    return start_append(tumbling_apply(lines, [], "ts", size, turns, TRANSCRIPT), work + "/out", work + "/checkpoint", keeps_lists=True, every=every)
+
+
+def feed_transcript(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """A readable transcript of the two live feeds, minute by minute, with each side's neighbouring lines joined."""
+    base = work or run_dir(spark, "feed-transcript")
+    run_available(start_feed_transcript(spark, data_dir, base, ended=True))
+    return spark.read.schema(TRANSCRIPT).parquet(base + "/out")
+
+
 # DuckDB statements that state the same results, used by the tests.
+FEED_TRANSCRIPT_SQL = """
+WITH l AS (SELECT *, date_trunc('minute', ts::TIMESTAMP) AS window_start FROM feed_lines),
+s AS (SELECT *, stream IS DISTINCT FROM lag(stream) OVER w AS starts FROM l WINDOW w AS (PARTITION BY window_start ORDER BY ts, seq)),
+t AS (SELECT *, CAST(sum(CAST(starts AS INTEGER)) OVER (PARTITION BY window_start ORDER BY ts, seq) AS INTEGER) AS turn FROM s)
+SELECT window_start, turn, stream, string_agg(value, chr(10) ORDER BY ts, seq) AS text FROM t GROUP BY 1, 2, 3
+"""
+
 _WORDS = """
 words AS (
   SELECT seq, stream, ts, unnest(m) AS word, unnest(range(0, len(m))) AS pos

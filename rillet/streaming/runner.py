@@ -23,13 +23,14 @@ reaches the output.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rillet.streaming.folders import committed_slots, make_dirs, new_attempt
 
@@ -55,6 +56,22 @@ def land_end_marker(spark: SparkSession, folder: str, schema: T.StructType, *row
     spark.createDataFrame(values, schema).coalesce(1).write.mode("append").parquet(folder)
 
 
+#: Later than any real event.
+END_OF_INPUT = dt.datetime(9999, 12, 30)
+
+
+def until_end_of_input(stream: DataFrame, time_col: str, lateness: str, folder: str, ended: bool) -> DataFrame:
+    """``stream`` with a watermark on ``time_col``; if it has ``ended``, no more rows will come.
+
+    An end-of-input marker is then landed in ``folder``.  It moves the watermark past all real rows, and
+    is left out before any other step sees it.  The folder belongs to the query's inputs on every run.
+    """
+    marker = end_marker_source(stream.sparkSession, folder, stream.schema)
+    if ended:
+        land_end_marker(stream.sparkSession, folder, stream.schema, {time_col: END_OF_INPUT})
+    return stream.unionByName(marker).withWatermark(time_col, lateness).where(F.col(time_col) < F.lit(END_OF_INPUT - dt.timedelta(days=1)))
+
+
 def run_available(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` query to finish, raising its error if it failed."""
     query.awaitTermination()
@@ -64,40 +81,58 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
 
 
 @contextmanager
-def _without_trailing_eviction(spark: SparkSession, skip: bool):
-    """Skip the state-eviction batch that follows the data of a finite replay.
+def _started_with(spark: SparkSession, **settings: str | None):
+    """Session settings for a stream that is started inside; None leaves a setting alone.
 
-    A stream copies its session settings when it starts, so the setting is set
-    only around ``start()`` and restored right after.  Eviction still happens
-    at the next run's first batch; it never changes update-mode results or
-    inner-join matches, only how long their state is kept.
+    A stream copies its session's settings when it starts, so they are restored right after.
     """
-    key = "spark.sql.streaming.noDataMicroBatches.enabled"
-    if not skip:
-        yield
-        return
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
+    names = {"eviction": "spark.sql.streaming.noDataMicroBatches.enabled", "store": "spark.sql.streaming.stateStore.providerClass"}
+    wanted = {names[k]: v for k, v in settings.items() if v is not None}
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+#: The state store that lists and timers need.  It appends to a list without reading it.
+LIST_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _no_eviction(skip: bool) -> str | None:
+    """Skip the state-eviction batch that follows the data of a finite replay.
+
+    Eviction still happens at the next run's first batch; it never changes update-mode
+    results or inner-join matches, only how long their state is kept.
+    """
+    return "false" if skip else None
+
+
+def trigger(writer: DataStreamWriter, every: str | None, available_now: bool = True) -> DataStreamWriter:
+    """Look for new input ``every`` so often until the query is stopped, or else once."""
+    if every:
+        return writer.trigger(processingTime=every)
+    return writer.trigger(availableNow=True) if available_now else writer
 
 
 def start_append(df: DataFrame, path: str, checkpoint: str, available_now: bool = True, fmt: str = "parquet",
-                 closes_windows: bool = True) -> StreamingQuery:
+                 closes_windows: bool = True, keeps_lists: bool = False, every: str | None = None) -> StreamingQuery:
     """Append every emitted row to files under ``path``.
 
+    With ``every``, such as ``"5 seconds"``, the query keeps looking for new input until it is stopped.
+    Pass ``keeps_lists=True`` for operators that buffer rows in the state store.
+
     Pass ``closes_windows=False`` when rows don't wait for the watermark (an
     inner stream-stream join emits a pair when it is found), so a finite replay
     needn't run the final eviction batch.
     """
     w = df.writeStream.format(fmt).outputMode("append").option("path", path).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w
-    with _without_trailing_eviction(df.sparkSession, available_now and not closes_windows):
+    w = trigger(w, every, available_now)
+    skip = available_now and not every and not closes_windows
+    with _started_with(df.sparkSession, eviction=_no_eviction(skip), store=LIST_STORE if keeps_lists else None):
         return w.start()
 
 
@@ -109,12 +144,12 @@ def _batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None)
     return write
 
 
-def start_changelog(df: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_changelog(df: DataFrame, path: str, checkpoint: str, available_now: bool = True, every: str | None = None) -> StreamingQuery:
     """Write an update-mode aggregate's changes, one folder per micro-batch."""
     w = (df.writeStream.outputMode("update").foreachBatch(_batch_writer(path, None))
          .option("checkpointLocation", checkpoint))
-    w = w.trigger(availableNow=True) if available_now else w
-    with _without_trailing_eviction(df.sparkSession, available_now):
+    w = trigger(w, every, available_now)
+    with _started_with(df.sparkSession, eviction=_no_eviction(available_now and not every)):
         return w.start()
 
 

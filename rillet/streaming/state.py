@@ -12,12 +12,17 @@ rows over many tasks instead.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
+from typing import Any
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
@@ -51,49 +56,107 @@ def running_totals_by_key(
     )
 
 
+def _grouped(df: DataFrame, keys: Sequence[str], time_ms: Column) -> GroupedData:
+    """``df`` by ``keys``, with ``time_ms`` as last column.
+
+    Stateful processors get rows as named tuples, which change some names, so columns are numbered on their way.
+    """
+    numbered = df.select(*[F.col(name).alias(f"c{i}") for i, name in enumerate(df.columns)], time_ms.alias("time_ms"))
+    return numbered.groupBy(*[f"c{df.columns.index(key)}" for key in keys])
+
+
+class _UntilClosed(StatefulProcessor):
+    """Appends a key's rows to a list and sets a timer; when it goes off, the rows are handed on and forgotten."""
+
+    def __init__(self, names: Sequence[str], columns: Sequence[str], fire: Callable[[tuple, pd.DataFrame], pd.DataFrame]) -> None:
+        self.names, self.columns, self.fire = [*names, "time_ms"], list(columns), fire
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        # One entry for each batch of rows: earlier ones are neither read nor written again.
+        self.parts = handle.getListState("parts", "rows binary")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        for part in rows:
+            self.parts.appendValue((pickle.dumps(part.set_axis(self.names, axis=1)[self.columns]),))
+            self.handle.registerTimer(int(part["time_ms"].iloc[0]) + 1)
+        return iter([])
+
+    def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([pickle.loads(part) for (part,) in self.parts.get()], ignore_index=True)
+        self.parts.clear()
+        yield self.fire(key, rows)
+
+
 def buffer_until(
     df: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     fire_at: str,
     fire: Callable[[tuple, pd.DataFrame], pd.DataFrame],
-    output_schema: str,
-    buffer_schema: str,
+    output_schema: str | T.StructType,
+    columns: Sequence[str],
 ) -> DataFrame:
     """Buffer each key's rows until event time passes ``fire_at``, then hand them to ``fire``.
 
-    ``df`` must be a stream with a watermark.  Rows of a key are appended to its
-    state, and a timer is set one millisecond after the key's ``fire_at`` (a
-    timestamp column, the same for all rows of a key, such as a window end).
-    When the watermark passes the timer, ``fire(key, rows)`` receives the
-    buffered rows (the ``buffer_schema`` columns) as a pandas frame and returns
-    the output frame; the buffer is then cleared.  One key's buffer lives in one
-    state row, so this suits keys with few rows, such as a top-N candidate list
-    per window.
-    """
-    fields = [x.strip().split(None, 1) for x in buffer_schema.split(",")]
-    cols = [name for name, _ in fields]
-    state_schema = ", ".join(f"{name} array<{typ}>" for name, typ in fields) + ", fire_ms long"
-    timed = df.withColumn("__fire_ms", F.unix_millis(F.col(fire_at)))
+    ``df`` must be a stream with a watermark, and ``fire_at`` a timestamp column that is the same for
+    all rows of a key, such as a window end.  When the watermark passes it, ``fire(key, rows)`` gets
+    the buffered ``columns`` as a pandas frame and returns the output frame.  Each micro-batch only
+    appends its own rows.  One task holds a key's rows when they are handed on.
 
-    def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            saved = state.get
-            rows = pd.DataFrame({c: list(saved[i]) for i, c in enumerate(cols)})
-            state.remove()
-            yield fire(k, rows)
-        else:
-            new = pd.concat(list(batches), ignore_index=True)
-            fire_ms = int(new["__fire_ms"].iloc[0])
-            new = new[cols]
-            if state.exists:
-                saved = state.get
-                old = pd.DataFrame({c: list(saved[i]) for i, c in enumerate(cols)})
-                new = pd.concat([old, new], ignore_index=True)
-            state.update(tuple(new[c].tolist() for c in cols) + (fire_ms,))
-            state.setTimeoutTimestamp(fire_ms + 1)
-
-    return timed.groupBy(key).applyInPandasWithState(step, output_schema, state_schema, "append",
-                                                     GroupStateTimeout.EventTimeTimeout)
+    Start the query with ``start_append(..., keeps_lists=True)``.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    rows = _grouped(df, keys, F.unix_millis(F.col(fire_at)))
+    return rows.transformWithStateInPandas(_UntilClosed(df.columns, columns, fire), output_schema, "Append", "EventTime")
+
+
+class _InOrder(StatefulProcessor):
+    """Keeps a key's rows until event time has passed them, then hands them on in order with the key's state."""
+
+    def __init__(self, names: Sequence[str], order: Sequence[str], step: Callable) -> None:
+        self.names, self.order, self.step = [*names, "time_ms"], list(order), step
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.parts = handle.getListState("parts", "rows binary")
+        self.state = handle.getValueState("state", "value binary")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        for part in rows:
+            self.parts.appendValue((pickle.dumps(part.set_axis(self.names, axis=1)),))
+            self.handle.registerTimer(int(part["time_ms"].min()) + 1)
+        return iter([])
+
+    def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
+        parts = [pickle.loads(part) for (part,) in self.parts.get()]
+        if not parts:  # an earlier timer of this micro-batch has taken them
+            return
+        rows = pd.concat(parts, ignore_index=True)
+        due = rows["time_ms"] < timerValues.getCurrentWatermarkInMs()
+        self.parts.clear()
+        if not due.all():
+            later = rows[~due]
+            self.parts.appendValue((pickle.dumps(later),))
+            self.handle.registerTimer(int(later["time_ms"].min()) + 1)
+        saved = self.state.get()
+        state, found = self.step(key, pickle.loads(saved[0]) if saved else None, rows[due].sort_values(self.order, kind="stable"))
+        self.state.update((pickle.dumps(state),))
+        yield found
+
+
+def in_time_order(df: DataFrame, key: str | Sequence[str], time_col: str, order: Sequence[str],
+                  step: Callable[[tuple, Any, pd.DataFrame], tuple[Any, pd.DataFrame]], output_schema: str | T.StructType) -> DataFrame:
+    """Each key's rows in the order of event time, however late they came, with a state of one's own.
+
+    ``df`` must be a stream with a watermark on ``time_col``.  Once the watermark has passed some rows of a
+    key, ``step(key, state, rows)`` gets them sorted by ``order``, which has to begin with ``time_col``, and
+    returns the new state (any object that can be pickled, None at first) and the output frame.
+
+    Start the query with ``start_append(..., keeps_lists=True)``.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    rows = _grouped(df, keys, F.unix_millis(F.col(time_col)))
+    return rows.transformWithStateInPandas(_InOrder(df.columns, order, step), output_schema, "Append", "EventTime")
 
 
 def running_fold_by_key(

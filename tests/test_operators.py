@@ -10,7 +10,7 @@ from rillet.operators import aggregates, joins, layout, transforms, windows
 from rillet.sinks.text import preview, render_record, write_text_stream
 from rillet.sources import delimited, from_rows, read_text_stream, sequence
 from rillet.sources.tables import SCHEMAS
-from rillet.streaming.runner import run_available
+from rillet.streaming.runner import run_available, start_append
 from rillet.streaming.state import buffer_until
 
 
@@ -157,10 +157,10 @@ def test_csv_stream_and_text_stream_sink(spark, scratch_dir):
 
 
 def test_preview_renders_records(spark, capsys):
-    df = spark.createDataFrame([(20160001, "Ann", 20)], "id long, name string, age int")
-    assert df.select(render_record(df, "Student").alias("r")).first().r == "Student{id:20160001, name:Ann, age:20}"
+    df = spark.createDataFrame([(88, "Ida", 31)], "id long, name string, age int")
+    assert df.select(render_record(df, "Student").alias("r")).first().r == "Student{id:88, name:Ida, age:31}"
     preview(df, name="Student")
-    assert "Student{id:20160001" in capsys.readouterr().out
+    assert "Student{id:88" in capsys.readouterr().out
 
 
 def test_buffer_until_fires_after_window_end(spark, scratch_dir):
@@ -175,10 +175,9 @@ def test_buffer_until_fires_after_window_end(spark, scratch_dir):
     def top2(key, pdf):
         best = pdf.sort_values(["views", "item_id"], ascending=[False, True]).head(2)
         return pd.DataFrame({"window_end": [key[0]] * len(best), "item_id": best.item_id.astype("int64"), "views": best.views.astype("int64")})
-    fired = buffer_until(stream, "window_end", "window_end", top2, "window_end timestamp, item_id long, views long",
-                         "item_id long, views long")
+    fired = buffer_until(stream, "window_end", "window_end", top2, "window_end timestamp, item_id long, views long", ["item_id", "views"])
     out, ck = os.path.join(scratch_dir, "fired"), os.path.join(scratch_dir, "ck")
-    run_available(fired.writeStream.format("parquet").option("path", out).option("checkpointLocation", ck).trigger(availableNow=True).start())
+    run_available(start_append(fired, out, ck, keeps_lists=True))
     got = sorted((int(r.window_end.replace(tzinfo=dt.timezone.utc).timestamp()), r.item_id, r.views) for r in spark.read.parquet(out).collect())
     assert got == [(300, 10, 2), (300, 30, 3), (600, 40, 1)]
 
