@@ -86,7 +86,7 @@ def tumbling_apply(df: DataFrame, keys: Sequence[str], time_col: str, size: str,
     Python worker.
 
     On a stream with a watermark the rows wait in the state store until their window closes, and ``fn``
-    is called once for it.  Start such a query with ``start_append(..., keeps_lists=True)``.
+    is called once for it.  Start such a query with ``start_append(..., stateful=True)``.
     """
     with_window = tumbling(df, time_col, size)
     group = [*keys, "window_start", "window_end"]

@@ -18,9 +18,8 @@ from rillet.operators.aggregates import running_sum
 from rillet.operators.windows import top_n_per_window
 from rillet.session import run_dir
 from rillet.sources.tables import read_table, stream_table
-from rillet.streaming.runner import read_batches, read_latest, run_available, start_append, start_changelog, until_end_of_input
-from rillet.streaming.running import start_running_totals
-from rillet.streaming.state import in_time_order
+from rillet.streaming.runner import read_latest, run_available, start_append, start_changelog, until_end_of_input
+from rillet.streaming.state import in_time_order, running_totals_by_key
 
 
 EDIT_COLUMNS = ["edit_id", "ts", "user_name", "byte_diff"]
@@ -127,17 +126,14 @@ def running_edit_bytes_stream(spark: SparkSession, data_dir: str, lateness: str
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """The running totals over the edits read as a stream; per-user totals survive restarts.
 
-    Each micro-batch runs the chunked prefix scan seeded with the users' totals
-    so far, so a bot with most of the edits is still spread over many tasks.
+    A micro-batch reads and writes only the totals of the users it holds.
     """
     base = work or run_dir(spark, "running-edit-bytes")
     edits = distinct_edits(stream_table(spark, data_dir, "edit_events", max_files_per_trigger), lateness)
-    q = start_running_totals(edits.select("edit_id", "user_name", "byte_diff"), ["user_name"], ["edit_id"],
-                             "byte_diff", "total", ["edit_id", "user_name"], base)
-    run_available(q)
-    schema = T.StructType([T.StructField("edit_id", T.LongType()), T.StructField("user_name", T.StringType()),
-                           T.StructField("total", T.LongType())])
-    return read_batches(spark, base + "/out", schema).select("edit_id", "user_name", "total")
+    schema = "edit_id long, user_name string, total long"
+    totals = running_totals_by_key(edits.select("edit_id", "user_name", "byte_diff"), "user_name", ["edit_id"], "byte_diff", "total", schema)
+    run_available(start_append(totals, base + "/out", base + "/checkpoint"))
+    return spark.read.schema(schema).parquet(base + "/out")
 
 
 ALERTS = T.StructType([
@@ -172,7 +168,7 @@ def start_page_edit_alerts(spark: SparkSession, data_dir: str, work: str, latene
     """Write alerts to ``{work}/out``; see :func:`rillet.plans.feeds.start_feed_transcript` for the parameters."""
     edits = stream_table(spark, data_dir, "edit_events", max_files_per_trigger)
     edits = until_end_of_input(edits, "ts", lateness, work + "/end-of-input", ended)
-    return start_append(page_alerts(edits), work + "/out", work + "/checkpoint", keeps_lists=True, every=every)
+    return start_append(page_alerts(edits), work + "/out", work + "/checkpoint", stateful=True, every=every)
 
 
 def page_edit_alerts(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:

@@ -28,8 +28,7 @@ from rillet.operators.windows import tumbling_apply
 from rillet.session import run_dir
 from rillet.sinks.text import render_tuple
 from rillet.sources.tables import read_table, stream_table
-from rillet.streaming.runner import read_batches, read_latest, run_available, start_append, start_changelog, until_end_of_input
-from rillet.streaming.running import start_running_totals
+from rillet.streaming.runner import read_latest, run_available, start_append, start_changelog, until_end_of_input
 from rillet.streaming.state import running_totals_by_key
 
 STARS = "*" * 14  # the divider between the two sides in a co-group report
@@ -224,19 +223,16 @@ def interval_join_batch(spark: SparkSession, data_dir: str, bound: str = "3 seco
 # --- per-occurrence running counts -------------------------------------------------------
 
 OCCURRENCE_SCHEMA = "seq long, pos int, word string, n long"
-OCCURRENCE_STRUCT = T.StructType([T.StructField("seq", T.LongType()), T.StructField("pos", T.IntegerType()),
-                                  T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
 
 
-def occurrence_counts(feed: DataFrame, keyword: str | None = None) -> DataFrame:
+def occurrence_counts(feed: DataFrame, keyword: str | None = None, raw: bool = False) -> DataFrame:
     """``seq, pos, word, n``: at each occurrence of a normalised word, its count so far.
 
-    Batch input uses the chunked prefix scan.  A stream keeps one counter per
-    word in the state store; the stream jobs below use
-    :func:`rillet.streaming.running.start_running_totals` instead, which splits
-    a frequent word of a large micro-batch over many tasks.
+    Batch input uses the chunked prefix scan.  A stream keeps one counter per word in the state
+    store, and a micro-batch reads and writes only those of its own words.  With ``raw`` the tokens of the
+    plain split are counted, case kept.
     """
-    w = feed_words(feed, lower=True).select("seq", "pos", "word")
+    w = feed_words(feed, lower=True, raw=raw).select("seq", "pos", "word")
     if keyword is not None:
         w = w.where(F.col("word") == F.lit(keyword.lower()))
     if w.isStreaming:
@@ -244,27 +240,26 @@ def occurrence_counts(feed: DataFrame, keyword: str | None = None) -> DataFrame:
     return running_count(w, "word", ["seq", "pos"], out="n").select("seq", "pos", "word", "n")
 
 
-def _run_occurrences(spark: SparkSession, data_dir: str, keyword: str | None, label: str, work: str | None,
-                     raw: bool = False) -> DataFrame:
-    base = work or run_dir(spark, label)
-    w = feed_words(stream_table(spark, data_dir, "feed_lines"), lower=True, raw=raw).select("seq", "pos", "word")
-    if keyword is not None:
-        w = w.where(F.col("word") == F.lit(keyword.lower()))
-    run_available(start_running_totals(w, ["word"], ["seq", "pos"], None, "n", ["seq", "pos", "word"], base))
-    return read_batches(spark, base + "/out", OCCURRENCE_STRUCT).select("seq", "pos", "word", "n")
+def _run_occurrences(spark: SparkSession, data_dir: str, keyword: str | None, work: str, raw: bool = False,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    counts = occurrence_counts(stream_table(spark, data_dir, "feed_lines", max_files_per_trigger), keyword, raw)
+    run_available(start_append(counts, work + "/out", work + "/checkpoint", closes_windows=False))
+    return spark.read.schema(OCCURRENCE_SCHEMA).parquet(work + "/out")
 
 
-def word_count_stream(spark: SparkSession, data_dir: str, work: str | None = None, raw: bool = False) -> DataFrame:
+def word_count_stream(spark: SparkSession, data_dir: str, work: str | None = None, raw: bool = False,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count at every word occurrence of the live feeds.
 
     With ``raw`` the tokens of the plain split are counted, case kept.
     """
-    return _run_occurrences(spark, data_dir, None, "word-count-stream", work, raw)
+    return _run_occurrences(spark, data_dir, None, work or run_dir(spark, "word-count-stream"), raw, max_files_per_trigger)
 
 
-def keyword_count_stream(spark: SparkSession, data_dir: str, keyword: str = "ma", work: str | None = None) -> DataFrame:
+def keyword_count_stream(spark: SparkSession, data_dir: str, keyword: str = "ma", work: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count of one keyword at each of its occurrences in the live feeds."""
-    return _run_occurrences(spark, data_dir, keyword, "keyword-count-stream", work)
+    return _run_occurrences(spark, data_dir, keyword, work or run_dir(spark, "keyword-count-stream"), max_files_per_trigger=max_files_per_trigger)
 
 
 def word_count_stream_text(spark: SparkSession, data_dir: str, out_path: str, checkpoint: str):
@@ -331,7 +326,7 @@ def start_feed_transcript(spark: SparkSession, data_dir: str, work: str, size: s
     """
     lines = stream_table(spark, data_dir, "feed_lines", max_files_per_trigger)
     lines = until_end_of_input(lines, "ts", lateness, work + "/end-of-input", ended)
-    return start_append(tumbling_apply(lines, [], "ts", size, turns, TRANSCRIPT), work + "/out", work + "/checkpoint", keeps_lists=True, every=every)
+    return start_append(tumbling_apply(lines, [], "ts", size, turns, TRANSCRIPT), work + "/out", work + "/checkpoint", stateful=True, every=every)
 
 
 def feed_transcript(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:

@@ -9,14 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from rillet.operators.accumulate import Accumulator
 from rillet.operators.aggregates import global_reduce as sum_all
 from rillet.operators.aggregates import running_fold as fold
 from rillet.operators.aggregates import running_max as run_max
 from rillet.operators.aggregates import running_max_by as run_max_by
-from rillet.sources.tables import read_table
+from rillet.session import run_dir
+from rillet.sources.tables import read_table, stream_table
 from rillet.streaming.folders import is_committed, subfolders
+from rillet.streaming.runner import run_available, start_append
+from rillet.streaming.state import running_by_key
 
 COLUMNS = ["id", "seq", "name", "age", "grade", "major", "school"]
 COMPUTER_SCIENCE = "计算机科学"  # the default major of the filtered sum
@@ -83,6 +86,71 @@ def global_reduce(spark: SparkSession, data_dir: str, major: str = COMPUTER_SCIE
     return sum_all(s, "age", identity=0, out="total")
 
 
+class Folded(Accumulator):
+    """The grades so far as one text, in order."""
+
+    result = "struct<folded: string>"
+
+    def start(self) -> str:
+        return "start"
+
+    def add(self, state: str, grade: int | None) -> str:
+        return f"{state}-{'null' if grade is None else grade}"
+
+    def merge(self, left: str, right: str) -> str:
+        return left + right.removeprefix("start")
+
+    def finish(self, state: str) -> dict:
+        return {"folded": state}
+
+
+class Oldest(Accumulator):
+    """The first record, and the one with the highest age so far; the earliest wins a tie."""
+
+    result = "struct<first_id: long, first_name: string, max_seq: long, max_id: long, max_age: int>"
+
+    def start(self) -> tuple:
+        return None, None
+
+    def add(self, state: tuple, seq: int, id: int, name: str, age: int | None) -> tuple:
+        return self.merge(state, ((id, name), None if age is None else (seq, id, age)))
+
+    def merge(self, left: tuple, right: tuple) -> tuple:
+        later = right[1] and (left[1] is None or right[1][2] > left[1][2])
+        return left[0] or right[0], right[1] if later else left[1]
+
+    def finish(self, state: tuple) -> dict:
+        (first_id, first_name), best = state
+        seq, id, age = best or (None, None, None)
+        return {"first_id": first_id, "first_name": first_name, "max_seq": seq, "max_id": id, "max_age": age}
+
+
+def _running_stream(spark: SparkSession, data_dir: str, key: str, values: list[str], accumulator: Accumulator, work: str,
+                    max_files_per_trigger: int | None) -> DataFrame:
+    """``seq``, ``key`` and the accumulated values at every record that has landed."""
+    records = stream_table(spark, data_dir, "students", max_files_per_trigger)
+    rows = running_by_key(records, key, ["seq"], values, accumulator, ["seq", key])
+    run_available(start_append(rows, work + "/out", work + "/checkpoint", stateful=True))
+    return spark.read.schema(rows.schema).parquet(work + "/out")
+
+
+def running_fold_stream(spark: SparkSession, data_dir: str, work: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """``running_fold`` over the records read as a stream; each id's text survives restarts."""
+    return _running_stream(spark, data_dir, "id", ["grade"], Folded(), work or run_dir(spark, "running-fold"), max_files_per_trigger)
+
+
+def running_max_stream(spark: SparkSession, data_dir: str, work: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """``running_max`` over the records read as a stream."""
+    rows = _running_stream(spark, data_dir, "school", ["seq", "id", "name", "age"], Oldest(), work or run_dir(spark, "running-max"), max_files_per_trigger)
+    return rows.select("seq", "school", "max_age", F.col("first_id").alias("id"), F.col("first_name").alias("name"))
+
+
+def running_max_by_stream(spark: SparkSession, data_dir: str, work: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """``running_max_by`` over the records read as a stream."""
+    rows = _running_stream(spark, data_dir, "school", ["seq", "id", "name", "age"], Oldest(), work or run_dir(spark, "running-max-by"), max_files_per_trigger)
+    return rows.select("seq", "school", "max_seq", "max_id", "max_age")
+
+
 # DuckDB statements that state the same results, used by the tests.
 STUDENT_LATEST_SQL = """
 SELECT id, seq, name, age, grade, major, school FROM (
@@ -113,55 +181,3 @@ SELECT seq, school, best.seq AS max_seq, best.id AS max_id, best.age AS max_age
 """
 
 GLOBAL_REDUCE_SQL = "SELECT CAST(coalesce(sum(age), 0) AS BIGINT) AS total FROM students WHERE major = '计算机科学'"
-
-
-def _stream_students(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None):
-    from rillet.sources.tables import stream_table
-    return stream_table(spark, data_dir, "students", max_files_per_trigger)
-
-
-def running_fold_stream(spark: SparkSession, data_dir: str, work: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """``running_fold`` over the records read as a stream; each id's text survives restarts."""
-    from rillet.session import run_dir
-    from rillet.streaming.runner import run_available, start_append
-    from rillet.streaming.state import running_fold_by_key
-    base = work or run_dir(spark, "running-fold")
-    rows = running_fold_by_key(_stream_students(spark, data_dir, max_files_per_trigger).select("seq", "id", "grade"),
-                               "id", ["seq"], "grade", "folded", "seq long, id long, folded string")
-    run_available(start_append(rows, base + "/out", base + "/checkpoint"))
-    return spark.read.schema("seq long, id long, folded string").parquet(base + "/out")
-
-
-def running_max_stream(spark: SparkSession, data_dir: str, work: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """``running_max`` over the records read as a stream, each school spread over many tasks."""
-    from rillet.operators.aggregates import Running
-    from rillet.session import run_dir
-    from rillet.streaming.runner import read_batches, run_available
-    from rillet.streaming.running import start_running
-    base = work or run_dir(spark, "running-max")
-    src = _stream_students(spark, data_dir, max_files_per_trigger)
-    specs = [Running("max_age", "max", F.col("age")), Running("first", "first", F.struct("id", "name"))]
-    run_available(start_running(src, ["school"], ["seq"], specs, ["seq", "school"], base))
-    schema = T.StructType.fromDDL("seq long, school string, max_age int, first struct<id:bigint,name:string>")
-    out = read_batches(spark, base + "/out", schema)
-    return out.select("seq", "school", "max_age", F.col("first.id").alias("id"), F.col("first.name").alias("name"))
-
-
-def running_max_by_stream(spark: SparkSession, data_dir: str, work: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """``running_max_by`` over the records read as a stream, each school spread over many tasks."""
-    from rillet.operators.aggregates import Running
-    from rillet.session import run_dir
-    from rillet.streaming.runner import read_batches, run_available
-    from rillet.streaming.running import start_running
-    base = work or run_dir(spark, "running-max-by")
-    src = _stream_students(spark, data_dir, max_files_per_trigger)
-    best = F.when(F.col("age").isNotNull(),
-                  F.struct(F.col("age").alias("v"), (-F.col("seq")).alias("neg_seq"), F.col("seq").alias("s"), F.col("id").alias("id")))
-    run_available(start_running(src, ["school"], ["seq"], [Running("best", "max", best)], ["seq", "school"], base))
-    schema = T.StructType.fromDDL("seq long, school string, best struct<v:int,neg_seq:bigint,s:bigint,id:bigint>")
-    out = read_batches(spark, base + "/out", schema)
-    return out.select("seq", "school", F.col("best.s").alias("max_seq"), F.col("best.id").alias("max_id"),
-                      F.col("best.v").alias("max_age"))

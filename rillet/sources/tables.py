@@ -21,6 +21,15 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("behavior", T.StringType()),
         T.StructField("ts", T.LongType()),
     ]),
+    # the same records as they reach a stream, with the time of arrival in epoch milliseconds
+    "behavior_arrivals": T.StructType([
+        T.StructField("user_id", T.LongType()),
+        T.StructField("item_id", T.LongType()),
+        T.StructField("category_id", T.IntegerType()),
+        T.StructField("behavior", T.StringType()),
+        T.StructField("ts", T.LongType()),
+        T.StructField("arrived_ms", T.LongType()),
+    ]),
     "score_lines": _LINES,
     "price_lines": _LINES,
     "stock_lines": _LINES,

@@ -98,8 +98,8 @@ def _started_with(spark: SparkSession, **settings: str | None):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
-#: The state store that lists and timers need.  It appends to a list without reading it.
-LIST_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: The state store that stateful processors need.  It appends to a list without reading it.
+PROCESSOR_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _no_eviction(skip: bool) -> str | None:
@@ -119,11 +119,11 @@ def trigger(writer: DataStreamWriter, every: str | None, available_now: bool = T
 
 
 def start_append(df: DataFrame, path: str, checkpoint: str, available_now: bool = True, fmt: str = "parquet",
-                 closes_windows: bool = True, keeps_lists: bool = False, every: str | None = None) -> StreamingQuery:
+                 closes_windows: bool = True, stateful: bool = False, every: str | None = None) -> StreamingQuery:
     """Append every emitted row to files under ``path``.
 
     With ``every``, such as ``"5 seconds"``, the query keeps looking for new input until it is stopped.
-    Pass ``keeps_lists=True`` for operators that buffer rows in the state store.
+    Pass ``stateful=True`` for operators with a stateful processor (:mod:`rillet.streaming.state`).
 
     Pass ``closes_windows=False`` when rows don't wait for the watermark (an
     inner stream-stream join emits a pair when it is found), so a finite replay
@@ -132,7 +132,7 @@ def start_append(df: DataFrame, path: str, checkpoint: str, available_now: bool
     w = df.writeStream.format(fmt).outputMode("append").option("path", path).option("checkpointLocation", checkpoint)
     w = trigger(w, every, available_now)
     skip = available_now and not every and not closes_windows
-    with _started_with(df.sparkSession, eviction=_no_eviction(skip), store=LIST_STORE if keeps_lists else None):
+    with _started_with(df.sparkSession, eviction=_no_eviction(skip), store=PROCESSOR_STORE if stateful else None):
         return w.start()
 
 

@@ -1,13 +1,10 @@
-"""Keyed state functions for per-record running aggregates on streams.
-
-Spark's update mode emits one row per key and micro-batch; these functions
-emit one row per *record*, as a running aggregate must.  Each group's rows of a
-micro-batch are sorted by the order columns and continued from the key's saved
-total.  State is one number per key, kept in the state store and restored from
-the checkpoint on restart.  A micro-batch's rows of one key are handled in one
-task, so the trigger size (``maxFilesPerTrigger``) bounds that work; for large
-micro-batches with hot keys, :mod:`rillet.streaming.running` splits each key's
-rows over many tasks instead.
+"""Keyed state on streams: running aggregates at every record, and rows that wait for their time.
+
+Spark's update mode emits one row per key and micro-batch; the running aggregates here emit one row
+per *record*.  Each group's rows of a micro-batch are sorted by the order columns and continued
+from the key's saved state.  State is kept in Spark's state store and restored from the checkpoint on
+restart, and a micro-batch writes only the keys that it holds.  Its rows of one key are handled in one
+task, so ``max_files_per_trigger`` bounds that work.
 """
 
 from __future__ import annotations
@@ -18,13 +15,15 @@ from typing import Any
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from rillet.operators.accumulate import Accumulator
+
 
 def running_totals_by_key(
     df: DataFrame,
@@ -103,7 +102,7 @@ def buffer_until(
     the buffered ``columns`` as a pandas frame and returns the output frame.  Each micro-batch only
     appends its own rows.  One task holds a key's rows when they are handed on.
 
-    Start the query with ``start_append(..., keeps_lists=True)``.
+    Start the query with ``start_append(..., stateful=True)``.
     """
     keys = [key] if isinstance(key, str) else list(key)
     rows = _grouped(df, keys, F.unix_millis(F.col(fire_at)))
@@ -152,40 +151,41 @@ def in_time_order(df: DataFrame, key: str | Sequence[str], time_col: str, order:
     key, ``step(key, state, rows)`` gets them sorted by ``order``, which has to begin with ``time_col``, and
     returns the new state (any object that can be pickled, None at first) and the output frame.
 
-    Start the query with ``start_append(..., keeps_lists=True)``.
+    Start the query with ``start_append(..., stateful=True)``.
     """
     keys = [key] if isinstance(key, str) else list(key)
     rows = _grouped(df, keys, F.unix_millis(F.col(time_col)))
     return rows.transformWithStateInPandas(_InOrder(df.columns, order, step), output_schema, "Append", "EventTime")
 
 
-def running_fold_by_key(
-    df: DataFrame,
-    key: str,
-    order: Sequence[str],
-    value: str,
-    out: str,
-    output_schema: str,
-    seed: str = "start",
-    sep: str = "-",
-) -> DataFrame:
-    """Per record: ``seed``, then ``sep`` and each value so far in order (null as ``null``).
+class _Running(StatefulProcessor):
+    """Continues a key's accumulated state at every row."""
 
-    State is the folded text of the key.
-    """
-    order = list(order)
-    out_cols = [c.strip().split()[0] for c in output_schema.split(",")]
+    def __init__(self, order: Sequence[int], values: Sequence[int], columns: dict[str, int], accumulator: Accumulator) -> None:
+        self.order, self.values, self.columns, self.accumulator = order, values, columns, accumulator
 
-    def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
-        text = state.get[0] if state.exists else seed
-        pieces = pdf[value].map(lambda v: "null" if v is None or pd.isna(v) else str(int(v)) if isinstance(v, float) else str(v))
-        folded = []
-        for p in pieces:
-            text = f"{text}{sep}{p}"
-            folded.append(text)
-        pdf[out] = folded
-        state.update((text,))
-        yield pdf[out_cols]
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("state", "value binary")
 
-    return df.groupBy(key).applyInPandasWithState(step, output_schema, f"{out} string", "append", GroupStateTimeout.NoTimeout)
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        saved = self.state.get()
+        state = pickle.loads(saved[0]) if saved else self.accumulator.start()
+        for row in sorted(rows, key=lambda row: [(row[i] is not None, row[i]) for i in self.order]):
+            state = self.accumulator.add(state, *(row[i] for i in self.values))
+            yield Row(**{name: row[i] for name, i in self.columns.items()}, **self.accumulator.finish(state))
+        self.state.update((pickle.dumps(state),))
+
+
+def running_by_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str], values: Sequence[str], accumulator: Accumulator,
+                   columns: Sequence[str]) -> DataFrame:
+    """At every record of a stream: ``columns`` and the accumulated ``values`` of its key so far.
+
+    The result of ``accumulator`` is a struct whose fields become columns.  Records must arrive in ``order``
+    across micro-batches.  Start the query with ``start_append(..., stateful=True)``.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    result = T.StructType.fromDDL(f"result {accumulator.result}")["result"].dataType
+    at = lambda names: [df.columns.index(name) for name in names]
+    step = _Running(at(order), at(values), dict(zip(columns, at(columns))), accumulator)
+    schema = T.StructType([*(df.schema[c] for c in columns), *result.fields])
+    return _grouped(df, keys, F.lit(0)).transformWithState(step, schema, "Append", "None")

@@ -79,6 +79,6 @@ def test_a_function_per_window_gives_the_batch_result_on_a_stream(spark, scratch
 
     apply = lambda df: tumbling_apply(df, ["k"], "ts", "5 minutes", widest, "k string, n long, most double, until timestamp")
     run_available(start_append(apply(spark.readStream.schema(schema).parquet(path).withWatermark("ts", "0 seconds")),
-                               f"{scratch_dir}/out", f"{scratch_dir}/ck", keeps_lists=True))
+                               f"{scratch_dir}/out", f"{scratch_dir}/ck", stateful=True))
     got = {tuple(r) for r in spark.read.parquet(f"{scratch_dir}/out").collect()}
     assert got == {tuple(r) for r in apply(spark.read.parquet(path)).collect() if r.until < at(50)} and len(got) == 3

@@ -177,7 +177,7 @@ def test_buffer_until_fires_after_window_end(spark, scratch_dir):
         return pd.DataFrame({"window_end": [key[0]] * len(best), "item_id": best.item_id.astype("int64"), "views": best.views.astype("int64")})
     fired = buffer_until(stream, "window_end", "window_end", top2, "window_end timestamp, item_id long, views long", ["item_id", "views"])
     out, ck = os.path.join(scratch_dir, "fired"), os.path.join(scratch_dir, "ck")
-    run_available(start_append(fired, out, ck, keeps_lists=True))
+    run_available(start_append(fired, out, ck, stateful=True))
     got = sorted((int(r.window_end.replace(tzinfo=dt.timezone.utc).timestamp()), r.item_id, r.views) for r in spark.read.parquet(out).collect())
     assert got == [(300, 10, 2), (300, 30, 3), (600, 40, 1)]
 
