@@ -196,20 +196,23 @@ def window_cogroup_batch(spark: SparkSession, data_dir: str, size: str = "10 sec
 
 # --- interval join -------------------------------------------------------------------------
 
-def interval_pairs(left: DataFrame, right: DataFrame, bound: str = "3 seconds") -> DataFrame:
-    """Left/right occurrences of the same word with right ts within ``bound`` of left ts, bounds included."""
+def interval_pairs(left: DataFrame, right: DataFrame, bound: str = "3 seconds", parts: int = 4) -> DataFrame:
+    """Left/right occurrences of the same word with right ts within ``bound`` of left ts, bounds included.
+
+    The pairs of a frequent word are made by up to ``parts`` tasks; each gets a copy of its right side.
+    """
     j = pair_within(feed_words(left), feed_words(right), "word", "ts", "-" + bound, bound,
-                    left_cols=["seq", "pos"], right_cols=["seq", "pos"])
+                    left_cols=["seq", "pos"], right_cols=["seq", "pos"], parts=parts)
     return j.select("word", F.col("l_seq").alias("left_seq"), F.col("l_pos").alias("left_pos"), "left_ts",
                     F.col("r_seq").alias("right_seq"), F.col("r_pos").alias("right_pos"), "right_ts")
 
 
 def interval_join(spark: SparkSession, data_dir: str, bound: str = "3 seconds", lateness: str = "10 seconds",
-                  work: str | None = None) -> DataFrame:
-    """Interval join of the two feeds read as streams."""
+                  work: str | None = None, parts: int = 4) -> DataFrame:
+    """Interval join of the two feeds read as streams; see :func:`interval_pairs` for ``parts``."""
     base = work or run_dir(spark, "interval-join")
     feed = stream_table(spark, data_dir, "feed_lines")
-    pairs = interval_pairs(_watermarked(_side(feed, "left"), lateness), _watermarked(_side(feed, "right"), lateness), bound)
+    pairs = interval_pairs(_watermarked(_side(feed, "left"), lateness), _watermarked(_side(feed, "right"), lateness), bound, parts)
     run_available(start_append(pairs, base + "/out", base + "/checkpoint", closes_windows=False))
     return spark.read.schema(pairs.schema).parquet(base + "/out")
 

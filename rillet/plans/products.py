@@ -11,9 +11,10 @@ from __future__ import annotations
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from rillet.functions.parsing import parse_pairs, parse_tuple_text
 from rillet.operators.joins import cogroup, equi_join, lookup_join
@@ -21,6 +22,7 @@ from rillet.session import run_dir
 from rillet.sinks.text import write_tuples
 from rillet.sources.tables import read_table, stream_table
 from rillet.streaming.folders import committed_attempt, new_attempt
+from rillet.streaming.runner import read_batches, run_available, start_batches
 
 
 def parse_id_numbers(lines: DataFrame, number_name: str) -> DataFrame:
@@ -109,46 +111,55 @@ def product_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return cogroup(prices.withColumn("spelling", lower), stock.withColumn("spelling", lower), "spelling", _gaps, GAPS)
 
 
-def answer_requests(requests: DataFrame, joined: DataFrame) -> DataFrame:
+#: Equal requests answered together by one task.
+REQUESTS = 1 << 16
+
+
+def answer_requests(requests: DataFrame, joined: DataFrame, together: int = REQUESTS) -> DataFrame:
     """``(request, id, price, number)`` for each request and each joined row with that id.
 
-    Requests are matched exactly as written.  On a stream of requests this is a
-    stream-static join; Spark broadcasts the joined table only when its measured
-    size is under the broadcast threshold.
+    Requests are matched exactly as written.  Equal ones are counted first, so a popular id is
+    looked up once.  Its answers are then written out by as many tasks as it has blocks of ``together`` requests.
+    """
+    asked = requests.groupBy(F.col("value").alias("request")).agg(F.count(F.lit(1)).alias("times"))
+    found = lookup_join(asked, joined, "request", "id")
+    blocks = found.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"(times - 1) div {together}"))))
+    # Blocks are small until they are written out, so Spark would put them all in one task unless told how many.
+    tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = blocks.repartition(tasks, "request", "price", "number", "block")
+    copies = F.explode(F.sequence(F.lit(1).cast("long"), F.least(F.col("times") - F.col("block") * together, F.lit(together))))
+    return blocks.select("request", "id", "price", "number", copies.alias("copy")).drop("copy")
+
+
+ANSWER = T.StructType([
+    T.StructField("request", T.StringType()), T.StructField("id", T.StringType()),
+    T.StructField("price", T.IntegerType()), T.StructField("number", T.IntegerType())])
+
+
+def start_product_lookup(spark: SparkSession, data_dir: str, work: str, every: str | None = None,
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Answer the requests that have landed, or keep looking for new ones ``every`` so often; answers go to ``{work}/answers``.
+
+    The joined table is built and saved first, unless ``work`` has it already.
     """
-    req = requests.select(F.col("value").alias("request"))
-    return lookup_join(req, joined, "request", "id").select("request", "id", "price", "number")
+    table = committed_attempt(spark, work + "/joined")
+    if table is None:
+        table = new_attempt(work + "/joined")
+        write_joined(product_join_export(spark, data_dir), table)
+    requests = stream_table(spark, data_dir, "lookup_ids", max_files_per_trigger)
+    answer = lambda batch: answer_requests(batch, read_joined(batch.sparkSession, table))
+    return start_batches(requests, work + "/answers", work + "/checkpoint", answer, every)
 
 
 def product_lookup(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Build and save the joined table, then answer ``lookup_ids`` read as a stream.
 
-    Runs the stream until every landed request is answered and returns the
-    answers.  Progress is kept in ``work`` (a fresh folder below the work
-    folder by default); running again with the same ``work`` folder reuses the
-    saved table and resumes without repeating answers.
+    Progress is kept in ``work`` (a fresh folder below the work folder by default); running again with the same
+    folder reuses the saved table and resumes without repeating answers.
     """
     base = work or run_dir(spark, "product-lookup")
-    table = committed_attempt(spark, base + "/joined")
-    if table is None:
-        table = new_attempt(base + "/joined")
-        write_joined(product_join_export(spark, data_dir), table)
-    # Partition the table by id once and keep it (memory, then disk): each
-    # micro-batch then shuffles only its requests to meet it, or Spark
-    # broadcasts the table when its measured size is small.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    joined = read_joined(spark, table).repartition(partitions, "id").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        answers = answer_requests(stream_table(spark, data_dir, "lookup_ids"), joined)
-        q = (answers.writeStream.format("parquet").option("path", base + "/answers")
-             .option("checkpointLocation", base + "/checkpoint").outputMode("append")
-             .trigger(availableNow=True).start())
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
-    finally:
-        joined.unpersist()
-    return spark.read.schema(answers.schema).parquet(base + "/answers")
+    run_available(start_product_lookup(spark, data_dir, base))
+    return read_batches(spark, base + "/answers", ANSWER).drop("batch_id")
 
 
 # DuckDB statements that state the same results, used by the tests.

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillet.operators.layout import partition_by_range
-from rillet.sinks.text import render_tuple, write_delimited
+from rillet.sinks.text import add_missing_parts, render_tuple, write_delimited
 from rillet.sources.delimited import parse_delimited_lines
 from rillet.sources.tables import read_table
 
@@ -151,6 +151,7 @@ def run_partsupp_range_export(spark: SparkSession, data_dir: str, out_path: str,
     placed = partsupp_range_export(spark, data_dir, n)
     line = render_tuple("partkey", "suppkey", "availqty", "supplycost", "comment")
     placed.select(line.alias("value")).write.mode("overwrite" if overwrite else "errorifexists").text(out_path)
+    add_missing_parts(spark, out_path, n)
 
 
 # DuckDB statements that state the same results, used by the tests.

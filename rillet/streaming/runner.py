@@ -153,6 +153,11 @@ def start_changelog(df: DataFrame, path: str, checkpoint: str, available_now: bo
         return w.start()
 
 
+def start_batches(df: DataFrame, path: str, checkpoint: str, transform: Callable[[DataFrame], DataFrame], every: str | None = None) -> StreamingQuery:
+    """Write what ``transform`` makes of each micro-batch, which it gets as a batch, one folder per micro-batch."""
+    return trigger(df.writeStream.foreachBatch(_batch_writer(path, transform)).option("checkpointLocation", checkpoint), every).start()
+
+
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Every row written by the batch writers, one committed attempt per batch, with its ``batch_id``."""
     slots = committed_slots(spark, path, "batch_id")
