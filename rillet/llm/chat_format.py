@@ -22,6 +22,9 @@ TURN, AFTER_ROLE, END = "### ", ": ", "</turn>"
 #: afterwards every backslash belongs to one of these codes, so they can be undone in reverse order.
 ESCAPES = (("\\", "\\b"), (END, "\\e"), (TURN, "\\h"), ("<|", "\\p"))
 ROLE_ESCAPES = (*ESCAPES, (":", "\\c"))
+KIND_ESCAPES = (*ESCAPES, ("|>", "\\q"))
+#: Stands between two text parts, so that they can't form a control string together.
+JOINT = "\\j"
 #: Tokens that a part expands to when it doesn't state its own number.
 PART_TOKENS = {"image": 576, "audio": 750, "document": 1024}
 PARTS = "array<struct<kind:string,text:string,ref:string,tokens:bigint>>"
@@ -34,6 +37,7 @@ def _escape(text: Column, codes=ESCAPES) -> Column:
 
 
 def _unescape(text: Column, codes=ESCAPES) -> Column:
+    text = F.replace(text, F.lit(JOINT), F.lit(""))
     for plain, code in reversed(codes):
         text = F.replace(text, F.lit(code), F.lit(plain))
     return text
@@ -58,11 +62,12 @@ def _tokens(part: Column) -> Column:
 
 def _visit(turn: Column) -> Column:
     """A turn's flat text and its attachments."""
-    name = lambda part, i: F.concat_ws("", part["kind"], F.lit(" "), turn["seq"].cast("string"), F.lit("."), i.cast("string"))
+    name = lambda part, i: F.concat_ws("", _escape(part["kind"], KIND_ESCAPES), F.lit(" "), turn["seq"].cast("string"), F.lit("."), i.cast("string"))
     is_text = lambda part: F.coalesce(part["kind"], F.lit("text")) == "text"
+    joint = lambda i: F.when((i > 0) & is_text(F.get(turn["parts"], i - 1)), F.lit(JOINT)).otherwise("")
     flat = F.transform(
         turn["parts"],
-        lambda part, i: F.when(is_text(part), _escape(F.coalesce(part["text"], F.lit("")))).otherwise(
+        lambda part, i: F.when(is_text(part), F.concat(joint(i), _escape(F.coalesce(part["text"], F.lit(""))))).otherwise(
             F.concat(F.lit("<|"), name(part, i), F.lit("|>"))
         ),
     )

@@ -159,14 +159,18 @@ def _links_in(cell: pa.Table) -> pa.Table:
         part = np.zeros((len(ids), 4096), np.float32)
         part[owner[start:end], column[start:end] - first] = 1
         both += part @ part.T
-    linked = 100 * both >= LEAST * (sizes[:, None] + sizes[None, :] - both)
+
+    def linked(i: int) -> np.ndarray:
+        shared = both[i].astype(np.int64)
+        return 100 * shared >= LEAST * (sizes[i] + sizes - shared)
+
     pairs, unseen = [], np.ones(len(ids), bool)
     for seed in range(len(ids)):
         waiting = [seed] if unseen[seed] else []
         unseen[seed] = False
         while waiting:
             at = waiting.pop()
-            new = np.flatnonzero(linked[at] & unseen)
+            new = np.flatnonzero(linked(at) & unseen)
             unseen[new] = False
             waiting += new.tolist()
             pairs += [(ids[at], ids[i]) for i in new]

@@ -43,10 +43,14 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def usual_address(url: Column) -> Column:
-    """Where servers usually redirect a URL: no scheme, ``www.``, query, fragment, closing slash or ``.html``."""
+    """Where servers usually redirect a URL: no scheme, ``www.``, fragment, closing slash or ``.html``.
+
+    The query stays, because it often names the page.
+    """
     host, path = host_and_path(url)
     host = F.regexp_replace(host, r"^(www|m)\.", "")
-    return F.concat(host, F.regexp_replace(path, r"(/index)?(\.html?)?/*$", ""))
+    usual = F.concat(host, F.regexp_replace(path, r"(/index)?(\.html?)?/*$", ""), F.regexp_extract(url, r"^[^?#]*(\?[^#]+)", 1))
+    return F.when(host != "", usual).otherwise("")
 
 
 def named_addresses(url: str, html: str) -> list[str]:

@@ -135,7 +135,7 @@ def test_components_of_chains_stars_and_loops(spark):
 
 def test_blocks_reach_aliases_but_not_allowed_ones(spark):
     named = '<link rel="canonical" href="https://shop.example.com/de/1">'
-    pages = [(1, "http://shop.example.com/de/1", ""), (2, "https://other.net/x?y#z", named), (3, "http://x.example.com/fr/2", named),
+    pages = [(1, "http://shop.example.com/de/1", ""), (2, "https://other.net/x#z", named), (3, "http://x.example.com/fr/2", named),
              (4, "HTTP://EXAMPLE.ORG/es/9", None), (5, None, None), (6, "no address", ""), (7, "http://free.net", ""), (8, "http://other.net/x/", "")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
     links = url_filter.alias_links(df.where("page_id <> 3"))
