@@ -7,10 +7,12 @@ here so jobs compose them with ``df.transform`` and stay readable.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def project(df: DataFrame, *positions: int) -> DataFrame:
@@ -51,6 +53,24 @@ def flat_map(df: DataFrame, array: Column, name: str = "token", position: str |
     return df.select(*keep, F.explode(array).alias(name))
 
 
+def flat_map_rows(df: DataFrame, column: str, parse: Callable[[Any], Iterable[tuple]], schema: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Zero or more typed rows per input row, as ``parse`` gives them for the value of ``column``.
+
+    For parsers that column expressions can't state, such as nested formats; :func:`flat_map` is faster.
+    ``schema`` names the new columns and their types.  ``parse`` gets null as None.
+    """
+
+    class Rows:
+        def eval(self, value: Any) -> Iterator[tuple]:
+            yield from parse(value)
+
+    table = F.udtf(Rows, returnType=schema, useArrow=True)
+    names = T.StructType.fromDDL(schema).names
+    rows = df.select(*[F.col(c).alias(f"kept_{i}") for i, c in enumerate(keep)], F.col(column).alias("parsed"))
+    found = rows.lateralJoin(table(F.col("parsed").outer()))
+    return found.select(*[F.col(f"kept_{i}").alias(c) for i, c in enumerate(keep)], *names)
+
+
 def key_value(df: DataFrame, key: str, value: str = "score") -> DataFrame:
     """Project ``(key, value)`` for a later per-key aggregate."""
     return df.select(F.col(key), F.col(value))
