@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.operators.accumulate import Accumulator, aggregate
@@ -116,7 +116,51 @@ def visit_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregate(visits, "user_id", ["day"], ActiveDays(), "found").select("user_id", "found.*")
 
 
+def _day(seconds: Column) -> Column:
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86_400).cast("int"))
+
+
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the users who first came on a day (UTC) are active again one, two and more days later."""
+    days = read_table(spark, data_dir, "behavior_log").select("user_id", _day(F.col("ts")).alias("day")).distinct()
+    firsts = days.groupBy("user_id").agg(F.min("day").alias("first_day"))
+    active = days.join(firsts, "user_id").groupBy("first_day", F.date_diff("day", "first_day").alias("day_no"))
+    active = active.agg(F.count(F.lit(1)).alias("users"))
+    # Everybody is active on their first day.
+    share = F.col("users") / F.max("users").over(Window.partitionBy("first_day"))
+    return active.select("first_day", "day_no", "users", share.alias("share"))
+
+
+def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day (UTC) of a shopper's first view of an item: views, and how many led into the cart and then to a purchase."""
+    log = read_table(spark, data_dir, "behavior_log").where(F.col("behavior").isin("pv", "cart", "buy"))
+    when = lambda behavior, how: how(F.when(F.col("behavior") == behavior, F.col("ts")))
+    pairs = log.groupBy("user_id", "item_id").agg(when("pv", F.min).alias("viewed"), when("buy", F.max).alias("bought"))
+    pairs = pairs.where("viewed IS NOT NULL")
+    carts = log.where("behavior = 'cart'").select("user_id", "item_id", "ts").join(pairs, ["user_id", "item_id"]).where("ts >= viewed")
+    carts = carts.groupBy("user_id", "item_id").agg(F.min("ts").alias("carted"))
+    steps = pairs.join(carts, ["user_id", "item_id"], "left")
+    return steps.groupBy(_day(F.col("viewed")).alias("day")).agg(
+        F.count(F.lit(1)).alias("viewed"), F.count("carted").alias("carted"), F.count_if(F.col("bought") >= F.col("carted")).alias("bought")
+    )
+
+
 # DuckDB statements that state the same results, used by the tests.
+RETENTION_COHORTS_SQL = """
+WITH d AS (SELECT DISTINCT user_id, CAST(make_timestamp(ts * 1000000) AS DATE) AS day FROM behavior_log),
+f AS (SELECT user_id, min(day) AS first_day FROM d GROUP BY 1),
+c AS (SELECT first_day, CAST(day - first_day AS INTEGER) AS day_no, count(*) AS users FROM d JOIN f USING (user_id) GROUP BY 1, 2)
+SELECT first_day, day_no, users, users / (SELECT count(*) FROM f WHERE f.first_day = c.first_day)::DOUBLE AS share FROM c
+"""
+
+PURCHASE_FUNNEL_SQL = """
+WITH v AS (SELECT user_id, item_id, min(ts) AS viewed FROM behavior_log WHERE behavior = 'pv' GROUP BY 1, 2),
+c AS (SELECT v.*, (SELECT min(ts) FROM behavior_log b WHERE b.behavior = 'cart' AND b.user_id = v.user_id AND b.item_id = v.item_id AND b.ts >= v.viewed) AS carted FROM v),
+s AS (SELECT c.*, EXISTS (SELECT 1 FROM behavior_log b WHERE b.behavior = 'buy' AND b.user_id = c.user_id AND b.item_id = c.item_id AND b.ts >= c.carted) AS bought FROM c)
+SELECT CAST(make_timestamp(viewed * 1000000) AS DATE) AS day, count(*) AS viewed, count(carted) AS carted, count(*) FILTER (bought) AS bought
+FROM s GROUP BY 1
+"""
+
 VISIT_STREAKS_SQL = """
 WITH d AS (SELECT DISTINCT user_id, CAST(make_timestamp(ts * 1000000) AS DATE) AS day FROM behavior_log),
 g AS (SELECT user_id, day, day - CAST(row_number() OVER (PARTITION BY user_id ORDER BY day) AS INTEGER) AS run FROM d),

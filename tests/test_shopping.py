@@ -45,3 +45,9 @@ def test_players_at_the_exact_bound_are_not_flagged(spark):
     hours = spark.createDataFrame(totals, "hour long, user string, total long")
     flagged = scores.far_above_average(hours).collect()
     assert [tuple(r) for r in flagged] == [(1, "a", 51, 20.0)]
+
+
+def test_returning_users_and_purchases(spark, sf_dir, duck, odd_dir, duck_odd):
+    for folder, con in ((sf_dir, duck), (odd_dir, duck_odd)):
+        assert_same(shopping.retention_cohorts(spark, folder), con, shopping.RETENTION_COHORTS_SQL)
+        assert_same(shopping.purchase_funnel(spark, folder), con, shopping.PURCHASE_FUNNEL_SQL)
