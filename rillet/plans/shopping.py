@@ -112,8 +112,9 @@ class ActiveDays(Accumulator):
 
 def visit_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, the number of days (UTC) with any activity and the longest run of days in a row."""
-    visits = read_table(spark, data_dir, "behavior_log").select("user_id", F.to_date(F.timestamp_seconds("ts")).alias("day"))
-    return aggregate(visits, "user_id", ["day"], ActiveDays(), "found").select("user_id", "found.*")
+    visits = read_table(spark, data_dir, "behavior_log").select("user_id", _day(F.col("ts")).alias("day"))
+    # Most rows repeat a day, and dropping them costs less than a call of Python for each.
+    return aggregate(visits.distinct(), "user_id", ["day"], ActiveDays(), "found").select("user_id", "found.*")
 
 
 def _day(seconds: Column) -> Column:
