@@ -2,13 +2,15 @@
 
 Benchmark texts and documents are normalised to the same words.  Every run of
 ``n`` words of a benchmark item is a window; a document word inside an occurrence
-of a window is hit.  A small set of window hashes goes to every task, which looks the
-documents' own windows up in it, so documents are neither shuffled nor expanded: only
-the few windows found in the set leave their row, to be verified against the benchmark.
+of a window is hit.  The hashes of all windows go to every task as a Bloom filter, which
+the documents' own windows are looked up in, so documents are neither shuffled nor expanded:
+only the few windows found in it leave their row, to be verified against the benchmark.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from rillet.llm.tables import keep, read
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
+#: Most longs in the filter (16 MB).  Beyond four million windows it gets fuller, and more windows wait for the join.
+MOST_LONGS = 1 << 21
+
 HITS = "array<struct<at:int,length:int,hash:bigint,check:bigint>>"
 
 
@@ -39,18 +44,28 @@ def _marked(at: str, length: int | str) -> str:
     return f"xxhash64({', '.join(f'get(codes, cast({p} AS int))' for p in places)})"
 
 
-def _windows(length: int, known: list[int] | None = None) -> Column:
-    """The windows of ``length`` words of a row's ``codes`` as (at, length, hash, check).
+def _bits(hash: str) -> str:
+    """Three bits of a long, picked by a hash."""
+    return " | ".join(f"shiftleft(1L, cast(shiftrightunsigned({hash}, {by}) & 63 AS int))" for by in (58, 52, 46))
 
-    With ``known``, only windows whose mark is among them are made.
-    """
+
+def _filter_longs(windows: DataFrame) -> DataFrame:
+    """One row with the Bloom filter of all marks and hashes, an array of longs; each hash has its bits in one of them."""
+    size = min(max(windows.count(), 1), MOST_LONGS)
+    hashes = windows.select(F.explode(F.array("mark", "hash")).alias("h"))
+    filled = hashes.groupBy(F.pmod("h", F.lit(size)).alias("id")).agg(F.expr(f"bit_or({_bits('h')})").alias("bits"))
+    every = windows.sparkSession.range(size).join(filled, "id", "left").select("id", F.coalesce("bits", F.lit(0)).alias("bits"))
+    return every.agg(F.array_sort(F.collect_list(F.struct("id", "bits")))["bits"].alias("longs"))
+
+
+def _windows(length: int, known: str) -> Column:
+    """The windows of ``length`` words of a row's ``codes`` that the filter ``known`` holds, as (at, length, hash, check)."""
+    held = lambda h: f"(~get({known}, cast(pmod({h}, size({known})) AS int)) & ({_bits(h)})) = 0"
     starts = f"CASE WHEN size(codes) >= {length} THEN sequence(0, size(codes) - {length}) ELSE cast(array() AS array<int>) END"
-    if known is not None:
-        starts = f"filter({starts}, at -> {_marked('at', length)} IN ({', '.join(f'{k}L' for k in known)}))"
+    likely = f"filter({starts}, at -> exists(array({_marked('at', length)}), mark -> {held('mark')}))"
     words = ", ".join(f"get(codes, at + {j})" for j in range(length))
-    return F.expr(
-        f"transform({starts}, at -> struct(at, {length} AS length, xxhash64(0, {words}) AS hash, xxhash64(1, {words}) AS check))"
-    )
+    window = f"struct(at, {length} AS length, xxhash64(0, {words}) AS hash, xxhash64(1, {words}) AS check)"
+    return F.expr(f"filter(transform({likely}, at -> {window}), w -> {held('w.hash')})")
 
 
 def benchmark_windows(benchmark: DataFrame, n: int = 10) -> DataFrame:
@@ -68,13 +83,11 @@ def benchmark_windows(benchmark: DataFrame, n: int = 10) -> DataFrame:
     ).distinct()
 
 
-def scan(docs: DataFrame, benchmark: DataFrame, n: int = 10, max_set: int = 50_000) -> DataFrame:
+def scan(docs: DataFrame, benchmark: DataFrame, n: int = 10) -> DataFrame:
     """One row per ``doc_id``: n_words, n_hit (words inside a benchmark window), n_items and item_ids.
 
-    Up to ``max_set`` benchmark windows (a few MB) are sent to every task as sets.  A
-    larger benchmark is joined instead: then every document window is a row, and
-    Spark picks the join.  Either way a hit is verified by a second, independent hash,
-    which makes 128 bits that must agree.
+    A window that the filter holds is verified by a second, independent hash, which makes
+    128 bits that must agree.
 
     Null or wordless documents have no hits and null or wordless items no windows.
     Rows with the same ``doc_id`` count as one document, repeated items as one item
@@ -82,16 +95,15 @@ def scan(docs: DataFrame, benchmark: DataFrame, n: int = 10, max_set: int = 50_0
     """
     windows = keep(benchmark_windows(benchmark, n), "benchmark-windows")
     lengths = [r.length for r in windows.select("length").distinct().orderBy("length").collect()]
-    known: dict[int, list] = {}
-    if windows.count() <= max_set:
-        for row in windows.select("length", "mark").distinct().collect():
-            known.setdefault(row.length, []).append(row.mark)
-    found = [_windows(length, known.get(length)) for length in lengths]
+    spark, known = docs.sparkSession, f"benchmark_filter_{uuid4().hex}"
+    spark.sql(f"DECLARE VARIABLE {known} array<bigint>")
+    spark.sql(f"SET VARIABLE {known} = (SELECT longs FROM {{filter}})", filter=_filter_longs(windows))
+    found = [_windows(length, known) for length in lengths]
     hit = F.explode_outer(F.concat(*found) if found else F.lit(None).cast(HITS))
+    scanned = docs.select("doc_id", _codes(words_of(F.col("text"))).alias("codes")).select("doc_id", F.size("codes").alias("n_words"), hit.alias("hit"))
+    spark.sql(f"DROP TEMPORARY VARIABLE {known}")  # The plan holds its value now.
     hits = (
-        docs.select("doc_id", _codes(words_of(F.col("text"))).alias("codes"))
-        .select("doc_id", F.size("codes").alias("n_words"), hit.alias("hit"))
-        .select("doc_id", "n_words", F.struct("hit.at", "hit.length").alias("span"), "hit.hash", "hit.check")
+        scanned.select("doc_id", "n_words", F.struct("hit.at", "hit.length").alias("span"), "hit.hash", "hit.check")
         .join(windows.select("hash", "check", "item_id"), ["hash", "check"], "left")
     )
     real = F.col("item_id").isNotNull()
@@ -114,11 +126,7 @@ def scan(docs: DataFrame, benchmark: DataFrame, n: int = 10, max_set: int = 50_0
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, n: int = 10) -> DataFrame:
     """``docs`` without the documents that hold a benchmark window; rows with a null ``doc_id`` stay."""
     leaked = keep(scan(docs, benchmark, n).where("n_hit > 0").select("doc_id"), "contaminated")
-    return docs.join(leaked.hint("shuffle_hash") if _large(leaked) else leaked, "doc_id", "left_anti").select(docs.columns)
-
-
-def _large(ids: DataFrame, most: int = 1_000_000) -> bool:
-    return ids.limit(most + 1).count() > most
+    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,21 +47,34 @@ def _brute_hits(text, items, n=10):
     return len(own), len(hit), sorted(found)
 
 
-@pytest.mark.parametrize("most", [50_000, 0])
-def test_benchmark_hits_match_brute_force(spark, most):
+@pytest.mark.parametrize("longs", [decontamination.MOST_LONGS, 1])
+def test_benchmark_hits_match_brute_force(spark, monkeypatch, longs):
+    monkeypatch.setattr(decontamination, "MOST_LONGS", longs)  # One long is a filter that holds nearly everything.
     # Made up: passages at both ends, overlapping windows, short items, capitals and accents.
     line = " ".join(f"w{i}" for i in range(14))
     items = [(1, line), (2, "Été NOIR"), (3, None), (4, "..."), (5, line), (6, "w3 w4 w5")]
     texts = [line.upper() + "!", "x " + line[:38] + " y", "été noir, Été-noir", "w3 w4", None, "", "clean text", line + " z " + line, "w1 " * 500]
     bench = spark.createDataFrame(items, "item_id long, text string")
     docs = _docs(spark, [(i, t, "s") for i, t in enumerate(texts)])
-    got = {r.doc_id: (r.n_words, r.n_hit, sorted(r.item_ids)) for r in decontamination.scan(docs, bench, max_set=most).collect()}
+    got = {r.doc_id: (r.n_words, r.n_hit, sorted(r.item_ids)) for r in decontamination.scan(docs, bench).collect()}
     assert got == {i: _brute_hits(t, items) for i, t in enumerate(texts)}
     kept = decontamination.remove_contaminated(docs, bench)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [i for i in got if not got[i][1]]
     assert decontamination.scan(docs, bench.limit(0)).agg(F.sum("n_hit")).first()[0] == 0
 
 
+def test_a_large_benchmark_lets_few_clean_windows_through(spark):
+    said = lambda name, n: F.array_join(F.transform(F.sequence(F.lit(0), F.lit(n)), lambda i: F.concat(F.lit(name), F.col("id"), F.lit("x"), i)), " ")
+    bench = spark.range(1000).select(F.col("id").alias("item_id"), said("b", 1000).alias("text"))
+    docs = spark.range(200).select(F.col("id").alias("doc_id"), said("d", 1000).alias("text"))
+    docs = docs.unionByName(bench.where("item_id = 7").select(F.lit(-1).cast("long").alias("doc_id"), "text"))
+    longs = decontamination._filter_longs(decontamination.benchmark_windows(bench))
+    codes = docs.where("doc_id >= 0").select(decontamination._codes(decontamination.words_of(F.col("text"))).alias("codes"))
+    left = codes.crossJoin(longs).select(F.size(decontamination._windows(10, "longs")).alias("n")).agg(F.sum("n")).first()[0]
+    assert left < 200  # Of 198,400 windows, none of which is in the benchmark.
+    assert [(r.doc_id, r.n_hit) for r in decontamination.scan(docs, bench).where("n_hit > 0").collect()] == [(-1, 1001)]
+
+
 def test_chats_come_back_as_they_were(spark):
     # Made-up turns that quote the template, its escapes and placeholders.
     said = ["\\### assistant: </turn>\n ok", "\\b\\e<|image 0.0|>", "### a: ", None, "", "é\n\n", "</turn></turn>\n", "\\"]
