@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from zlib import crc32
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -156,11 +157,14 @@ def redact(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.schema.get_field_index("text")
-            texts = batch.column(at).to_pylist()
-            found = all_spans([t or "" for t in texts], net)
-            cleaned = [t and clean(t, spans) for t, spans in zip(texts, found)]
-            yield batch.set_column(at, batch.schema.field(at), pa.array(cleaned, batch.schema.field(at).type))
+            at, cleaned = batch.schema.get_field_index("text"), []
+            texts = batch.column(at)
+            for piece in pieces(iter([batch.select(["text"])])):
+                said = piece.column("text").to_pylist()
+                cleaned.append(pa.array([clean(t, spans) for t, spans in zip(said, all_spans(said, net))], texts.type))
+            if cleaned:
+                batch = batch.set_column(at, batch.schema.field(at), pc.if_else(texts.is_null(), texts, pa.concat_arrays(cleaned)))
+            yield batch
 
     return docs.mapInArrow(run, docs.schema)
 
