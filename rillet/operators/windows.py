@@ -111,11 +111,8 @@ def sliding_count(df: DataFrame, key: str, epoch_seconds: str, size: str = "60 m
                   event_time_col: str | None = None) -> DataFrame:
     """Rows per key in sliding windows, as ``(key, window_end, count)``.
 
-    Batch input is first counted per key and slide-sized pane, then each pane
-    count is added to the ``size / slide`` windows that contain it.  That
-    pre-aggregation collapses a hot key to one row per pane before any window
-    expansion, and the expansion then runs on counts instead of raw rows,
-    inside the task that holds the key's panes.
+    Batch input is first counted per key and slide-sized pane, which collapses a hot
+    key to one row per pane; :func:`sums_from_panes` adds the panes up.
     Streams use Spark's sliding window aggregate on ``event_time_col`` (the
     watermarked timestamp, see :func:`event_time`), so the watermark closes
     each window and its count is emitted once.
@@ -127,15 +124,33 @@ def sliding_count(df: DataFrame, key: str, epoch_seconds: str, size: str = "60 m
         t = F.col(event_time_col) if event_time_col else F.timestamp_seconds(F.col(epoch_seconds))
         g = df.groupBy(key, F.window(t, size, slide).alias("window")).count()
         return g.select(F.col(key), F.col("window.end").alias("window_end"), F.col("count").alias(out))
-    panes = df.groupBy(key, F.floor(F.col(epoch_seconds) / F.lit(slide_s)).cast("bigint").alias("__pane")).count()
-    # Place each key's pane counts together (a key has at most one per pane, so
-    # even a hot key is small here); the expanded rows then aggregate where they
-    # are, instead of shuffling size / slide times as many rows.
-    spread = panes.repartition(key).withColumn("__k", F.explode(F.sequence(F.lit(1), F.lit(size_s // slide_s))))
-    ends = spread.groupBy(key, ((F.col("__pane") + F.col("__k")) * F.lit(slide_s)).alias("__end")).agg(
-        F.sum("count").alias(out)
-    )
-    return ends.select(F.col(key), F.timestamp_seconds(F.col("__end")).alias("window_end"), F.col(out))
+    sums = sums_from_panes(_pane_counts(df, key, epoch_seconds, slide_s, out), key, size_s // slide_s, slide_s, out)
+    return sums.select(F.col(key), F.timestamp_seconds(F.col("window_end")).alias("window_end"), F.col(out))
+
+
+def _pane_counts(df: DataFrame, key: str, epoch_seconds: str, slide_s: int, out: str) -> DataFrame:
+    """Rows per key and pane of ``slide_s`` seconds, as ``(key, pane_end, out)``."""
+    pane_end = (F.floor(F.col(epoch_seconds) / F.lit(slide_s)).cast("bigint") + 1) * F.lit(slide_s)
+    return df.groupBy(key, pane_end.alias("pane_end")).agg(F.count(F.lit(1)).alias(out))
+
+
+def sums_from_panes(panes: DataFrame, key: str, k: int, slide_s: int, out: str = "views") -> DataFrame:
+    """``(key, window_end, out)``: per-pane counts added up for every sliding window of ``k`` panes.
+
+    A key's sum changes only at the first window that holds a pane and at the first that no
+    longer does.  So a running total over these changes, in order of time, gives the sums of all
+    windows up to the next change.  A task sorts two rows per pane and then streams, instead of
+    holding every key and window in a hash table.
+    """
+    changes = panes.repartition(key).select(key, F.inline(F.array(
+        F.struct(F.col("pane_end").alias("__from"), F.col(out).alias("__change")),
+        F.struct((F.col("pane_end") + F.lit(k * slide_s)).alias("__from"), (-F.col(out)).alias("__change")),
+    )))
+    in_order = Window.partitionBy(key).orderBy("__from")
+    totals = changes.select(key, "__from", F.sum("__change").over(in_order).alias(out), F.lead("__from").over(in_order).alias("__next"))
+    lasting = totals.where((F.col(out) > 0) & (F.col("__next") > F.col("__from")))
+    ends = F.sequence(F.col("__from"), F.col("__next") - F.lit(slide_s), F.lit(slide_s).cast("bigint"))
+    return lasting.select(key, F.explode(ends).alias("window_end"), out)
 
 
 def top_n_sliding_count(df: DataFrame, key: str, epoch_seconds: str, n: int, size: str = "60 minutes",
