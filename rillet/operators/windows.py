@@ -156,7 +156,7 @@ def sums_from_panes(panes: DataFrame, key: str, k: int, slide_s: int, out: str =
 def top_n_sliding_count(df: DataFrame, key: str, epoch_seconds: str, n: int, size: str = "60 minutes",
                         slide: str = "5 minutes", out: str = "views") -> DataFrame:
     """The ``n`` keys with most rows in every sliding window (ties by smaller key), without
-    expanding every key into every window.
+    sorting every key of every window.
 
     Returns ``window_end, rank, key, out``.  Rows are counted per key and
     slide-sized pane, then ranked by :func:`top_n_from_panes`.
@@ -164,8 +164,7 @@ def top_n_sliding_count(df: DataFrame, key: str, epoch_seconds: str, n: int, siz
     size_s, slide_s = _seconds(size), _seconds(slide)
     if size_s % slide_s:
         raise ValueError("size must be a multiple of slide")
-    panes = df.groupBy(key, ((F.floor(F.col(epoch_seconds) / F.lit(slide_s)).cast("bigint") + 1) * F.lit(slide_s)).alias("pane_end")).agg(
-        F.count(F.lit(1)).alias(out))
+    panes = _pane_counts(df, key, epoch_seconds, slide_s, out)
     ranked = top_n_from_panes(panes, key, n, size_s // slide_s, slide_s, out=out)
     return ranked.select(F.timestamp_seconds(F.col("window_end")).alias("window_end"), "rank", key, out)
 
@@ -179,39 +178,26 @@ def top_n_from_panes(panes: DataFrame, key: str, n: int, k: int, slide_s: int, o
     windows ending in ``(after, upto]`` are ranked when those are given, and
     every pane of those windows must be among ``panes``.
 
-    A pane holding a single row of its key, with no other pane of that key
-    close enough to share a window, adds exactly 1 to each of its windows and
-    shares none of them with the key's other rows.  Among such isolated singles
-    only the ``n`` smallest keys of a window can rank (they tie at 1 and
-    smaller keys win), and those are among the ``n`` smallest keys of each pane,
-    which a per-pane group limit finds before any shuffle.  So only those
-    candidates and the remaining panes are expanded into their windows.  In a
-    long-tailed log most panes are isolated singles.
+    The ``n`` best keys of a single pane have at least as many rows in every window
+    that holds the pane.  So a key that ranks behind all of them, by its rows in the
+    whole window, can't be among the window's best.  The highest such bar of a
+    window's panes leaves few keys to rank, in a long-tailed log as in a dense one.
     """
-    span = (k - 1) * slide_s
-    by_key = Window.partitionBy(key).orderBy("pane_end")
-    far = F.lit(k * slide_s)
-    isolated = (
-        (F.col(out) == 1)
-        & (F.coalesce(F.col("pane_end") - F.lag("pane_end").over(by_key), far) >= k * slide_s)
-        & (F.coalesce(F.lead("pane_end").over(by_key) - F.col("pane_end"), far) >= k * slide_s)
-    )
-    flagged = panes.withColumn("__iso", isolated)
-    offsets = F.explode(F.sequence(F.lit(0), F.lit(span), F.lit(slide_s))).alias("__off")
-
-    def due(frame: DataFrame) -> DataFrame:
-        frame = frame.withColumn("window_end", F.col("pane_end") + F.col("__off"))
-        if upto is not None:
-            frame = frame.where(F.col("window_end") <= F.lit(upto))
-        if after is not None:
-            frame = frame.where(F.col("window_end") > F.lit(after))
-        return frame
-
-    crowded = due(flagged.where(~F.col("__iso")).select(key, "pane_end", out, offsets))
-    counted = crowded.groupBy(key, "window_end").agg(F.sum(out).alias(out))
-    singles = top_n_per_window(flagged.where(F.col("__iso")), "pane_end", [F.asc(key)], n, rank_col="__r")
-    candidates = due(singles.select(key, "pane_end", offsets)).select(key, "window_end", F.lit(1).cast("bigint").alias(out))
-    ranked = top_n_per_window(counted.unionByName(candidates), "window_end", [F.desc(out), F.asc(key)], n)
+    best_first = [F.desc(out), F.asc(key)]
+    nth = top_n_per_window(panes, "pane_end", best_first, n).where(F.col("rank") == n)
+    ends = F.explode(F.sequence(F.col("pane_end"), F.col("pane_end") + F.lit((k - 1) * slide_s), F.lit(slide_s).cast("bigint")))
+    bars = top_n_per_window(nth.select(ends.alias("window_end"), key, out), "window_end", best_first, 1)
+    bars = bars.select("window_end", F.col(out).alias("__least"), F.col(key).alias("__last"))
+
+    sums = sums_from_panes(panes, key, k, slide_s, out)
+    if upto is not None:
+        sums = sums.where(F.col("window_end") <= F.lit(upto))
+    if after is not None:
+        sums = sums.where(F.col("window_end") > F.lit(after))
+    no_bar = F.col("__least").isNull()
+    reaches = (F.col(out) > F.col("__least")) | ((F.col(out) == F.col("__least")) & (F.col(key).isNull() | (F.col(key) <= F.col("__last"))))
+    able = sums.join(F.broadcast(bars), "window_end", "left").where(no_bar | reaches).select(key, "window_end", out)
+    ranked = top_n_per_window(able, "window_end", best_first, n)
     return ranked.select("window_end", F.col("rank").cast("int").alias("rank"), key, out)
 
 
