@@ -104,3 +104,16 @@ def connect_map(
 ) -> DataFrame:
     """Merge two differently typed inputs, mapping each with its own function to one shape."""
     return left_map(left).unionByName(right_map(right))
+
+
+def repeat_rows(df: DataFrame, times: str, block: int = 4096) -> DataFrame:
+    """Every row as often as its column ``times`` says, without that column.
+
+    Copies are made in blocks, so that a row with a huge number needs no list as long.
+    """
+    n = F.col(times).cast("bigint")
+    others = [c for c in df.columns if c != times]
+    starts = F.explode(F.sequence(F.lit(0).cast("bigint"), n - 1, F.lit(block).cast("bigint")))
+    blocks = df.where(n > 0).withColumn("__start", starts)
+    copies = F.explode(F.sequence(F.lit(1).cast("bigint"), F.least(n - F.col("__start"), F.lit(block).cast("bigint"))))
+    return blocks.withColumn("__copy", copies).select(*others)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.text import raw_tokens
 from rillet.operators.layout import partition_by_hash, partition_by_range, partition_by_rule, rebalance
+from rillet.operators.transforms import repeat_rows
 from rillet.sinks.text import add_missing_parts, render_tuple
 from rillet.sources.tables import read_table
 
@@ -43,9 +44,14 @@ def token_range_export(spark: SparkSession, data_dir: str, n: int = 2) -> DataFr
 
 
 def rule_partition_export(spark: SparkSession, data_dir: str, rule: str = "j") -> DataFrame:
-    """Tokens placed in file 0 or 1 by a fixed rule (``"j"`` or ``"a-e"``)."""
-    placed = partition_by_rule(tokens(spark, data_dir), 2, RULES[rule](F.col("word")), file_no="file_no")
-    return placed.select("file_no", "word")
+    """Tokens placed in file 0 or 1 by a fixed rule (``"j"`` or ``"a-e"``).
+
+    One task writes each file, and nearly all tokens go to the same one.  So equal tokens travel
+    there as one row with their number, and only become single tokens again in that task.
+    """
+    counted = tokens(spark, data_dir).groupBy("word").count()
+    placed = partition_by_rule(counted, 2, RULES[rule](F.col("word")), file_no="file_no")
+    return repeat_rows(placed, "count").select("file_no", "word")
 
 
 def hash_partition_export(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:

@@ -20,3 +20,12 @@ def test_every_part_has_a_file(spark, scratch_dir, job, n):
     getattr(exports, f"run_{job}_export")(spark, scratch_dir, out, *more)
     assert len(_parts(out)) == n
     assert sum(1 for p in _parts(out) for _ in open(os.path.join(out, p))) == 4
+
+
+def test_a_frequent_word_travels_to_its_file_once(spark, scratch_dir):
+    # Made up: one word 10,000 times, another 3 times.
+    spark.createDataFrame([("pear " * 100,)] * 100 + [("j",)] * 3, "value string").write.parquet(f"{scratch_dir}/word_lines.parquet")
+    placed = exports.rule_partition_export(spark, scratch_dir)
+    assert {(r.file_no, r.word): r["count"] for r in placed.groupBy("file_no", "word").count().collect()} == {(0, "pear"): 10_000, (1, "j"): 3}
+    below = placed._jdf.queryExecution().executedPlan().toString().split("REPARTITION_BY_NUM")[1]
+    assert "Aggregate" in below.split("Generate explode")[0]
