@@ -124,7 +124,8 @@ def sliding_count(df: DataFrame, key: str, epoch_seconds: str, size: str = "60 m
         t = F.col(event_time_col) if event_time_col else F.timestamp_seconds(F.col(epoch_seconds))
         g = df.groupBy(key, F.window(t, size, slide).alias("window")).count()
         return g.select(F.col(key), F.col("window.end").alias("window_end"), F.col("count").alias(out))
-    sums = sums_from_panes(_pane_counts(df, key, epoch_seconds, slide_s, out), key, size_s // slide_s, slide_s, out)
+    panes = _pane_counts(df, key, epoch_seconds, slide_s, out).repartition(key)  # before each pane becomes two rows
+    sums = sums_from_panes(panes, key, size_s // slide_s, slide_s, out)
     return sums.select(F.col(key), F.timestamp_seconds(F.col("window_end")).alias("window_end"), F.col(out))
 
 
@@ -142,7 +143,7 @@ def sums_from_panes(panes: DataFrame, key: str, k: int, slide_s: int, out: str =
     windows up to the next change.  A task sorts two rows per pane and then streams, instead of
     holding every key and window in a hash table.
     """
-    changes = panes.repartition(key).select(key, F.inline(F.array(
+    changes = panes.select(key, F.inline(F.array(
         F.struct(F.col("pane_end").alias("__from"), F.col(out).alias("__change")),
         F.struct((F.col("pane_end") + F.lit(k * slide_s)).alias("__from"), (-F.col(out)).alias("__change")),
     )))
@@ -178,29 +179,57 @@ def top_n_from_panes(panes: DataFrame, key: str, n: int, k: int, slide_s: int, o
     windows ending in ``(after, upto]`` are ranked when those are given, and
     every pane of those windows must be among ``panes``.
 
-    The ``n`` best keys of a single pane have at least as many rows in every window
-    that holds the pane.  So a key that ranks behind all of them, by its rows in the
-    whole window, can't be among the window's best.  The highest such bar of a
-    window's panes leaves few keys to rank, in a long-tailed log as in a dense one.
+    ``n`` keys that have some number of rows in a window set a bar for it: a key that
+    ranks behind all of them can't be among the window's best (see :func:`_bars`).  A
+    pane is dropped early if its key stays below the bars of all windows that hold the
+    pane.  So a task sorts each pane once, and only the few that are left are added up
+    for every window and ranked.
     """
-    best_first = [F.desc(out), F.asc(key)]
-    nth = top_n_per_window(panes, "pane_end", best_first, n).where(F.col("rank") == n)
-    ends = F.explode(F.sequence(F.col("pane_end"), F.col("pane_end") + F.lit((k - 1) * slide_s), F.lit(slide_s).cast("bigint")))
-    bars = top_n_per_window(nth.select(ends.alias("window_end"), key, out), "window_end", best_first, 1)
-    bars = bars.select("window_end", F.col(out).alias("__least"), F.col(key).alias("__last"))
+    span = (k - 1) * slide_s
+    in_order = Window.partitionBy(key).orderBy("pane_end")
+    panes = panes.repartition(key).select(key, "pane_end", out, F.sum(out).over(in_order.rangeBetween(-span, 0)).alias("__sum"))
+    bars = _bars(panes, key, n, span, slide_s, out)
+
+    held = F.explode(F.sequence(F.col("window_end") - F.lit(span), F.col("window_end"), F.lit(slide_s).cast("bigint")))
+    lowest = bars.select(held.alias("pane_end"), "__bar").groupBy("pane_end").agg(F.max("__bar").alias("__lowest"), F.count(F.lit(1)).alias("__bars"))
+    lowest = lowest.where(F.col("__bars") == k).select("pane_end", "__lowest")
+    # A key has most rows in a window that ends with one of its own panes.
+    most = panes.withColumn("__most", F.max("__sum").over(in_order.rangeBetween(0, span))).join(F.broadcast(lowest), "pane_end", "left")
+    panes = most.where(F.col("__lowest").isNull() | (_place("__most", key) <= F.col("__lowest"))).select(key, "pane_end", out)
 
     sums = sums_from_panes(panes, key, k, slide_s, out)
     if upto is not None:
         sums = sums.where(F.col("window_end") <= F.lit(upto))
     if after is not None:
         sums = sums.where(F.col("window_end") > F.lit(after))
-    no_bar = F.col("__least").isNull()
-    reaches = (F.col(out) > F.col("__least")) | ((F.col(out) == F.col("__least")) & (F.col(key).isNull() | (F.col(key) <= F.col("__last"))))
-    able = sums.join(F.broadcast(bars), "window_end", "left").where(no_bar | reaches).select(key, "window_end", out)
-    ranked = top_n_per_window(able, "window_end", best_first, n)
+    able = sums.join(F.broadcast(bars), "window_end", "left").where(F.col("__bar").isNull() | (_place(out, key) <= F.col("__bar")))
+    ranked = top_n_per_window(able.select(key, "window_end", out), "window_end", [F.desc(out), F.asc(key)], n)
     return ranked.select("window_end", F.col("rank").cast("int").alias("rank"), key, out)
 
 
+def _place(count: str, key: str) -> Column:
+    """Sorts by most rows, then smaller key: the smaller place ranks first."""
+    return F.struct((-F.col(count)).alias("fewer"), F.col(key).alias("key"))
+
+
+def _bars(panes: DataFrame, key: str, n: int, span: int, slide_s: int, out: str) -> DataFrame:
+    """``(window_end, __bar)``: a place that at least ``n`` keys of the window reach.
+
+    A key has ``__sum`` rows in the window that ends with its pane, and at least the pane's own
+    rows in every window that holds the pane.  Keys are dealt into groups, and the best of each group
+    stands for it: ``n`` groups give ``n`` different keys, without sorting all of them.
+    """
+    known = panes.select(key, "pane_end", F.inline(F.array(
+        F.struct(F.col("pane_end").alias("__until"), F.col("__sum").alias("__rows")),
+        F.struct((F.col("pane_end") + F.lit(span)).alias("__until"), F.col(out).alias("__rows")),
+    )))
+    best = known.groupBy("pane_end", "__until", F.pmod(F.hash(key), F.lit(16 * n)).alias("__group")).agg(
+        F.max_by(key, "__rows").alias(key), F.max("__rows").alias("__rows"))
+    nth = top_n_per_window(best, ["pane_end", "__until"], [F.desc("__rows"), F.asc(key)], n).where(F.col("rank") == n)
+    ends = F.explode(F.sequence(F.col("pane_end"), F.col("__until"), F.lit(slide_s).cast("bigint")))
+    return nth.select(ends.alias("window_end"), _place("__rows", key).alias("__bar")).groupBy("window_end").agg(F.min("__bar").alias("__bar"))
+
+
 def top_n_per_window(df: DataFrame, window_col: str | Sequence[str], order: Sequence[Column], n: int, rank_col: str = "rank") -> DataFrame:
     """Keep the first ``n`` rows of each window by ``order``, numbered from 1.
 
